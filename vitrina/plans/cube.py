@@ -690,3 +690,127 @@ def resumen_negocio_job(spark, folder):
 
 def dim_members_job(spark, folder):
     return dimension_members(_star(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, over the star CTEs) of the reports above.
+
+def _pct_sql(a: str, b: str) -> str:
+    return (f"CAST(round(CAST(100 * CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0) AS DECIMAL(28,8)), 2)"
+            " AS DOUBLE)")
+
+
+_VALID_GEO_GROUPS_SQL = """
+, g AS (
+  SELECT f.venta_id, f.provincia_id, f.canton_id, f.distrito_id, f.cliente_id, sum(f.cantidad) AS q,
+         sum(f.monto_total) AS v, sum(f.margen) AS m
+  FROM fact_ventas f WHERE f.venta_cancelada = 0
+  GROUP BY f.venta_id, f.provincia_id, f.canton_id, f.distrito_id, f.cliente_id),
+gn AS (
+  SELECT g.*, rtrim(d.provincia) AS provincia, rtrim(d.canton) AS canton, rtrim(d.distrito) AS distrito
+  FROM g JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id))
+"""
+
+
+def _region_sql(names: str) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(_VALID_GEO_GROUPS_SQL + f"""
+SELECT {names}, count(DISTINCT venta_id) AS transacciones, CAST(sum(q) AS BIGINT) AS total_unidades,
+       CAST(sum(v) AS DOUBLE) AS total_ventas, CAST(sum(v) AS DOUBLE) / count(*) AS promedio_venta,
+       CAST(sum(m) AS DOUBLE) AS total_margen, {_pct_sql('sum(m)', 'sum(v)')} AS margen_porcentaje,
+       count(DISTINCT cliente_id) AS clientes_unicos
+FROM gn GROUP BY {names}""")
+
+
+SALES_BY_PROVINCE_SQL = _region_sql("provincia")
+SALES_BY_CANTON_SQL = _region_sql("provincia, canton")
+SALES_BY_DISTRICT_SQL = _region_sql("provincia, canton, distrito")
+
+
+def _series_sql(select_keys: str, group_keys: str) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, g AS (SELECT venta_id, tiempo_key, sum(cantidad) AS q, sum(monto_total) AS v, sum(margen) AS m
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY venta_id, tiempo_key),
+gt AS (SELECT g.*, t.ANIO_CAL AS anio, t.TRIMESTRE AS trimestre, t.MES_CAL AS mes, rtrim(t.MES_NOMBRE) AS mes_nombre,
+              t.FECHA_CAL AS fecha, rtrim(t.DIA_SEM_NOMBRE) AS dia_semana
+       FROM g JOIN dim_tiempo t ON g.tiempo_key = t.ID_FECHA)
+SELECT {select_keys}, count(DISTINCT venta_id) AS transacciones, CAST(sum(v) AS DOUBLE) AS total_ventas,
+       CAST(sum(v) AS DOUBLE) / count(*) AS promedio_venta, CAST(sum(m) AS DOUBLE) AS total_margen,
+       CAST(sum(q) AS BIGINT) AS total_unidades, {_pct_sql('sum(m)', 'sum(v)')} AS margen_porcentaje
+FROM gt GROUP BY {group_keys}""")
+
+
+SALES_BY_YEAR_SQL = _series_sql("CAST(anio AS VARCHAR) AS periodo", "anio")
+SALES_BY_QUARTER_SQL = _series_sql("anio, trimestre, anio || '-T' || trimestre AS periodo", "anio, trimestre")
+SALES_BY_MONTH_SQL = _series_sql("anio, mes, mes_nombre, anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0') AS periodo",
+                                 "anio, mes, mes_nombre")
+SALES_BY_DAY_SQL = _series_sql("fecha, dia_semana", "fecha, dia_semana")
+
+
+def _sales_by_category_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, g AS (SELECT venta_id, producto_id, cliente_id, sum(cantidad) AS q, sum(monto_total) AS v, sum(margen) AS m
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY venta_id, producto_id, cliente_id)
+SELECT rtrim(p.categoria) AS categoria, count(DISTINCT venta_id) AS transacciones, CAST(sum(q) AS BIGINT),
+       CAST(sum(v) AS DOUBLE), CAST(sum(v) AS DOUBLE) / count(*), CAST(min(v) AS DOUBLE), CAST(max(v) AS DOUBLE),
+       CAST(sum(m) AS DOUBLE), {_pct_sql('sum(m)', 'sum(v)')}, count(DISTINCT cliente_id)
+FROM g JOIN dim_producto p USING (producto_id) GROUP BY rtrim(p.categoria)""")
+
+
+SALES_BY_CATEGORY_SQL = _sales_by_category_sql()
+
+
+def _line_drill_sql(names: str) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+SELECT {names}, count(*) AS transacciones, CAST(sum(f.monto_total) AS DOUBLE), CAST(sum(f.margen) AS DOUBLE),
+       count(DISTINCT f.cliente_id)
+FROM fact_ventas f JOIN (SELECT provincia_id, canton_id, distrito_id, rtrim(provincia) AS provincia,
+                                rtrim(canton) AS canton, rtrim(distrito) AS distrito FROM dim_geografia) d
+     USING (provincia_id, canton_id, distrito_id)
+GROUP BY {names}""")
+
+
+DRILL_CANTON_SQL = _line_drill_sql("provincia, canton")
+DRILL_DISTRICT_SQL = _line_drill_sql("provincia, canton, distrito")
+ROLLUP_PROVINCE_SQL = _line_drill_sql("provincia")
+
+
+def _summary_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, o AS (SELECT venta_id, sum(monto_total) AS s FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY venta_id),
+os AS (SELECT count(*) AS n, CAST(sum(s) AS DOUBLE) / count(*) AS avg_s, CAST(min(s) AS DOUBLE) AS min_s,
+              CAST(max(s) AS DOUBLE) AS max_s FROM o),
+l AS (SELECT CAST(sum(cantidad) FILTER (WHERE venta_cancelada = 0) AS BIGINT) AS q,
+             COALESCE(sum(monto_total) FILTER (WHERE venta_cancelada = 0), 0) AS v,
+             COALESCE(sum(margen) FILTER (WHERE venta_cancelada = 0), 0) AS m,
+             count(DISTINCT cliente_id) FILTER (WHERE venta_cancelada = 0) AS c,
+             count(DISTINCT producto_id) FILTER (WHERE venta_cancelada = 0) AS p,
+             count(DISTINCT almacen_id) FILTER (WHERE venta_cancelada = 0) AS a,
+             count(DISTINCT venta_id) FILTER (WHERE venta_cancelada = 1) AS nc,
+             COALESCE(sum(monto_total) FILTER (WHERE venta_cancelada = 1), 0) AS vc,
+             COALESCE(sum(monto_total), 0) AS vall FROM fact_ventas)
+SELECT os.n, l.q, CAST(l.v AS DOUBLE), CAST(l.m AS DOUBLE), os.avg_s, os.min_s, os.max_s, CAST(l.m AS DOUBLE),
+       {_pct_sql('l.m', 'l.v')}, l.c, l.p, l.a, l.nc, CAST(l.vc AS DOUBLE), CAST(l.vall AS DOUBLE)
+FROM os, l""")
+
+
+BUSINESS_SUMMARY_SQL = _summary_sql()
+
+
+def _top_clients_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, g AS (SELECT venta_id, cliente_id, sum(cantidad) AS q, sum(monto_total) AS v, sum(margen) AS m
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY venta_id, cliente_id)
+SELECT cliente_id, c.nombre_cliente || ' ' || c.apellido_cliente, upper(c.correo_electronico),
+       count(DISTINCT venta_id), CAST(sum(q) AS BIGINT), CAST(sum(v) AS DOUBLE) AS gasto,
+       CAST(sum(v) AS DOUBLE) / count(*), CAST(max(v) AS DOUBLE), CAST(sum(m) AS DOUBLE), {_pct_sql('sum(m)', 'sum(v)')}
+FROM g JOIN dim_cliente c USING (cliente_id)
+GROUP BY cliente_id, c.nombre_cliente, c.apellido_cliente, c.correo_electronico
+ORDER BY gasto DESC, cliente_id LIMIT 20""")
+
+
+TOP_CLIENTS_SQL = _top_clients_sql()

@@ -557,3 +557,36 @@ def kpi_provincia_monto_job(spark, folder):
 
 def dw_ventas_metricas_job(spark, folder):
     return warehouse_sales_metrics(_star(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, over the star CTEs).
+
+def _days_between_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql("""
+, p AS (SELECT DISTINCT f.venta_id, f.cliente_id, t.FECHA_CAL AS fecha
+        FROM fact_ventas f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA WHERE f.venta_cancelada = 0),
+r AS (SELECT cliente_id, fecha, row_number() OVER (PARTITION BY cliente_id ORDER BY fecha, venta_id) AS n FROM p),
+gaps AS (SELECT a.cliente_id, datediff('day', a.fecha, b.fecha) AS d
+         FROM r a JOIN r b ON a.cliente_id = b.cliente_id AND b.n = a.n + 1)
+SELECT COALESCE(avg(d), 0.0), count(*), count(DISTINCT cliente_id) FROM gaps""")
+
+
+DAYS_BETWEEN_PURCHASES_SQL = _days_between_sql()
+
+
+def _retention_sql(meses: int = 3) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, l AS (SELECT f.*, t.FECHA_CAL AS fecha FROM fact_ventas f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA
+        WHERE f.venta_cancelada = 0),
+c AS (SELECT max(fecha) AS corte FROM l),
+w AS (SELECT cliente_id, count(DISTINCT venta_id) AS n FROM l, c
+      WHERE fecha BETWEEN c.corte - INTERVAL {30 * meses} DAY AND c.corte GROUP BY cliente_id)
+SELECT count(*), count(*) FILTER (WHERE n > 1),
+       COALESCE(CAST(round(CAST(100.0 * count(*) FILTER (WHERE n > 1) / NULLIF(count(*), 0) AS DECIMAL(28,8)), 2)
+                AS DOUBLE), 0.0)
+FROM w""")
+
+
+RETENTION_SQL = _retention_sql()

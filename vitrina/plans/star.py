@@ -405,3 +405,140 @@ class Star:
     def fact_busquedas(self) -> DataFrame:
         return self._written("fact_busquedas") or build_fact_busquedas(
             self.src.busquedas_web, self.dim_dispositivo, self.dim_navegador)
+
+
+# Reference SQL (DuckDB dialect) of the star tables over the source tables registered
+# as views under their own names; reports' reference SQL is written on top of these
+# common table expressions. Session time zone must be UTC.
+STAR_SQL_CTES = """
+dim_tiempo AS (
+  SELECT ID_FECHA, FECHA_CAL, DIA_CAL, DIA_SEM_NUM, upper(DIA_SEM_ABRV) AS DIA_SEM_ABRV,
+         upper(DIA_SEM_NOMBRE) AS DIA_SEM_NOMBRE, MES_CAL, upper(MES_NOMBRE) AS MES_NOMBRE,
+         upper(MES_CAL_ABRV) AS MES_CAL_ABRV, MES_CAL_FECHA_INIC, MES_CAL_FECHA_FIN, ANIO_CAL,
+         ANIO_CAL_FECHA_INIC, ANIO_CAL_FECHA_FIN, CAST(replace(ANIO_MES_CAL_NUM, '-', '') AS INTEGER) AS ANIO_MES_CAL_NUM,
+         upper(ANIO_MES_CAL_DESCR) AS ANIO_MES_CAL_DESCR, TRIMESTRE, SEM_CAL_NUM, FECHA_INIC_SEM, FECHA_FIN_SEM
+  FROM tiempo),
+dim_geografia AS (
+  SELECT DISTINCT d.provincia_id, d.canton_id, d.distrito_id, upper(p.nombre_provincia) AS provincia,
+         upper(c.nombre_canton) AS canton, upper(d.nombre_distrito) AS distrito
+  FROM distritos d JOIN provincias p ON d.provincia_id = p.provincia_id JOIN cantones c ON d.canton_id = c.canton_id),
+dim_producto AS (
+  SELECT p.producto_id, upper(p.codigo_producto) AS codigo_producto, upper(p.nombre_producto) AS nombre_producto,
+         p.categoria_id, upper(c.nombre_categoria) AS categoria, p.descripcion, upper(p.marca) AS marca,
+         p.precio_unitario, p.costo_unitario, CAST(p.activo AS INTEGER) AS activo, p.fecha_creacion,
+         p.fecha_actualizacion
+  FROM productos p JOIN categorias c ON p.categoria_id = c.categoria_id),
+dim_cliente AS (
+  SELECT c.cliente_id, upper(c.nombre_cliente) AS nombre_cliente, upper(c.apellido_cliente) AS apellido_cliente,
+         upper(c.correo_electronico) AS correo_electronico, c.telefono, c.numero_cedula, c.provincia_id,
+         c.canton_id, c.distrito_id, upper(p.nombre_provincia) AS provincia, upper(k.nombre_canton) AS canton,
+         upper(d.nombre_distrito) AS distrito, c.direccion, c.fecha_creacion,
+         CASE WHEN year(c.fecha_primer_compra) >= 1753 THEN c.fecha_primer_compra END AS fecha_primer_compra,
+         CASE WHEN year(c.fecha_ultimo_compra) >= 1753 THEN c.fecha_ultimo_compra END AS fecha_ultimo_compra,
+         CAST(c.activo AS INTEGER) AS activo
+  FROM clientes c JOIN provincias p ON c.provincia_id = p.provincia_id
+  JOIN cantones k ON c.canton_id = k.canton_id JOIN distritos d ON c.distrito_id = d.distrito_id),
+dim_almacen AS (
+  SELECT almacen_id, upper(codigo_almacen) AS codigo_almacen, upper(nombre_almacen) AS nombre_almacen,
+         upper(tipo_almacen) AS tipo_almacen, upper(responsable_almacen) AS responsable, provincia_id, canton_id,
+         distrito_id, direccion, telefono, correo_electronico AS correo, latitud, longitud,
+         CAST(activo AS INTEGER) AS activo, fecha_apertura
+  FROM almacenes),
+dev_union AS (
+  SELECT upper(tipo_dispositivo) AS tipo_dispositivo, upper(dispositivo) AS dispositivo,
+         upper(sistema_operativo) AS sistema_operativo FROM eventos_web WHERE tipo_dispositivo IS NOT NULL
+  UNION
+  SELECT upper(tipo_dispositivo), upper(dispositivo), upper(sistema_operativo)
+  FROM busquedas_web WHERE tipo_dispositivo IS NOT NULL),
+dim_dispositivo AS (
+  SELECT CAST(row_number() OVER (ORDER BY tipo_dispositivo NULLS FIRST, dispositivo NULLS FIRST,
+                                 sistema_operativo NULLS FIRST) AS INTEGER) AS dispositivo_id, *
+  FROM dev_union),
+nav_union AS (
+  SELECT upper(navegador) AS navegador FROM eventos_web WHERE navegador IS NOT NULL
+  UNION SELECT upper(navegador) FROM busquedas_web WHERE navegador IS NOT NULL),
+dim_navegador AS (
+  SELECT CAST(row_number() OVER (ORDER BY navegador) AS INTEGER) AS navegador_id, navegador,
+         'Web' AS tipo_navegador FROM nav_union),
+tipo_union AS (SELECT DISTINCT upper(tipo_evento) AS tipo_evento FROM eventos_web WHERE tipo_evento IS NOT NULL),
+dim_tipo_evento AS (
+  SELECT CAST(row_number() OVER (ORDER BY tipo_evento) AS INTEGER) AS tipo_evento_id, tipo_evento,
+         CASE WHEN tipo_evento LIKE '%VENTA%' OR tipo_evento LIKE '%COMPRA%' THEN 'Transacción'
+              ELSE 'Navegación' END AS categoria_evento,
+         CAST(NULL AS VARCHAR) AS descripcion,
+         CASE WHEN tipo_evento LIKE '%COMPLETADA%' THEN 1 ELSE 0 END AS es_conversion
+  FROM tipo_union),
+estado_union AS (SELECT DISTINCT upper(estado_venta) AS estado_venta FROM ventas WHERE estado_venta IS NOT NULL),
+dim_estado_venta AS (
+  SELECT CAST(row_number() OVER (ORDER BY estado_venta) AS INTEGER) AS estado_venta_id, estado_venta,
+         CAST(NULL AS VARCHAR) AS descripcion,
+         CASE WHEN estado_venta LIKE '%CANCELADA%' OR estado_venta LIKE '%ANULADA%' THEN 0 ELSE 1 END AS es_exitosa
+  FROM estado_union),
+metodo_union AS (SELECT DISTINCT upper(metodo_pago) AS metodo_pago FROM ventas WHERE metodo_pago IS NOT NULL),
+dim_metodo_pago AS (
+  SELECT CAST(row_number() OVER (ORDER BY metodo_pago) AS INTEGER) AS metodo_pago_id, metodo_pago,
+         CAST(NULL AS VARCHAR) AS descripcion,
+         CASE WHEN metodo_pago LIKE '%TARJETA%' THEN 'Tarjeta'
+              WHEN metodo_pago LIKE '%SINPE%' OR metodo_pago LIKE '%TRANSFERENCIA%' THEN 'Transferencia'
+              ELSE 'Digital' END AS tipo_pago
+  FROM metodo_union),
+dim_sesion AS (SELECT DISTINCT evento_id, codigo_sesion, fecha_hora_evento FROM eventos_web),
+lineas AS (SELECT DISTINCT * FROM detalles_venta),
+fact_ventas AS (
+  SELECT CAST(year(v.fecha_venta) * 10000 + month(v.fecha_venta) * 100 + day(v.fecha_venta) AS INTEGER) AS tiempo_key,
+         l.producto_id, v.cliente_id, c.provincia_id, c.canton_id, c.distrito_id, v.almacen_id,
+         COALESCE(e.estado_venta_id, 0) AS estado_venta_id, COALESCE(m.metodo_pago_id, 0) AS metodo_pago_id,
+         l.venta_id, l.detalle_venta_id, l.cantidad,
+         COALESCE(l.precio_unitario, 0) AS precio_unitario, COALESCE(l.costo_unitario, 0) AS costo_unitario,
+         COALESCE(l.descuento_porcentaje, 0) AS descuento_porcentaje,
+         COALESCE(l.descuento_monto, 0) AS descuento_monto, COALESCE(l.subtotal, 0) AS subtotal,
+         COALESCE(l.impuesto, 0) AS impuesto, COALESCE(l.monto_total, 0) AS monto_total,
+         COALESCE(l.margen, 0) AS margen,
+         CASE WHEN v.fecha_venta = c.fecha_primer_compra THEN 1 ELSE 0 END AS es_primera_compra,
+         CASE WHEN upper(v.estado_venta) LIKE '%CANCELAD%' OR upper(v.estado_venta) LIKE '%ANULAD%' THEN 1 ELSE 0 END
+           AS venta_cancelada
+  FROM lineas l JOIN ventas v ON l.venta_id = v.venta_id JOIN clientes c ON v.cliente_id = c.cliente_id
+  LEFT JOIN dim_estado_venta e ON upper(v.estado_venta) = e.estado_venta
+  LEFT JOIN dim_metodo_pago m ON upper(v.metodo_pago) = m.metodo_pago),
+eventos AS (
+  SELECT DISTINCT * FROM eventos_web
+  WHERE tipo_dispositivo IS NOT NULL AND navegador IS NOT NULL AND tipo_evento IS NOT NULL),
+fact_comportamiento_web AS (
+  SELECT CAST(year(e.fecha_hora_evento) * 10000 + month(e.fecha_hora_evento) * 100 + day(e.fecha_hora_evento)
+              AS INTEGER) AS tiempo_key,
+         e.cliente_id, e.producto_id, d.dispositivo_id, n.navegador_id, t.tipo_evento_id, e.evento_id,
+         e.numero_evento_en_sesion AS numero_evento_sesion, e.venta_id, e.tiempo_pagina_segundos,
+         1 AS eventos_sesion, CAST(e.cliente_reconocido AS INTEGER) AS cliente_reconocido,
+         CAST(e.genero_venta AS INTEGER) AS genero_venta
+  FROM eventos e
+  JOIN dim_dispositivo d ON upper(e.tipo_dispositivo) = d.tipo_dispositivo
+       AND upper(e.dispositivo) IS NOT DISTINCT FROM d.dispositivo
+       AND upper(e.sistema_operativo) IS NOT DISTINCT FROM d.sistema_operativo
+  JOIN dim_navegador n ON upper(e.navegador) = n.navegador
+  JOIN dim_tipo_evento t ON upper(e.tipo_evento) = t.tipo_evento),
+busquedas AS (
+  SELECT DISTINCT * FROM busquedas_web WHERE tipo_dispositivo IS NOT NULL AND navegador IS NOT NULL),
+fact_busquedas AS (
+  SELECT CAST(year(b.fecha_hora_busqueda) * 10000 + month(b.fecha_hora_busqueda) * 100 + day(b.fecha_hora_busqueda)
+              AS INTEGER) AS tiempo_key,
+         b.cliente_id, b.producto_visualizado_id AS producto_id, d.dispositivo_id, n.navegador_id, b.busqueda_id,
+         b.venta_id, b.cantidad_resultados, 1 AS total_busquedas,
+         CAST(b.cliente_reconocido AS INTEGER) AS cliente_reconocido, CAST(b.genero_venta AS INTEGER) AS genero_venta
+  FROM busquedas b
+  JOIN dim_dispositivo d ON upper(b.tipo_dispositivo) = d.tipo_dispositivo
+       AND upper(b.dispositivo) IS NOT DISTINCT FROM d.dispositivo
+       AND upper(b.sistema_operativo) IS NOT DISTINCT FROM d.sistema_operativo
+  JOIN dim_navegador n ON upper(b.navegador) = n.navegador)
+"""
+
+
+def star_sql(select: str) -> str:
+    """A full reference query: the star CTEs followed by ``select`` (which may add CTEs
+    with a leading comma)."""
+    body = select.strip()
+    if body.startswith(","):
+        return "WITH " + STAR_SQL_CTES.strip() + body
+    return "WITH " + STAR_SQL_CTES.strip() + "\n" + body
+
+
+BUILD_TABLE_SQL = {name: star_sql(f"SELECT * FROM {name}") for name in STAR_TABLES}

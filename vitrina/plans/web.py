@@ -408,3 +408,53 @@ def busq_metricas_job(spark, folder):
 
 def dw_web_metricas_job(spark, folder):
     return warehouse_web_metrics(_star(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, over the star CTEs).
+
+def _pct_sql(a: str, b: str) -> str:
+    return (f"CAST(round(CAST(100 * CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0) AS DECIMAL(28,8)), 2)"
+            " AS DOUBLE)")
+
+
+def _events_by_type_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+SELECT t.tipo_evento, t.categoria_evento, count(*) AS n, count(DISTINCT f.cliente_id),
+       CAST(trunc(sum(f.tiempo_pagina_segundos) / count(f.tiempo_pagina_segundos)) AS BIGINT),
+       sum(f.genero_venta), {_pct_sql('sum(f.genero_venta)', 'count(*)')}
+FROM fact_comportamiento_web f JOIN dim_tipo_evento t USING (tipo_evento_id)
+GROUP BY t.tipo_evento, t.categoria_evento""")
+
+
+EVENTS_BY_TYPE_SQL = _events_by_type_sql()
+
+
+def _search_summary_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+SELECT count(*), count(DISTINCT cliente_id),
+       CAST(trunc(sum(cantidad_resultados) / count(cantidad_resultados)) AS BIGINT), sum(genero_venta),
+       {_pct_sql('sum(genero_venta)', 'count(*)')}, count(*) FILTER (WHERE cantidad_resultados = 0),
+       {_pct_sql('count(*) FILTER (WHERE cantidad_resultados = 0)', 'count(*)')}
+FROM fact_busquedas""")
+
+
+SEARCH_SUMMARY_SQL = _search_summary_sql()
+
+
+def _session_funnel_sql(anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(f"""
+, e AS (SELECT s.codigo_sesion, f.*, t.tipo_evento
+        FROM fact_comportamiento_web f JOIN dim_sesion s USING (evento_id) JOIN dim_tipo_evento t USING (tipo_evento_id)
+        WHERE f.tiempo_key // 100 <= {anio * 100 + mes})
+SELECT 'Total Sesiones', count(DISTINCT codigo_sesion) FROM e
+UNION ALL SELECT 'Clientes Identificados', count(DISTINCT codigo_sesion) FILTER (WHERE cliente_reconocido = 1) FROM e
+UNION ALL SELECT 'Añadir al Carrito', count(DISTINCT codigo_sesion) FILTER (WHERE tipo_evento = 'ANADIR_CARRITO') FROM e
+UNION ALL SELECT 'Vista de Ofertas', count(DISTINCT codigo_sesion) FILTER (WHERE tipo_evento = 'VISTA_OFERTAS') FROM e
+UNION ALL SELECT 'Iniciar Checkout', count(DISTINCT codigo_sesion) FILTER (WHERE tipo_evento = 'INICIAR_CHECKOUT') FROM e
+UNION ALL SELECT 'Conversión de Ventas', count(DISTINCT codigo_sesion) FILTER (WHERE genero_venta = 1) FROM e""")
+
+
+SESSION_FUNNEL_SQL = _session_funnel_sql()
