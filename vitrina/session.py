@@ -22,15 +22,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vitrina") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vitrina",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for command-line runs and tests (no web UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -45,9 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     so they survive the loss of an executor. The folder is the cluster's setting; the
     jobs never invent a machine-local one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
     return folder.rstrip("/")
