@@ -277,7 +277,8 @@ def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
 
 
 def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame,
-                                  dim_tipo_evento: DataFrame, deduplicate: bool = True) -> DataFrame:
+                                  dim_tipo_evento: DataFrame, deduplicate: bool = True,
+                                  keep: tuple[str, ...] = ()) -> DataFrame:
     events = web_events_keyable(eventos_web)
     if deduplicate:
         events = one_per_id(events, "evento_id")
@@ -292,6 +293,7 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataF
         F.lit(1).alias("eventos_sesion"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
+        *keep,
     )
 
 
