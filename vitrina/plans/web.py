@@ -458,3 +458,19 @@ UNION ALL SELECT 'Conversión de Ventas', count(DISTINCT codigo_sesion) FILTER (
 
 
 SESSION_FUNNEL_SQL = _session_funnel_sql()
+
+
+def approx_users_by_day(star: Star, rsd: float = 0.01) -> DataFrame:
+    """Per day: exact events and HyperLogLog++ estimates of distinct identified users and
+    sessions (mergeable sketches: no exact distinct set is shuffled or held per day)."""
+    events = session_events(star)
+    per_day = events.groupBy("tiempo_key").agg(
+        F.count(F.lit(1)).alias("total_eventos"),
+        F.approx_count_distinct("cliente_id", rsd).cast("bigint").alias("usuarios_aprox"),
+        F.approx_count_distinct("codigo_sesion", rsd).cast("bigint").alias("sesiones_aprox"))
+    return with_calendar(per_day, star, "fecha").select(
+        "fecha", "total_eventos", "usuarios_aprox", "sesiones_aprox").orderBy(F.col("fecha").desc())
+
+
+def approx_usuarios_web_dia_job(spark, folder):
+    return approx_users_by_day(_star(spark, folder))
