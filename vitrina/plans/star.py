@@ -208,16 +208,16 @@ def is_cancelled(status: F.Column) -> F.Column:
 def sales_lines(detalles_venta: DataFrame, ventas: DataFrame, clientes: DataFrame) -> DataFrame:
     """Source lines with their order and client, one row per line id (copies removed).
 
-    The line table is the largest input. It is joined to the orders first and the
-    copies are removed after that join: the join output is already hash-partitioned
-    on ``venta_id`` and the copies of a line share its ``venta_id``, so removing
-    them on (venta_id, detalle_venta_id) needs no second shuffle of the lines.
+    The line table is the largest input and is shuffled once: hash-partitioned on
+    ``venta_id``, its copies are removed per (venta_id, detalle_venta_id) (copies share
+    both) with a hash aggregate over numeric columns, and the join to the orders reuses
+    the same partitioning.
     """
     orders = ventas.select(
         "venta_id", "almacen_id", F.col("cliente_id").alias("v_cliente_id"), "fecha_venta",
         "metodo_pago", "estado_venta")
-    lines = detalles_venta.join(orders, "venta_id")
-    lines = lines.dropDuplicates(["venta_id", "detalle_venta_id"])
+    lines = detalles_venta.repartition("venta_id").dropDuplicates(["venta_id", "detalle_venta_id"])
+    lines = lines.join(orders, "venta_id")
     clients = clientes.select(
         F.col("cliente_id").alias("c_cliente_id"), "provincia_id", "canton_id", "distrito_id",
         F.col("fecha_primer_compra").alias("c_primer_compra"))
@@ -279,13 +279,13 @@ def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
 def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame,
                                   dim_tipo_evento: DataFrame, deduplicate: bool = True,
                                   keep: tuple[str, ...] = ()) -> DataFrame:
+    # Keys are looked up on the raw rows (small lookup joins) so that copies are removed
+    # afterwards on numeric columns only, with a hash aggregate.
     events = web_events_keyable(eventos_web)
-    if deduplicate:
-        events = one_per_id(events, "evento_id")
     types = dim_tipo_evento.select("tipo_evento_id", F.col("tipo_evento").alias("t_tipo"))
     keyed = _join_device_browser(events, dim_dispositivo, dim_navegador).join(
         types, upper_keep("tipo_evento") == F.col("t_tipo"))
-    return keyed.select(
+    fact = keyed.select(
         date_key("fecha_hora_evento").alias("tiempo_key"),
         "cliente_id", "producto_id", "dispositivo_id", "navegador_id", "tipo_evento_id", "evento_id",
         F.col("numero_evento_en_sesion").alias("numero_evento_sesion"),
@@ -295,13 +295,13 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataF
         as_flag("genero_venta").alias("genero_venta"),
         *keep,
     )
+    return one_per_id(fact, "evento_id") if deduplicate else fact
 
 
 def build_fact_busquedas(busquedas_web: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame) -> DataFrame:
     searches = busquedas_web.where(F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull())
-    searches = one_per_id(searches, "busqueda_id")
     keyed = _join_device_browser(searches, dim_dispositivo, dim_navegador)
-    return keyed.select(
+    fact = keyed.select(
         date_key("fecha_hora_busqueda").alias("tiempo_key"),
         "cliente_id",
         F.col("producto_visualizado_id").alias("producto_id"),
@@ -310,6 +310,7 @@ def build_fact_busquedas(busquedas_web: DataFrame, dim_dispositivo: DataFrame, d
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
     )
+    return one_per_id(fact, "busqueda_id")
 
 
 class Star:
