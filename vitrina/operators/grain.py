@@ -21,4 +21,4 @@ def order_groups(lines: DataFrame, keys: list[str], measures: tuple[str, ...] =
 
 def group_mean(c: str) -> F.Column:
     """Mean of exact group sums as double: sum/count, bit-stable across engines."""
-    return F.sum(c).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))

@@ -520,7 +520,7 @@ def business_summary(star: Star) -> DataFrame:
     )
     orders = valid_lines(star).groupBy("venta_id").agg(F.sum("monto_total").alias("s")).agg(
         F.count(F.lit(1)).alias("total_transacciones"),
-        (F.sum("s").cast("double") / F.count("s")).alias("promedio_venta"),
+        F.try_divide(F.sum("s").cast("double"), F.count("s").cast("double")).alias("promedio_venta"),
         F.min("s").cast("double").alias("venta_minima"),
         F.max("s").cast("double").alias("venta_maxima"),
     )

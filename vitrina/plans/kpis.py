@@ -114,7 +114,7 @@ def sales_growth(star: Star, periodo: str = "mes", anio_corte: int = DEFAULT_CUT
                    "_v", "_m")
     out = out.withColumn("ventas_anterior", F.lag("ventas").over(w))
     out = out.withColumn("crecimiento_porcentaje",
-                         (F.col("ventas") - F.col("ventas_anterior")) * 100.0 / F.col("ventas_anterior"))
+                         F.try_divide((F.col("ventas") - F.col("ventas_anterior")) * 100.0, F.col("ventas_anterior")))
     out = out.withColumn("margen_porcentaje", F.coalesce(ratio_pct("_m", "_v"), F.lit(0.0)))
     return out.select(*keys, "ventas", "margen", "periodo", "ventas_anterior", "crecimiento_porcentaje",
                       "margen_porcentaje").orderBy(*keys)
