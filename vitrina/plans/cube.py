@@ -814,3 +814,191 @@ ORDER BY gasto DESC, cliente_id LIMIT 20""")
 
 
 TOP_CLIENTS_SQL = _top_clients_sql()
+
+
+def _slice_sql(dimension: str) -> str:
+    from vitrina.plans.star import pct_sql, star_sql
+    if dimension == "provincia":
+        keys, member_sql = "provincia_id, canton_id, distrito_id", (
+            "JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id)", "rtrim(d.provincia)",
+            "SELECT min(rtrim(provincia)) FROM dim_geografia")
+    elif dimension == "categoria":
+        keys, member_sql = "producto_id", ("JOIN dim_producto d USING (producto_id)", "rtrim(d.categoria)",
+                                           "SELECT min(rtrim(categoria)) FROM dim_producto")
+    elif dimension == "almacen":
+        keys, member_sql = "almacen_id", ("JOIN dim_almacen d USING (almacen_id)", "rtrim(d.nombre_almacen)",
+                                          "SELECT min(rtrim(nombre_almacen)) FROM dim_almacen")
+    else:
+        keys, member_sql = "tiempo_key", ("JOIN dim_tiempo d ON g.tiempo_key = d.ID_FECHA",
+                                          "CAST(d.ANIO_CAL AS VARCHAR)",
+                                          "SELECT CAST(max(ANIO_CAL) AS VARCHAR) FROM dim_tiempo")
+    join, name, default = member_sql
+    return star_sql(f"""
+, g AS (SELECT venta_id, {keys}, cliente_id, sum(cantidad) q, sum(monto_total) v, sum(margen) m, sum(impuesto) i
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY venta_id, {keys}, cliente_id),
+gm AS (SELECT g.*, {name} AS dv FROM g {join} WHERE {name} = ({default}))
+SELECT dv, count(DISTINCT venta_id), count(DISTINCT cliente_id), CAST(sum(q) AS BIGINT), CAST(sum(v) AS DOUBLE),
+       CAST(sum(v) AS DOUBLE) / count(*), CAST(sum(m) AS DOUBLE), {pct_sql('sum(m)', 'sum(v)')}, CAST(sum(i) AS DOUBLE)
+FROM gm GROUP BY dv""")
+
+
+SLICE_PROVINCE_SQL = _slice_sql("provincia")
+SLICE_CATEGORY_SQL = _slice_sql("categoria")
+SLICE_STORE_SQL = _slice_sql("almacen")
+SLICE_YEAR_SQL = _slice_sql("anio")
+
+
+def _slice_drill_sql(dimension: str) -> str:
+    from vitrina.plans.star import pct_sql, star_sql
+    if dimension == "provincia":
+        body = """
+, g AS (SELECT venta_id, provincia_id, canton_id, distrito_id, sum(monto_total) v, sum(margen) m
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY ALL),
+r AS (SELECT g.*, rtrim(d.canton) AS nivel FROM g JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id)
+      WHERE rtrim(d.provincia) = (SELECT min(rtrim(provincia)) FROM dim_geografia))"""
+        extra = ""
+    elif dimension == "categoria":
+        body = """
+, g AS (SELECT venta_id, producto_id, sum(monto_total) v, sum(margen) m, sum(cantidad) q
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY ALL),
+r AS (SELECT g.*, rtrim(d.nombre_producto) AS nivel FROM g JOIN dim_producto d USING (producto_id)
+      WHERE rtrim(d.categoria) = (SELECT min(rtrim(categoria)) FROM dim_producto))"""
+        extra = ", CAST(sum(q) AS BIGINT)"
+    else:
+        body = """
+, g AS (SELECT venta_id, almacen_id, producto_id, sum(monto_total) v, sum(margen) m
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY ALL),
+r AS (SELECT g.*, rtrim(p.categoria) AS nivel FROM g JOIN dim_almacen a USING (almacen_id)
+      JOIN dim_producto p USING (producto_id)
+      WHERE rtrim(a.nombre_almacen) = (SELECT min(rtrim(nombre_almacen)) FROM dim_almacen))"""
+        extra = ""
+    return star_sql(body + f"""
+SELECT nivel, count(DISTINCT venta_id){extra}, CAST(sum(v) AS DOUBLE) AS tv, CAST(sum(m) AS DOUBLE),
+       {pct_sql('sum(m)', 'sum(v)')}
+FROM r GROUP BY nivel ORDER BY tv DESC, nivel LIMIT 15""")
+
+
+SLICE_DRILL_PROVINCE_SQL = _slice_drill_sql("provincia")
+SLICE_DRILL_CATEGORY_SQL = _slice_drill_sql("categoria")
+SLICE_DRILL_STORE_SQL = _slice_drill_sql("almacen")
+
+
+def _slice_drill_year_sql() -> str:
+    from vitrina.plans.star import pct_sql, star_sql
+    return star_sql(f"""
+, g AS (SELECT venta_id, tiempo_key, sum(monto_total) v, sum(margen) m FROM fact_ventas WHERE venta_cancelada = 0
+        GROUP BY ALL),
+r AS (SELECT g.*, rtrim(t.MES_NOMBRE) AS mes, t.MES_CAL AS mes_numero FROM g JOIN dim_tiempo t ON g.tiempo_key = t.ID_FECHA
+      WHERE t.ANIO_CAL = (SELECT max(ANIO_CAL) FROM dim_tiempo))
+SELECT mes, mes_numero, count(DISTINCT venta_id), CAST(sum(v) AS DOUBLE), CAST(sum(m) AS DOUBLE),
+       {pct_sql('sum(m)', 'sum(v)')}
+FROM r GROUP BY mes, mes_numero""")
+
+
+SLICE_DRILL_YEAR_SQL = _slice_drill_year_sql()
+
+
+_DICE_ROWS_SQL = """
+, g AS (SELECT venta_id, tiempo_key, producto_id, cliente_id, provincia_id, canton_id, distrito_id, almacen_id,
+               sum(cantidad) q, sum(monto_total) v, sum(margen) m, sum(impuesto) i
+        FROM fact_ventas WHERE venta_cancelada = 0 GROUP BY ALL),
+r AS (SELECT t.ANIO_CAL AS anio, t.MES_CAL AS mes, rtrim(t.MES_NOMBRE) AS mes_nombre, rtrim(p.categoria) AS categoria,
+             rtrim(d.provincia) AS provincia, rtrim(d.canton) AS canton, rtrim(d.distrito) AS distrito,
+             rtrim(c.nombre_cliente) || ' ' || rtrim(c.apellido_cliente) AS cliente, rtrim(a.nombre_almacen) AS almacen,
+             g.*
+      FROM g JOIN dim_tiempo t ON g.tiempo_key = t.ID_FECHA JOIN dim_producto p USING (producto_id)
+      JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id) JOIN dim_cliente c USING (cliente_id)
+      JOIN dim_almacen a USING (almacen_id)),
+rows AS (SELECT anio, mes, mes_nombre, categoria, provincia, canton, distrito, cliente, almacen,
+                count(DISTINCT venta_id) AS ordenes, CAST(sum(q) AS BIGINT) AS unidades, sum(v) AS v,
+                CAST(sum(v) AS DOUBLE) / count(*) AS prom, sum(m) AS m, sum(i) AS i
+         FROM r GROUP BY anio, mes, mes_nombre, categoria, provincia, canton, distrito, cliente, almacen)
+"""
+
+
+def _dice_sql() -> str:
+    from vitrina.plans.star import pct_sql, star_sql
+    return star_sql(_DICE_ROWS_SQL + f"""
+SELECT anio, mes, mes_nombre, categoria, provincia, canton, distrito, cliente, almacen, ordenes, unidades,
+       CAST(v AS DOUBLE), prom, CAST(m AS DOUBLE), {pct_sql('m', 'v')}, CAST(i AS DOUBLE) FROM rows""")
+
+
+DICE_SQL = _dice_sql()
+
+
+def _dice_monthly_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(_DICE_ROWS_SQL + """
+SELECT anio, mes, CAST(sum(ordenes) AS BIGINT), CAST(sum(unidades) AS BIGINT), CAST(sum(v) AS DOUBLE),
+       CAST(sum(m) AS DOUBLE) FROM rows GROUP BY anio, mes""")
+
+
+DICE_MONTHLY_SQL = _dice_monthly_sql()
+
+
+def _dice_kpis_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(_DICE_ROWS_SQL + """
+SELECT CAST(COALESCE(sum(ordenes), 0) AS BIGINT), CAST(COALESCE(sum(v), 0) AS DOUBLE),
+       COALESCE(100 * CAST(sum(m) AS DOUBLE) / NULLIF(CAST(sum(v) AS DOUBLE), 0), 0.0), count(*) FROM rows""")
+
+
+DICE_KPIS_SQL = _dice_kpis_sql()
+
+
+def _drill_time_sql(level: str) -> str:
+    from vitrina.plans.star import star_sql
+    if level == "mes":
+        keys, sel = "t.ANIO_CAL, t.MES_CAL, rtrim(t.MES_NOMBRE)", "t.ANIO_CAL, t.MES_CAL, rtrim(t.MES_NOMBRE)"
+    elif level == "dia":
+        keys, sel = "t.FECHA_CAL, rtrim(t.DIA_SEM_NOMBRE)", "t.FECHA_CAL, rtrim(t.DIA_SEM_NOMBRE)"
+    else:
+        keys, sel = "t.ANIO_CAL", "t.ANIO_CAL"
+    return star_sql(f"""
+SELECT {sel}, count(*), CAST(sum(f.monto_total) AS DOUBLE), CAST(sum(f.margen) AS DOUBLE)
+FROM fact_ventas f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA GROUP BY {keys}""")
+
+
+DRILL_MONTH_SQL = _drill_time_sql("mes")
+DRILL_DAY_SQL = _drill_time_sql("dia")
+ROLLUP_YEAR_SQL = _drill_time_sql("anio")
+
+
+def _drill_product_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql("""
+SELECT p.categoria, p.nombre_producto, p.codigo_producto, CAST(p.precio_unitario AS DOUBLE),
+       CAST(p.costo_unitario AS DOUBLE), count(*), CAST(sum(f.cantidad) AS BIGINT), CAST(sum(f.monto_total) AS DOUBLE),
+       CAST(sum(f.margen) AS DOUBLE), CAST(sum(f.precio_unitario) AS DOUBLE) / count(*)
+FROM fact_ventas f JOIN dim_producto p USING (producto_id)
+GROUP BY p.categoria, p.nombre_producto, p.codigo_producto, p.precio_unitario, p.costo_unitario""")
+
+
+DRILL_PRODUCT_SQL = _drill_product_sql()
+
+
+def _top_products_sql() -> str:
+    from vitrina.plans.star import pct_sql, star_sql
+    return star_sql(f"""
+SELECT producto_id, p.nombre_producto, p.categoria, CAST(p.precio_unitario AS DOUBLE), CAST(p.costo_unitario AS DOUBLE),
+       count(DISTINCT f.venta_id), CAST(sum(f.cantidad) AS BIGINT), CAST(sum(f.monto_total) AS DOUBLE) AS tv,
+       {pct_sql('sum(f.margen)', 'sum(f.monto_total)')}, CAST(sum(f.margen) AS DOUBLE)
+FROM fact_ventas f JOIN dim_producto p USING (producto_id) WHERE f.venta_cancelada = 0
+GROUP BY producto_id, p.nombre_producto, p.categoria, p.precio_unitario, p.costo_unitario
+ORDER BY tv DESC, producto_id LIMIT 10""")
+
+
+TOP_PRODUCTS_SQL = _top_products_sql()
+
+
+def _members_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql("""
+SELECT DISTINCT 'provincia', rtrim(provincia) FROM dim_geografia WHERE provincia IS NOT NULL
+UNION SELECT DISTINCT 'categoria', rtrim(categoria) FROM dim_producto WHERE categoria IS NOT NULL
+UNION SELECT DISTINCT 'almacen', rtrim(nombre_almacen) FROM dim_almacen WHERE nombre_almacen IS NOT NULL
+UNION SELECT DISTINCT 'anio', CAST(ANIO_CAL AS VARCHAR) FROM dim_tiempo
+UNION SELECT DISTINCT 'mes', CAST(MES_CAL AS VARCHAR) FROM dim_tiempo""")
+
+
+MEMBERS_SQL = _members_sql()

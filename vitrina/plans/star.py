@@ -545,3 +545,9 @@ def star_sql(select: str) -> str:
 
 
 BUILD_TABLE_SQL = {name: star_sql(f"SELECT * FROM {name}") for name in STAR_TABLES}
+
+
+def pct_sql(a: str, b: str) -> str:
+    """Reference-SQL percentage: 100*a/b rounded half up to two places, null when b is 0."""
+    return (f"CAST(round(CAST(100 * CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0) AS DECIMAL(28,8)), 2)"
+            " AS DOUBLE)")

@@ -474,3 +474,149 @@ def approx_users_by_day(star: Star, rsd: float = 0.01) -> DataFrame:
 
 def approx_usuarios_web_dia_job(spark, folder):
     return approx_users_by_day(_star(spark, folder))
+
+
+_IMEAN = "CAST(trunc(sum({0}) / count({0})) AS BIGINT)"
+
+
+def _web_sql(body: str) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(body)
+
+
+def _pct(a: str, b: str) -> str:
+    from vitrina.plans.star import pct_sql
+    return pct_sql(a, b)
+
+
+EVENTS_BY_DEVICE_SQL = _web_sql(f"""
+SELECT d.tipo_dispositivo, d.dispositivo, d.sistema_operativo, count(*), count(DISTINCT f.cliente_id),
+       sum(f.genero_venta), {_pct('sum(f.genero_venta)', 'count(*)')}
+FROM fact_comportamiento_web f JOIN dim_dispositivo d USING (dispositivo_id)
+GROUP BY d.tipo_dispositivo, d.dispositivo, d.sistema_operativo""")
+
+EVENTS_BY_BROWSER_SQL = _web_sql(f"""
+SELECT n.navegador, n.tipo_navegador, count(*), count(DISTINCT f.cliente_id), sum(f.genero_venta),
+       {_pct('sum(f.genero_venta)', 'count(*)')}
+FROM fact_comportamiento_web f JOIN dim_navegador n USING (navegador_id) GROUP BY n.navegador, n.tipo_navegador""")
+
+VIEWED_PRODUCTS_SQL = _web_sql(f"""
+SELECT p.nombre_producto AS producto, p.categoria, CAST(p.precio_unitario AS DOUBLE), count(*) AS n,
+       count(DISTINCT f.cliente_id), sum(f.genero_venta), {_pct('sum(f.genero_venta)', 'count(*)')}
+FROM fact_comportamiento_web f JOIN dim_producto p USING (producto_id) WHERE f.producto_id IS NOT NULL
+GROUP BY p.nombre_producto, p.categoria, CAST(p.precio_unitario AS DOUBLE)
+ORDER BY n DESC, producto, p.categoria LIMIT 20""")
+
+EVENTS_BY_DAY_SQL = _web_sql(f"""
+SELECT t.FECHA_CAL, rtrim(t.DIA_SEM_NOMBRE), count(*), count(DISTINCT f.cliente_id), sum(f.genero_venta),
+       {_IMEAN.format('f.tiempo_pagina_segundos')}
+FROM fact_comportamiento_web f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA GROUP BY t.FECHA_CAL, t.DIA_SEM_NOMBRE""")
+
+WEB_TOTALS_SQL = _web_sql(f"""
+, per AS (SELECT t.tipo_evento, count(*) AS n, count(DISTINCT f.cliente_id) AS u, sum(f.genero_venta) AS c
+          FROM fact_comportamiento_web f JOIN dim_tipo_evento t USING (tipo_evento_id) GROUP BY t.tipo_evento)
+SELECT CAST(COALESCE(sum(n), 0) AS BIGINT), max(u), CAST(COALESCE(sum(c), 0) AS BIGINT), {_pct('sum(c)', 'sum(n)')}
+FROM per""")
+
+SEARCHES_BY_DEVICE_SQL = _web_sql(f"""
+SELECT d.tipo_dispositivo, d.dispositivo, count(*), count(DISTINCT b.cliente_id),
+       {_IMEAN.format('b.cantidad_resultados')}, sum(b.genero_venta), {_pct('sum(b.genero_venta)', 'count(*)')}
+FROM fact_busquedas b JOIN dim_dispositivo d USING (dispositivo_id) GROUP BY d.tipo_dispositivo, d.dispositivo""")
+
+SEARCHES_BY_BROWSER_SQL = _web_sql(f"""
+SELECT n.navegador, count(*), count(DISTINCT b.cliente_id), {_IMEAN.format('b.cantidad_resultados')},
+       sum(b.genero_venta), {_pct('sum(b.genero_venta)', 'count(*)')}
+FROM fact_busquedas b JOIN dim_navegador n USING (navegador_id) GROUP BY n.navegador""")
+
+SEARCHED_PRODUCTS_SQL = _web_sql(f"""
+SELECT p.nombre_producto AS producto, p.categoria, CAST(p.precio_unitario AS DOUBLE), count(*) AS n,
+       count(DISTINCT b.cliente_id), {_IMEAN.format('b.cantidad_resultados')}, sum(b.genero_venta),
+       {_pct('sum(b.genero_venta)', 'count(*)')}
+FROM fact_busquedas b JOIN dim_producto p USING (producto_id) WHERE b.producto_id IS NOT NULL
+GROUP BY p.nombre_producto, p.categoria, CAST(p.precio_unitario AS DOUBLE)
+ORDER BY n DESC, producto, p.categoria LIMIT 20""")
+
+SEARCHES_BY_DAY_SQL = _web_sql(f"""
+SELECT t.FECHA_CAL, rtrim(t.DIA_SEM_NOMBRE), count(*), count(DISTINCT b.cliente_id),
+       {_IMEAN.format('b.cantidad_resultados')}, sum(b.genero_venta)
+FROM fact_busquedas b JOIN dim_tiempo t ON b.tiempo_key = t.ID_FECHA GROUP BY t.FECHA_CAL, t.DIA_SEM_NOMBRE""")
+
+EVENT_FUNNEL_SQL = _web_sql("""
+, s AS (SELECT 1 AS o, 'Total Eventos' AS etapa, count(*) AS n FROM fact_comportamiento_web
+        UNION ALL SELECT 2, 'Eventos con Cliente Identificado', count(*) FILTER (WHERE cliente_reconocido = 1)
+                  FROM fact_comportamiento_web
+        UNION ALL SELECT 3, 'Eventos con Producto', count(producto_id) FROM fact_comportamiento_web
+        UNION ALL SELECT 4, 'Eventos que Generaron Venta', count(*) FILTER (WHERE genero_venta = 1)
+                  FROM fact_comportamiento_web
+        UNION ALL SELECT 5, 'Ventas Completadas', count(DISTINCT venta_id) FILTER (WHERE genero_venta = 1)
+                  FROM fact_comportamiento_web)
+SELECT etapa, n,
+  CAST(round(CAST(100.0 * n / NULLIF(first_value(n) OVER (ORDER BY o), 0) AS DECIMAL(28,8)), 2) AS DOUBLE),
+  CAST(round(CAST(100.0 * n / NULLIF(lag(n) OVER (ORDER BY o), 0) AS DECIMAL(28,8)), 2) AS DOUBLE)
+FROM s""")
+
+EVENT_FUNNEL_BY_DATE_SQL = _web_sql("""
+, s AS (SELECT 1 AS o, 'Total Eventos' AS etapa, count(*) AS n FROM fact_comportamiento_web
+        UNION ALL SELECT 2, 'Clientes Identificados', count(*) FILTER (WHERE cliente_reconocido = 1)
+                  FROM fact_comportamiento_web
+        UNION ALL SELECT 3, 'Visualización de Productos', count(producto_id) FROM fact_comportamiento_web
+        UNION ALL SELECT 4, 'Búsquedas Realizadas', count(*) FROM fact_busquedas
+        UNION ALL SELECT 5, 'Conversiones (Ventas)', count(*) FILTER (WHERE genero_venta = 1)
+                  FROM fact_comportamiento_web)
+SELECT etapa, n,
+  CAST(round(CAST(100.0 * n / NULLIF(first_value(n) OVER (ORDER BY o), 0) AS DECIMAL(28,8)), 2) AS DOUBLE)
+FROM s""")
+
+_SESSION_EVENTS_SQL = """
+, e AS (SELECT f.*, s.codigo_sesion FROM fact_comportamiento_web f JOIN dim_sesion s USING (evento_id))"""
+
+WEB_SESSION_METRICS_SQL = _web_sql(_SESSION_EVENTS_SQL + f"""
+, k AS (SELECT * FROM e WHERE tiempo_key // 100 <= 202510)
+SELECT COALESCE({_pct('count(DISTINCT codigo_sesion) FILTER (WHERE genero_venta = 1)', 'count(DISTINCT codigo_sesion)')},
+                0.0),
+       count(DISTINCT codigo_sesion), (SELECT count(DISTINCT n.navegador) FROM k JOIN dim_navegador n USING
+       (navegador_id)), count(*)
+FROM k""")
+
+CONVERSION_RATE_SQL = _web_sql(_SESSION_EVENTS_SQL + f"""
+SELECT count(*), count(DISTINCT codigo_sesion) FILTER (WHERE genero_venta = 1),
+       COALESCE({_pct('count(DISTINCT codigo_sesion) FILTER (WHERE genero_venta = 1)', 'count(DISTINCT codigo_sesion)')},
+                0.0),
+       count(DISTINCT codigo_sesion)
+FROM e""")
+
+DEVICE_METRICS_SQL = _web_sql(f"""
+SELECT d.tipo_dispositivo, count(*), count(DISTINCT f.cliente_id), sum(f.genero_venta),
+       {_pct('sum(f.genero_venta)', 'count(*)')}, {_IMEAN.format('f.tiempo_pagina_segundos')}
+FROM fact_comportamiento_web f JOIN dim_dispositivo d USING (dispositivo_id) GROUP BY d.tipo_dispositivo""")
+
+SEARCHED_VS_SOLD_SQL = _web_sql(f"""
+, s AS (SELECT producto_id, count(*) AS nb FROM fact_busquedas WHERE producto_id IS NOT NULL GROUP BY producto_id),
+sn AS (SELECT s.*, p.nombre_producto, p.categoria FROM s JOIN dim_producto p USING (producto_id)),
+v AS (SELECT producto_id, count(DISTINCT venta_id) AS nv, sum(cantidad) AS u FROM fact_ventas
+      WHERE venta_cancelada = 0 GROUP BY producto_id)
+SELECT COALESCE(sn.producto_id, v.producto_id) AS pid, COALESCE(sn.nombre_producto, ''), COALESCE(sn.categoria, ''),
+       COALESCE(sn.nb, 0) AS nb, COALESCE(v.nv, 0), CAST(COALESCE(v.u, 0) AS BIGINT),
+       CASE WHEN sn.nb IS NULL THEN 0.0 ELSE {_pct('v.nv', 'sn.nb')} END
+FROM sn FULL OUTER JOIN v ON sn.producto_id = v.producto_id
+ORDER BY nb DESC, pid LIMIT 20""")
+
+SEARCH_COUNTS_SQL = _web_sql("""
+, b AS (SELECT d.dispositivo, d.sistema_operativo, d.tipo_dispositivo, n.navegador
+        FROM fact_busquedas f JOIN dim_dispositivo d USING (dispositivo_id) JOIN dim_navegador n USING (navegador_id)),
+c AS (SELECT 'dispositivo' AS a, dispositivo AS valor, count(*) AS n FROM b GROUP BY dispositivo
+      UNION ALL SELECT 'tipo_dispositivo', tipo_dispositivo, count(*) FROM b GROUP BY tipo_dispositivo),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n DESC, valor ASC NULLS LAST) AS k FROM c)
+SELECT 'navegador', navegador, count(*) FROM b GROUP BY navegador
+UNION ALL SELECT 'sistema_operativo', sistema_operativo, count(*) FROM b GROUP BY sistema_operativo
+UNION ALL SELECT a, valor, n FROM r WHERE k <= 10""")
+
+SEARCH_METRICS_SQL = _web_sql("""
+SELECT count(*), count(DISTINCT producto_id), count(DISTINCT busqueda_id) FILTER (WHERE genero_venta = 1),
+       CAST(round(CAST(CAST(sum(cantidad_resultados) AS DOUBLE) / NULLIF(count(cantidad_resultados), 0)
+                  AS DECIMAL(28,8)), 1) AS DOUBLE)
+FROM fact_busquedas""")
+
+WAREHOUSE_WEB_METRICS_SQL = _web_sql(f"""
+SELECT count(*), COALESCE(sum(genero_venta), 0), {_IMEAN.format('tiempo_pagina_segundos')}
+FROM fact_comportamiento_web""")
