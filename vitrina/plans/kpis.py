@@ -590,3 +590,176 @@ FROM w""")
 
 
 RETENTION_SQL = _retention_sql()
+
+
+def _kpi_sql(body: str) -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql(body)
+
+
+def _pct(a: str, b: str) -> str:
+    from vitrina.plans.star import pct_sql
+    return pct_sql(a, b)
+
+
+_VALID_DATED = """
+, l AS (SELECT f.*, t.FECHA_CAL AS fecha, t.ANIO_CAL AS anio, t.MES_CAL AS mes, t.TRIMESTRE AS trimestre
+        FROM fact_ventas f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA WHERE f.venta_cancelada = 0)"""
+
+TOTAL_SALES_SQL = _kpi_sql(_VALID_DATED + """
+, o AS (SELECT venta_id, fecha, sum(monto_total) AS s FROM l
+        WHERE fecha BETWEEN DATE '2025-08-31' AND DATE '2025-10-31' GROUP BY venta_id, fecha),
+a AS (SELECT COALESCE(sum(s), 0) AS v, count(*) AS n FROM o WHERE fecha >= DATE '2025-10-01'),
+p AS (SELECT COALESCE(sum(s), 0) AS v FROM o WHERE fecha < DATE '2025-10-01')
+SELECT CAST(a.v AS DOUBLE), CAST(p.v AS DOUBLE),
+       CASE WHEN p.v > 0 THEN (CAST(a.v AS DOUBLE) - CAST(p.v AS DOUBLE)) * 100 / CAST(p.v AS DOUBLE) ELSE 0.0 END,
+       a.n, COALESCE(CAST(a.v AS DOUBLE) / NULLIF(a.n, 0), 0.0)
+FROM a, p""")
+
+MARGIN_SQL = _kpi_sql(_VALID_DATED + """
+SELECT CAST(COALESCE(sum(margen), 0) AS DOUBLE),
+       COALESCE(100 * CAST(sum(margen) AS DOUBLE) / NULLIF(CAST(sum(monto_total) AS DOUBLE), 0), 0.0) FROM l""")
+
+
+def _growth_sql(keys: str, label: str) -> str:
+    return _kpi_sql(_VALID_DATED + f"""
+, g AS (SELECT {keys}, sum(monto_total) AS v, sum(margen) AS m FROM l WHERE anio * 100 + mes <= 202510
+        GROUP BY {keys})
+SELECT {keys}, CAST(v AS DOUBLE), CAST(m AS DOUBLE), {label},
+       CAST(lag(v) OVER (ORDER BY {keys}) AS DOUBLE),
+       (CAST(v AS DOUBLE) - CAST(lag(v) OVER (ORDER BY {keys}) AS DOUBLE)) * 100
+         / NULLIF(CAST(lag(v) OVER (ORDER BY {keys}) AS DOUBLE), 0),
+       COALESCE(100 * CAST(m AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0), 0.0)
+FROM g""")
+
+
+GROWTH_MONTH_SQL = _growth_sql("anio, mes", "anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0')")
+GROWTH_QUARTER_SQL = _growth_sql("anio, trimestre", "anio || '-T' || trimestre")
+GROWTH_YEAR_SQL = _growth_sql("anio", "CAST(anio AS VARCHAR)")
+
+ACTIVE_CLIENTS_SQL = _kpi_sql(_VALID_DATED + """
+, a AS (SELECT count(DISTINCT cliente_id) AS n,
+               count(DISTINCT cliente_id) FILTER (WHERE es_primera_compra = 1) AS nuevos
+        FROM l WHERE fecha BETWEEN DATE '2025-10-01' AND DATE '2025-10-31'),
+p AS (SELECT count(DISTINCT cliente_id) AS n FROM l WHERE fecha BETWEEN DATE '2025-08-31' AND DATE '2025-09-30')
+SELECT a.n, p.n, CASE WHEN p.n > 0 THEN (a.n - p.n) * 100.0 / p.n ELSE 0.0 END, a.nuevos FROM a, p""")
+
+CLV_SQL = _kpi_sql(_VALID_DATED + """
+SELECT cliente_id, c.nombre_cliente || ' ' || c.apellido_cliente, count(DISTINCT venta_id),
+       CAST(sum(monto_total) AS DOUBLE) AS vt, CAST(sum(monto_total) AS DOUBLE) / count(*),
+       CAST(datediff('day', min(fecha), max(fecha)) AS INTEGER), CAST(sum(margen) AS DOUBLE)
+FROM l JOIN dim_cliente c USING (cliente_id) GROUP BY cliente_id, c.nombre_cliente, c.apellido_cliente
+ORDER BY vt DESC, cliente_id LIMIT 100""")
+
+FREQUENCY_SQL = _kpi_sql(_VALID_DATED + """
+, n AS (SELECT cliente_id, count(DISTINCT venta_id) AS n FROM l GROUP BY cliente_id)
+SELECT COALESCE(avg(n), 0.0), COALESCE(max(n), 0), COALESCE(min(n), 0) FROM n""")
+
+BEST_SELLING_SQL = _kpi_sql(_VALID_DATED + """
+SELECT producto_id, p.nombre_producto, p.categoria, CAST(sum(cantidad) AS BIGINT), CAST(sum(monto_total) AS DOUBLE) AS vt,
+       CAST(sum(margen) AS DOUBLE), count(DISTINCT venta_id)
+FROM l JOIN dim_producto p USING (producto_id) GROUP BY producto_id, p.nombre_producto, p.categoria
+ORDER BY vt DESC, producto_id LIMIT 10""")
+
+CATEGORY_MARGIN_SQL = _kpi_sql(_VALID_DATED + f"""
+SELECT rtrim(p.categoria), CAST(sum(margen) AS DOUBLE), CAST(sum(monto_total) AS DOUBLE),
+       {_pct('sum(margen)', 'sum(monto_total)')}, CAST(sum(cantidad) AS BIGINT)
+FROM l JOIN dim_producto p USING (producto_id) GROUP BY rtrim(p.categoria)""")
+
+_CATEGORY_MONTH = _VALID_DATED + """
+, cm AS (SELECT anio, mes, rtrim(p.categoria) AS categoria, sum(monto_total) AS v
+         FROM l JOIN dim_producto p USING (producto_id) WHERE anio * 100 + mes <= 202510 GROUP BY ALL)"""
+
+CATEGORY_MONTH_SQL = _kpi_sql(_CATEGORY_MONTH + """
+SELECT anio, mes, categoria, CAST(v AS DOUBLE), anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0') FROM cm""")
+
+CATEGORY_SHARE_SQL = _kpi_sql(_CATEGORY_MONTH + """
+SELECT anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0'), categoria, CAST(v AS DOUBLE),
+       100 * CAST(v AS DOUBLE) / NULLIF(CAST(sum(v) OVER (PARTITION BY anio, mes) AS DOUBLE), 0) FROM cm""")
+
+CLIENTS_BY_MONTH_SQL = _kpi_sql(_VALID_DATED + """
+SELECT anio, mes, count(DISTINCT cliente_id), anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0')
+FROM l WHERE anio * 100 + mes <= 202510 GROUP BY anio, mes""")
+
+TOP_PRODUCT_NAMES_SQL = _kpi_sql(_VALID_DATED + """
+, n AS (SELECT p.nombre_producto AS nombre, sum(cantidad) AS u, sum(margen) AS m
+        FROM l JOIN dim_producto p USING (producto_id) WHERE anio * 100 + mes <= 202510 GROUP BY p.nombre_producto)
+SELECT * FROM (SELECT 'unidades', nombre, CAST(u AS DOUBLE) FROM n ORDER BY u DESC, nombre LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'margen', nombre, CAST(m AS DOUBLE) FROM n ORDER BY m DESC, nombre LIMIT 1)""")
+
+MEMBER_COUNTS_SQL = _kpi_sql(_VALID_DATED + """
+, k AS (SELECT l.*, rtrim(d.provincia) AS provincia FROM l JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id)
+        WHERE anio * 100 + mes <= 202510),
+s AS (SELECT l.*, rtrim(a.nombre_almacen) AS almacen, rtrim(a.tipo_almacen) AS tipo FROM l JOIN dim_almacen a
+      USING (almacen_id) WHERE anio * 100 + mes <= 202510)
+SELECT 'ventas_provincia', provincia, CAST(NULL AS VARCHAR), count(DISTINCT venta_id) FROM k GROUP BY provincia
+UNION ALL SELECT 'ventas_almacen', almacen, tipo, count(DISTINCT venta_id) FROM s GROUP BY almacen, tipo
+UNION ALL SELECT 'clientes_provincia', provincia, CAST(NULL AS VARCHAR), count(DISTINCT cliente_id) FROM k
+GROUP BY provincia""")
+
+TOP_CANTON_DISTRICT_SQL = _kpi_sql(_VALID_DATED + """
+, k AS (SELECT l.*, rtrim(d.canton) AS canton, rtrim(d.distrito) AS distrito
+        FROM l JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id) WHERE anio * 100 + mes <= 202510)
+SELECT * FROM (SELECT 'canton', canton, count(DISTINCT venta_id) AS n FROM k GROUP BY canton ORDER BY n DESC, canton
+               LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'distrito', distrito, count(DISTINCT venta_id) AS n FROM k GROUP BY distrito
+               ORDER BY n DESC, distrito LIMIT 1)""")
+
+ANNUAL_SQL = _kpi_sql("""
+, a AS (SELECT f.*, t.ANIO_CAL AS anio FROM fact_ventas f JOIN dim_tiempo t ON f.tiempo_key = t.ID_FECHA
+        WHERE t.ANIO_CAL IN (2024, 2025) AND t.MES_CAL <= 10),
+o AS (SELECT anio, venta_id, venta_cancelada, cliente_id, sum(monto_total) AS v, sum(margen) AS m,
+             sum(cantidad) AS q FROM a GROUP BY ALL),
+y AS (SELECT x.anio,
+        CAST(COALESCE(sum(v) FILTER (WHERE venta_cancelada = 0), 0) AS DOUBLE) AS ventas,
+        CAST(COALESCE(sum(m) FILTER (WHERE venta_cancelada = 0), 0) AS DOUBLE) AS margen,
+        CAST(count(DISTINCT cliente_id) FILTER (WHERE venta_cancelada = 0) AS DOUBLE) AS clientes,
+        CAST(count(*) FILTER (WHERE venta_cancelada = 0) AS DOUBLE) AS done,
+        CAST(count(*) FILTER (WHERE venta_cancelada = 1) AS DOUBLE) AS cancel,
+        CAST(COALESCE(sum(q) FILTER (WHERE venta_cancelada = 0), 0) AS DOUBLE) AS q
+      FROM (SELECT 2024 AS anio UNION ALL SELECT 2025) x LEFT JOIN o ON o.anio = x.anio GROUP BY x.anio),
+v AS (SELECT anio, ventas, margen, COALESCE(100 * margen / NULLIF(ventas, 0), 0) AS mp,
+             COALESCE(ventas / NULLIF(done, 0), 0) AS ticket, clientes, done,
+             COALESCE(100 * done / NULLIF(done + cancel, 0), 0) AS tc, cancel,
+             COALESCE(100 * cancel / NULLIF(done + cancel, 0), 0) AS tx, q, COALESCE(q / NULLIF(done, 0), 0) AS pp
+      FROM y),
+u AS (UNPIVOT v ON ventas AS 'ventas_totales', margen AS 'margen_total', mp AS 'margen_porcentaje',
+      ticket AS 'ticket_promedio', clientes AS 'clientes_activos', done AS 'ventas_completadas',
+      tc AS 'tasa_completadas', cancel AS 'ventas_canceladas', tx AS 'tasa_canceladas', q AS 'productos_vendidos',
+      pp AS 'promedio_productos' INTO NAME indicador VALUE valor),
+w AS (SELECT indicador, max(valor) FILTER (WHERE anio = 2025) AS a, max(valor) FILTER (WHERE anio = 2024) AS p
+      FROM u GROUP BY indicador)
+SELECT indicador, a, p,
+       CASE WHEN indicador IN ('tasa_completadas', 'tasa_canceladas') THEN a - p
+            WHEN indicador IN ('margen_total', 'ventas_completadas', 'ventas_canceladas') THEN NULL
+            WHEN p > 0 THEN (a - p) * 100 / p WHEN a = 0 THEN 0.0 ELSE 100.0 END
+FROM w""")
+
+MONTHLY_SALES_SQL = _kpi_sql(_VALID_DATED + """
+SELECT anio, mes, CAST(sum(monto_total) AS DOUBLE), anio || '-' || lpad(CAST(mes AS VARCHAR), 2, '0')
+FROM l WHERE anio * 100 + mes <= 202510 GROUP BY anio, mes""")
+
+MARGIN_VS_GOAL_SQL = _kpi_sql(_VALID_DATED + """
+, g AS (SELECT anio, mes, COALESCE(100 * CAST(sum(margen) AS DOUBLE) / NULLIF(CAST(sum(monto_total) AS DOUBLE), 0), 0.0)
+               AS mp FROM l WHERE anio * 100 + mes <= 202510 GROUP BY anio, mes)
+SELECT avg(mp), 39.0, avg(mp) - 39.0, avg(mp) >= 39.0 FROM g""")
+
+TOP_MARGIN_PCT_SQL = _kpi_sql(_VALID_DATED + """
+, n AS (SELECT p.nombre_producto AS nombre, sum(margen) AS m, sum(monto_total) AS v
+        FROM l JOIN dim_producto p USING (producto_id) WHERE anio * 100 + mes <= 202510 GROUP BY p.nombre_producto)
+SELECT nombre, CAST(m AS DOUBLE), CAST(v AS DOUBLE), 100 * CAST(m AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0) AS pct
+FROM n ORDER BY pct DESC NULLS LAST, nombre LIMIT 10""")
+
+ORDERS_PER_CLIENT_SQL = _kpi_sql(_VALID_DATED + """
+, n AS (SELECT cliente_id, count(DISTINCT venta_id) AS n FROM l GROUP BY cliente_id)
+SELECT COALESCE(avg(n), 0.0) FROM n""")
+
+PROVINCE_AMOUNTS_SQL = _kpi_sql(_VALID_DATED + """
+SELECT rtrim(d.provincia), count(DISTINCT venta_id), CAST(sum(monto_total) AS DOUBLE)
+FROM l JOIN dim_geografia d USING (provincia_id, canton_id, distrito_id) GROUP BY rtrim(d.provincia)""")
+
+WAREHOUSE_SALES_SQL = _kpi_sql("""
+SELECT count(DISTINCT venta_id), CAST(COALESCE(sum(monto_total), 0) AS DOUBLE),
+       CAST(sum(monto_total) AS DOUBLE) / NULLIF(count(*), 0)
+FROM fact_ventas WHERE venta_cancelada = 0""")
