@@ -335,3 +335,21 @@ def etl_run_summary_job(spark, folder, last_n=10):
     run = _run_folder(spark)
     full_reload(spark, folder, f"{run}/warehouse", f"{run}/etl_logs")
     return run_summary(AuditLog(spark, f"{run}/etl_logs").read(), last_n)
+
+
+def _validate_post_sql() -> str:
+    from vitrina.plans.star import star_sql
+    return star_sql("""
+, src AS (SELECT count(*) AS n, CAST(COALESCE(sum(l.monto_total), 0) AS DOUBLE) AS s
+          FROM lineas l JOIN ventas v ON l.venta_id = v.venta_id JOIN clientes c ON v.cliente_id = c.cliente_id),
+dst AS (SELECT CAST(count(*) AS DOUBLE) AS n, CAST(COALESCE(sum(monto_total), 0) AS DOUBLE) AS s,
+               CAST(COALESCE(sum(monto_total) FILTER (WHERE venta_cancelada = 0), 0) AS DOUBLE) AS sv FROM fact_ventas)
+SELECT 'filas_fact_ventas', CAST(src.n AS DOUBLE), dst.n, dst.n - src.n, abs(dst.n - src.n) < 0.01 FROM src, dst
+UNION ALL SELECT 'monto_total_todas', src.s, dst.s, dst.s - src.s, abs(dst.s - src.s) < 0.01 FROM src, dst
+UNION ALL SELECT 'monto_origen_vs_validas', src.s, dst.sv, dst.sv - src.s, abs(dst.sv - src.s) < 0.01 FROM src, dst""")
+
+
+VALIDATE_POST_SQL = _validate_post_sql()
+
+VALIDATE_PRE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}', TRUE, count(*), {'count(*) > 0' if t == 'tiempo' else 'TRUE'} FROM {t}" for t in SOURCE_TABLES)
