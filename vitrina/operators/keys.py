@@ -1,19 +1,34 @@
-"""Surrogate keys for small lookup dimensions."""
+"""Stable surrogate keys for lookup dimensions.
+
+A key is a deterministic function of the member's natural key (a positive 31-bit
+xxhash64 of the values, nulls marked), so it is the same in every run, on every
+machine and in any arrival order: a streaming load started before a member first
+appears gives it the same key the batch load gives. Facts compute their keys from
+their own columns and need no join to the dimension. Uniqueness within a dimension is
+checked by the load (``key_collisions``); a collision stops the load instead of
+merging two members.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys are in 1..KEY_SPACE; 0 stays free for "unknown".
+KEY_SPACE = 2147483646
+
+
+def stable_key(*cols: Column | str) -> Column:
+    """Positive int key of the natural-key values (null distinct from every string)."""
+    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c) if isinstance(c, str) else c), F.lit("n")) for c in cols]
+    return (F.pmod(F.xxhash64(F.concat_ws("\u0001", *parts)), F.lit(KEY_SPACE)) + 1).cast("int")
+
+
+def with_key(df: DataFrame, key_name: str, natural: list[str]) -> DataFrame:
+    """Prepend the stable key of ``natural`` as ``key_name``."""
+    return df.select(stable_key(*natural).alias(key_name), *df.columns)
 
-def with_surrogate(df: DataFrame, key_name: str, natural: list[str]) -> DataFrame:
-    """Number the rows 1..n in natural-key order (nulls first), deterministically.
 
-    Only for lookup dimensions whose size is the number of distinct values of a few
-    categorical text columns (statuses, payment methods, browsers, devices, event
-    types), which does not grow with the data; the numbering runs after the distinct,
-    on those few rows.
-    """
-    order = [F.col(c).asc_nulls_first() for c in natural]
-    numbered = df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return numbered.select(key_name, *[c for c in df.columns])
+def key_collisions(dim: DataFrame, key_name: str) -> DataFrame:
+    """One-row count of keys shared by more than one member (0 for a valid dimension)."""
+    return dim.groupBy(key_name).count().agg(F.count(F.when(F.col("count") > 1, 1)).alias("colisiones"))

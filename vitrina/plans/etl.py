@@ -33,7 +33,8 @@ from pyspark.sql.types import (
 )
 
 from vitrina.plans.common import combine_rows
-from vitrina.plans.star import DIMENSIONS, FACTS, STAR_TABLES, Star, sales_lines
+from vitrina.operators.keys import key_collisions
+from vitrina.plans.star import DIMENSIONS, FACTS, STAR_TABLES, SURROGATE_KEYS, Star, sales_lines
 from vitrina.sources import SOURCE_TABLES, Sources
 
 AUDIT_SCHEMA = StructType([
@@ -197,6 +198,11 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
         started = _now()
         try:
             rows, flagged = write_table(star.table(name), f"{warehouse}/{name}", name)
+            if name in SURROGATE_KEYS:
+                written_dim = spark.read.parquet(f"{warehouse}/{name}")
+                clashes = key_collisions(written_dim, SURROGATE_KEYS[name]).first()[0]
+                if clashes:
+                    raise RuntimeError(f"{name}: {clashes} surrogate keys shared by different members")
             dropped = _dropped(sources, name)
             if dropped is not None:
                 flagged = int(dropped.first()["n"])

@@ -14,18 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions import member, money, pct_half_up, ratio_pct
-from vitrina.operators.grain import order_groups
+from vitrina.functions import money, pct_half_up, ratio_pct
 from vitrina.plans.common import (
     DEFAULT_CUTOFF,
     apply_member_filters,
     as_date,
     calendar,
-    combine_rows,
     date_to_key,
-    geography_names,
     in_range,
-    product_names,
     store_names,
     up_to_month,
     valid_lines,

@@ -8,8 +8,9 @@ Rules applied by the load:
 * names are Unicode upper case with blanks kept; booleans become 0/1;
 * repeated copies of a line, event or search (same id) count once;
 * sales lines need an existing order and client; their geography is the client's;
-* status and payment keys are looked up on the upper-cased text, 0 when the text is
-  null; a null measure becomes 0.00;
+* lookup dimensions (status, payment, device, browser, event type) carry stable keys
+  derived from their upper-cased natural key, so facts compute the key from their own
+  text (0 for a null status or payment) without joining; a null measure becomes 0.00;
 * an order is cancelled when its status contains CANCELAD or ANULAD in any case;
 * web events and searches whose device type or browser (or event type) is null
   cannot be keyed and are dropped (and counted by the load).
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import as_flag, date_key, upper_keep
 from vitrina.operators.copies import one_per_id
-from vitrina.operators.keys import with_surrogate
+from vitrina.operators.keys import stable_key, with_key
 from vitrina.operators.lookup import bounded
 from vitrina.sources import Sources
 
@@ -142,7 +143,7 @@ def _device_triples(df: DataFrame) -> DataFrame:
 
 def build_dim_dispositivo(eventos_web: DataFrame, busquedas_web: DataFrame) -> DataFrame:
     triples = _device_triples(eventos_web).union(_device_triples(busquedas_web)).distinct()
-    return with_surrogate(triples, "dispositivo_id", ["tipo_dispositivo", "dispositivo", "sistema_operativo"])
+    return with_key(triples, "dispositivo_id", ["tipo_dispositivo", "dispositivo", "sistema_operativo"])
 
 
 def build_dim_navegador(eventos_web: DataFrame, busquedas_web: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def build_dim_navegador(eventos_web: DataFrame, busquedas_web: DataFrame) -> Dat
 
     browsers = names(eventos_web).union(names(busquedas_web)).distinct()
     browsers = browsers.withColumn("tipo_navegador", F.lit("Web"))
-    return with_surrogate(browsers, "navegador_id", ["navegador"])
+    return with_key(browsers, "navegador_id", ["navegador"])
 
 
 def build_dim_tipo_evento(eventos_web: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def build_dim_tipo_evento(eventos_web: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("descripcion"),
         F.when(t.contains("COMPLETADA"), 1).otherwise(0).alias("es_conversion"),
     )
-    return with_surrogate(types, "tipo_evento_id", ["tipo_evento"])
+    return with_key(types, "tipo_evento_id", ["tipo_evento"])
 
 
 def build_dim_estado_venta(ventas: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def build_dim_estado_venta(ventas: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("descripcion"),
         F.when(s.contains("CANCELADA") | s.contains("ANULADA"), 0).otherwise(1).alias("es_exitosa"),
     )
-    return with_surrogate(states, "estado_venta_id", ["estado_venta"])
+    return with_key(states, "estado_venta_id", ["estado_venta"])
 
 
 def build_dim_metodo_pago(ventas: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def build_dim_metodo_pago(ventas: DataFrame) -> DataFrame:
         .when(m.contains("SINPE") | m.contains("TRANSFERENCIA"), F.lit("Transferencia"))
         .otherwise(F.lit("Digital")).alias("tipo_pago"),
     )
-    return with_surrogate(methods, "metodo_pago_id", ["metodo_pago"])
+    return with_key(methods, "metodo_pago_id", ["metodo_pago"])
 
 
 def build_dim_sesion(eventos_web: DataFrame) -> DataFrame:
@@ -224,23 +225,17 @@ def sales_lines(detalles_venta: DataFrame, ventas: DataFrame, clientes: DataFram
     return lines.join(clients, lines.v_cliente_id == clients.c_cliente_id)
 
 
-def build_fact_ventas(lines: DataFrame, dim_estado_venta: DataFrame, dim_metodo_pago: DataFrame) -> DataFrame:
-    states = dim_estado_venta.select(F.col("estado_venta").alias("ev_text"), "estado_venta_id")
-    methods = dim_metodo_pago.select(F.col("metodo_pago").alias("mp_text"), "metodo_pago_id")
-    keyed = (
-        lines.withColumn("_estado_up", upper_keep("estado_venta"))
-        .withColumn("_metodo_up", upper_keep("metodo_pago"))
-        .join(states, F.col("_estado_up") == F.col("ev_text"), "left")
-        .join(methods, F.col("_metodo_up") == F.col("mp_text"), "left")
-    )
+def build_fact_ventas(lines: DataFrame) -> DataFrame:
+    """Sales fact rows from joined lines; status and payment keys come from the text itself."""
     measures = [F.coalesce(F.col(m), F.lit(0).cast(lines.schema[m].dataType)).alias(m) for m in _MEASURES_ZERO_WHEN_NULL]
-    return keyed.select(
+    status, method = upper_keep("estado_venta"), upper_keep("metodo_pago")
+    return lines.select(
         date_key("fecha_venta").alias("tiempo_key"),
         "producto_id",
         F.col("v_cliente_id").alias("cliente_id"),
         "provincia_id", "canton_id", "distrito_id", "almacen_id",
-        F.coalesce("estado_venta_id", F.lit(0)).cast("int").alias("estado_venta_id"),
-        F.coalesce("metodo_pago_id", F.lit(0)).cast("int").alias("metodo_pago_id"),
+        F.when(status.isNotNull(), stable_key(status)).otherwise(F.lit(0)).alias("estado_venta_id"),
+        F.when(method.isNotNull(), stable_key(method)).otherwise(F.lit(0)).alias("metodo_pago_id"),
         "venta_id", "detalle_venta_id",
         F.coalesce("cantidad", F.lit(0)).cast("int").alias("cantidad"),
         *measures,
@@ -249,25 +244,12 @@ def build_fact_ventas(lines: DataFrame, dim_estado_venta: DataFrame, dim_metodo_
     )
 
 
-def _device_key_columns(df: DataFrame) -> DataFrame:
-    return (df.withColumn("_tipo_up", upper_keep("tipo_dispositivo"))
-            .withColumn("_disp_up", upper_keep("dispositivo"))
-            .withColumn("_so_up", upper_keep("sistema_operativo"))
-            .withColumn("_nav_up", upper_keep("navegador")))
+def device_key() -> F.Column:
+    return stable_key(upper_keep("tipo_dispositivo"), upper_keep("dispositivo"), upper_keep("sistema_operativo"))
 
 
-def _join_device_browser(df: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame) -> DataFrame:
-    dev = dim_dispositivo.select(
-        "dispositivo_id", F.col("tipo_dispositivo").alias("d_tipo"), F.col("dispositivo").alias("d_disp"),
-        F.col("sistema_operativo").alias("d_so"))
-    nav = dim_navegador.select("navegador_id", F.col("navegador").alias("n_nav"))
-    keyed = _device_key_columns(df)
-    cond = (
-        (F.col("_tipo_up") == F.col("d_tipo"))
-        & F.col("_disp_up").eqNullSafe(F.col("d_disp"))
-        & F.col("_so_up").eqNullSafe(F.col("d_so"))
-    )
-    return keyed.join(dev, cond).join(nav, F.col("_nav_up") == F.col("n_nav"))
+def browser_key() -> F.Column:
+    return stable_key(upper_keep("navegador"))
 
 
 def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
@@ -276,18 +258,17 @@ def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
         F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull() & F.col("tipo_evento").isNotNull())
 
 
-def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame,
-                                  dim_tipo_evento: DataFrame, deduplicate: bool = True,
+def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = True,
                                   keep: tuple[str, ...] = ()) -> DataFrame:
-    # Keys are looked up on the raw rows (small lookup joins) so that copies are removed
-    # afterwards on numeric columns only, with a hash aggregate.
-    events = web_events_keyable(eventos_web)
-    types = dim_tipo_evento.select("tipo_evento_id", F.col("tipo_evento").alias("t_tipo"))
-    keyed = _join_device_browser(events, dim_dispositivo, dim_navegador).join(
-        types, upper_keep("tipo_evento") == F.col("t_tipo"))
-    fact = keyed.select(
+    """Web-event fact rows; keys are computed from the event's own values (no lookup join)
+    and copies are removed afterwards on numeric columns only."""
+    fact = web_events_keyable(eventos_web).select(
         date_key("fecha_hora_evento").alias("tiempo_key"),
-        "cliente_id", "producto_id", "dispositivo_id", "navegador_id", "tipo_evento_id", "evento_id",
+        "cliente_id", "producto_id",
+        device_key().alias("dispositivo_id"),
+        browser_key().alias("navegador_id"),
+        stable_key(upper_keep("tipo_evento")).alias("tipo_evento_id"),
+        "evento_id",
         F.col("numero_evento_en_sesion").alias("numero_evento_sesion"),
         "venta_id", "tiempo_pagina_segundos",
         F.lit(1).alias("eventos_sesion"),
@@ -298,14 +279,15 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, dim_dispositivo: DataF
     return one_per_id(fact, "evento_id") if deduplicate else fact
 
 
-def build_fact_busquedas(busquedas_web: DataFrame, dim_dispositivo: DataFrame, dim_navegador: DataFrame) -> DataFrame:
+def build_fact_busquedas(busquedas_web: DataFrame) -> DataFrame:
     searches = busquedas_web.where(F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull())
-    keyed = _join_device_browser(searches, dim_dispositivo, dim_navegador)
-    fact = keyed.select(
+    fact = searches.select(
         date_key("fecha_hora_busqueda").alias("tiempo_key"),
         "cliente_id",
         F.col("producto_visualizado_id").alias("producto_id"),
-        "dispositivo_id", "navegador_id", "busqueda_id", "venta_id", "cantidad_resultados",
+        device_key().alias("dispositivo_id"),
+        browser_key().alias("navegador_id"),
+        "busqueda_id", "venta_id", "cantidad_resultados",
         F.lit(1).alias("total_busquedas"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
@@ -396,18 +378,15 @@ class Star:
         written = self._written("fact_ventas")
         if written is not None:
             return written
-        lines = sales_lines(self.src.detalles_venta, self.src.ventas, self.src.clientes)
-        return build_fact_ventas(lines, self.dim_estado_venta, self.dim_metodo_pago)
+        return build_fact_ventas(sales_lines(self.src.detalles_venta, self.src.ventas, self.src.clientes))
 
     @cached_property
     def fact_comportamiento_web(self) -> DataFrame:
-        return self._written("fact_comportamiento_web") or build_fact_comportamiento_web(
-            self.src.eventos_web, self.dim_dispositivo, self.dim_navegador, self.dim_tipo_evento)
+        return self._written("fact_comportamiento_web") or build_fact_comportamiento_web(self.src.eventos_web)
 
     @cached_property
     def fact_busquedas(self) -> DataFrame:
-        return self._written("fact_busquedas") or build_fact_busquedas(
-            self.src.busquedas_web, self.dim_dispositivo, self.dim_navegador)
+        return self._written("fact_busquedas") or build_fact_busquedas(self.src.busquedas_web)
 
 
 # Reference SQL (DuckDB dialect) of the star tables over the source tables registered
@@ -551,3 +530,48 @@ def pct_sql(a: str, b: str) -> str:
     """Reference-SQL percentage: 100*a/b rounded half up to two places, null when b is 0."""
     return (f"CAST(round(CAST(100 * CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0) AS DECIMAL(28,8)), 2)"
             " AS DOUBLE)")
+
+
+# Surrogate keys of the lookup dimensions and the facts' references to them:
+# fact key column -> (dimension, its natural-key columns).
+SURROGATE_KEYS = {
+    "dim_dispositivo": "dispositivo_id", "dim_navegador": "navegador_id", "dim_tipo_evento": "tipo_evento_id",
+    "dim_estado_venta": "estado_venta_id", "dim_metodo_pago": "metodo_pago_id",
+}
+FACT_REFERENCES = {
+    "fact_ventas": {"estado_venta_id": ("dim_estado_venta", ["estado_venta"]),
+                    "metodo_pago_id": ("dim_metodo_pago", ["metodo_pago"])},
+    "fact_comportamiento_web": {
+        "dispositivo_id": ("dim_dispositivo", ["tipo_dispositivo", "dispositivo", "sistema_operativo"]),
+        "navegador_id": ("dim_navegador", ["navegador"]),
+        "tipo_evento_id": ("dim_tipo_evento", ["tipo_evento"])},
+    "fact_busquedas": {
+        "dispositivo_id": ("dim_dispositivo", ["tipo_dispositivo", "dispositivo", "sistema_operativo"]),
+        "navegador_id": ("dim_navegador", ["navegador"])},
+}
+
+
+def natural_view(star: Star, table: str) -> DataFrame:
+    """A star table with surrogate keys replaced by the members' natural keys."""
+    df = star.table(table)
+    if table in SURROGATE_KEYS:
+        return df.drop(SURROGATE_KEYS[table])
+    for key, (dim, natural) in FACT_REFERENCES.get(table, {}).items():
+        d = star.table(dim).select(F.col(key).alias("_k"), *[F.col(c).alias(f"{key}__{c}") for c in natural])
+        df = df.join(d, df[key] == d["_k"], "left").drop("_k", key)
+    return df
+
+
+def natural_view_sql(table: str) -> str:
+    """Reference SQL of ``natural_view`` (same column order)."""
+    if table in SURROGATE_KEYS:
+        return star_sql(f"SELECT * EXCLUDE ({SURROGATE_KEYS[table]}) FROM {table}")
+    refs = FACT_REFERENCES.get(table, {})
+    if not refs:
+        return BUILD_TABLE_SQL[table]
+    joins, cols = [], []
+    for i, (key, (dim, natural)) in enumerate(refs.items()):
+        joins.append(f"LEFT JOIN {dim} d{i} ON f.{key} = d{i}.{key}")
+        cols += [f"d{i}.{c} AS {key}__{c}" for c in natural]
+    excluded = ", ".join(refs)
+    return star_sql(f"SELECT f.* EXCLUDE ({excluded}), {', '.join(cols)} FROM {table} f {' '.join(joins)}")

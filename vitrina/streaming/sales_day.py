@@ -43,7 +43,7 @@ def start_sales_day(spark: SparkSession, source_folder: str, work: str, once: bo
     clients = src.clientes.select(F.col("cliente_id").alias("c_cliente_id"), "provincia_id", "canton_id",
                                   "distrito_id", F.col("fecha_primer_compra").alias("c_primer_compra"))
     joined = lines.join(orders, "venta_id").join(clients, F.col("v_cliente_id") == F.col("c_cliente_id"))
-    fact = build_fact_ventas(joined, star.dim_estado_venta, star.dim_metodo_pago)
+    fact = build_fact_ventas(joined)
     valid = fact.where(F.col("venta_cancelada") == 0)
     parts_root, days_root = f"{work}/parts", f"{work}/days"
 

@@ -2,8 +2,8 @@
 
 Events may arrive late and twice. Copies are removed with streaming
 ``dropDuplicates`` on ``evento_id`` (its state lives in the checkpoint, so a repeat
-arriving after a restart is still dropped); keys come from a stream-static join with
-the lookup dimensions; rows are appended through the file sink, whose commit log makes
+arriving after a restart is still dropped); dimension keys are stable functions of the
+event's own values, so no lookup table is read; rows are appended through the file sink, whose commit log makes
 each micro-batch land exactly once across restarts.
 """
 
@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans.star import Star, build_fact_comportamiento_web
+from vitrina.plans.star import build_fact_comportamiento_web
 from vitrina.streaming.feeds import read_feed, run_to_end
 
 
 def start_web_fact(spark: SparkSession, source_folder: str, output: str, checkpoint: str, once: bool = True):
-    star = Star.from_sources(spark, source_folder)
     events = read_feed(spark, source_folder, "eventos_web").dropDuplicates(["evento_id"])
-    fact = build_fact_comportamiento_web(events, star.dim_dispositivo, star.dim_navegador, star.dim_tipo_evento,
-                                         deduplicate=False)
+    fact = build_fact_comportamiento_web(events, deduplicate=False)
     writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start(output)
