@@ -59,6 +59,11 @@ def build_dim_tiempo(tiempo: DataFrame) -> DataFrame:
 
 
 def build_dim_geografia(distritos: DataFrame, provincias: DataFrame, cantones: DataFrame) -> DataFrame:
+    """District rows with their province and canton names.
+
+    District ids are unique in the source and province/canton ids are unique in theirs,
+    so each (province, canton, district) triple occurs once without a distinct.
+    """
     d = distritos.select("provincia_id", "canton_id", "distrito_id", "nombre_distrito")
     p = provincias.select(F.col("provincia_id").alias("p_id"), "nombre_provincia")
     c = cantones.select(F.col("canton_id").alias("c_id"), "nombre_canton")
@@ -68,7 +73,7 @@ def build_dim_geografia(distritos: DataFrame, provincias: DataFrame, cantones: D
         upper_keep("nombre_provincia").alias("provincia"),
         upper_keep("nombre_canton").alias("canton"),
         upper_keep("nombre_distrito").alias("distrito"),
-    ).dropDuplicates(["provincia_id", "canton_id", "distrito_id"])
+    )
 
 
 def build_dim_producto(productos: DataFrame, categorias: DataFrame) -> DataFrame:
