@@ -45,3 +45,25 @@ def test_missing_table_stops_before_writing(spark, tmp_path):
     assert not any((warehouse / t).exists() for t in STAR_TABLES)
     checks = {r["tabla"]: (r["presente"], r["ok"]) for r in etl.validate_pre(etl.Sources(spark, str(src))).collect()}
     assert checks["ventas"] == (False, False) and checks["tiempo"] == (True, True)
+
+
+def test_build_job_writes_table_and_audit_row(spark):
+    df = etl.build_fact_comportamiento_web_job(spark, data_dir("sf0.001"))
+    star = Star.from_sources(spark, data_dir("sf0.001"))
+    assert df.count() == star.fact_comportamiento_web.count()
+    run = df.inputFiles()[0].split("/warehouse/")[0].replace("file:", "")
+    row = etl.AuditLog(spark, f"{run}/etl_logs").read().first()
+    assert row["tabla_destino"] == "fact_comportamiento_web" and row["registros_insertados"] == df.count()
+    raw = star.src.eventos_web
+    unkeyable = raw.where(F.col("tipo_dispositivo").isNull() | F.col("navegador").isNull()
+                          | F.col("tipo_evento").isNull()).select("evento_id").distinct().count()
+    assert row["registros_error"] == unkeyable
+
+
+def test_dice_export_has_header_and_all_rows(spark, tmp_path):
+    from vitrina.plans import cube
+    star = Star.from_sources(spark, data_dir("sf0.001"))
+    result = cube.dice(star, {"anio": 2024})
+    cube.export_csv(result, str(tmp_path / "dice"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "dice"))
+    assert back.columns == result.columns and back.count() == result.count()

@@ -597,7 +597,13 @@ def slice_drill_anio_job(spark, folder, anio=None):
 
 
 def dice_job(spark, folder, filters=None):
-    return dice(_star(spark, folder), filters)
+    """The dice result, also exported whole as CSV (header row) under the shared folder."""
+    import uuid
+
+    from vitrina.session import shared_dir
+    result = dice(_star(spark, folder), filters)
+    export_csv(result, f"{shared_dir(spark)}/vitrina-dice-{uuid.uuid4().hex}")
+    return result
 
 
 def dice_monthly_job(spark, folder, filters=None):

@@ -299,10 +299,21 @@ def build_table_job(name: str):
         raise ValueError(f"unknown star table {name!r}")
 
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return Star.from_sources(spark, folder).table(name)
+        run = _run_folder(spark)
+        sources = Sources(spark, folder)
+        audit = AuditLog(spark, f"{run}/etl_logs")
+        started = _now()
+        rows, flagged = write_table(Star(spark, sources=sources).table(name), f"{run}/warehouse/{name}", name)
+        dropped = _dropped(sources, name)
+        if dropped is not None:
+            flagged = int(dropped.first()["n"])
+        audit.write("CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS", name, started, inserted=rows,
+                    errors=flagged)
+        return spark.read.parquet(f"{run}/warehouse/{name}")
 
     job.__name__ = f"build_{name}_job"
-    job.__doc__ = f"Build {name} from the source tables of an extract folder."
+    job.__doc__ = (f"Build {name} from the source tables of an extract folder, write it (with an audit row) "
+                   "into a fresh folder under the shared work folder and return the written table.")
     return job
 
 
