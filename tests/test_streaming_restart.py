@@ -75,6 +75,6 @@ def test_daily_sales_survive_restart_and_late_lines(spark, tmp_path):
     folder, files = _extract(tmp_path, "detalles_venta")
     work = str(tmp_path / "work")
     _two_waves(files, lambda: start_sales_day(spark, folder, work))
-    streamed = spark.read.parquet(f"{work}/days").drop("tiempo_key")
+    streamed = spark.read.parquet(f"{work}/days").drop("tiempo_key", "mes_key")
     batch = cube.sales_over_time(Star.from_sources(spark, folder), "dia")
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))

@@ -2,9 +2,11 @@
 
 Lines are de-duplicated on ``detalle_venta_id`` in the stream state, joined to the
 orders and clients (static tables), and each micro-batch writes its per-order partial
-sums to ``parts/batch=<id>`` (overwritten on a retry, so a replayed batch never counts
-twice). The days touched by the batch are then recomputed from all parts of those days
-and replaced in the day table with dynamic partition overwrite; untouched days stay.
+sums partitioned by (month, batch) with dynamic partition overwrite: a replayed batch
+replaces exactly its own parts and never counts twice. The months touched by the
+batch are then recomputed from their parts only (partition pruning on the month) and
+replaced in the day table, again by dynamic partition overwrite; other months stay as
+they are.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from vitrina.plans.common import calendar
 from vitrina.plans.star import Star, build_fact_ventas
 from vitrina.streaming.feeds import read_feed, run_to_end
 
-PARTS_SCHEMA = "venta_id bigint, tiempo_key int, v decimal(22,2), m decimal(22,2), q bigint"
-
-
 def day_rows(parts: DataFrame, star: Star) -> DataFrame:
     orders = parts.groupBy("tiempo_key", "venta_id").agg(F.sum("v").alias("v"), F.sum("m").alias("m"),
                                                         F.sum("q").alias("q"))
@@ -50,13 +49,17 @@ def start_sales_day(spark: SparkSession, source_folder: str, work: str, once: bo
     def apply(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("venta_id", "tiempo_key").agg(
             F.sum("monto_total").alias("v"), F.sum("margen").alias("m"), F.sum("cantidad").cast("bigint").alias("q"))
-        part.write.mode("overwrite").parquet(f"{parts_root}/batch={batch_id}")
-        written = spark.read.parquet(f"{parts_root}/batch={batch_id}")
-        touched = written.select("tiempo_key").distinct()
-        every = spark.read.schema(PARTS_SCHEMA).parquet(parts_root)
-        recomputed = day_rows(every.join(F.broadcast(touched), "tiempo_key", "left_semi"), star)
+        month = F.floor(F.col("tiempo_key") / 100).cast("int")
+        (part.withColumn("mes_key", month).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("mes_key", "batch").parquet(parts_root))
+        touched = [r[0] for r in spark.read.parquet(parts_root).where(F.col("batch") == batch_id)
+                   .select("mes_key").distinct().collect()]
+        if not touched:
+            return
+        months = spark.read.parquet(parts_root).where(F.col("mes_key").isin(touched)).drop("batch", "mes_key")
+        recomputed = day_rows(months, star).withColumn("mes_key", month)
         (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("tiempo_key").parquet(days_root))
+         .partitionBy("mes_key").parquet(days_root))
 
     writer = valid.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -65,4 +68,4 @@ def start_sales_day(spark: SparkSession, source_folder: str, work: str, once: bo
 
 def sales_day_from_stream(spark: SparkSession, source_folder: str, work: str) -> DataFrame:
     run_to_end(start_sales_day(spark, source_folder, work))
-    return spark.read.parquet(f"{work}/days").drop("tiempo_key").orderBy(F.col("fecha").desc())
+    return spark.read.parquet(f"{work}/days").drop("tiempo_key", "mes_key").orderBy(F.col("fecha").desc())
