@@ -201,9 +201,12 @@ def dice(star: Star, filters: dict | None = None) -> DataFrame:
     ).orderBy(F.col("anio").desc(), F.col("mes").desc(), F.col("total_ventas").desc())
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a full result as CSV files with a header row (replacing that output)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a full result as CSV files with a header row.
+
+    An existing folder at ``path`` is an error unless ``replace`` is set explicitly.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
 
 
 def dice_monthly(star: Star, filters: dict | None = None) -> DataFrame:
@@ -538,6 +541,15 @@ def business_summary(star: Star) -> DataFrame:
     )
 
 
+def dice_month_by_year(star: Star, filters: dict | None = None, value: str = "total_ventas") -> DataFrame:
+    """A dice selection as a month x year table of sales (or margin), zero-filled."""
+    column = {"total_ventas": "_v", "total_margen": "_m"}[value]
+    years = calendar_years(star)
+    g = _dice_groups(star, filters).groupBy("mes").pivot("anio", years).agg(F.sum(column))
+    return g.select("mes", *[F.coalesce(F.col(f"`{y}`"), F.lit(0)).cast("double").alias(str(y)) for y in years]) \
+        .orderBy("mes")
+
+
 def dimension_members(star: Star) -> DataFrame:
     """Distinct member lists for filter pickers: province, category, store, year, month."""
     def members(df: DataFrame, name: str, col) -> DataFrame:
@@ -694,6 +706,14 @@ def resumen_negocio_job(spark, folder):
     return business_summary(_star(spark, folder))
 
 
+def geography_rollup_job(spark, folder):
+    return geography_rollup(_star(spark, folder))
+
+
+def dice_month_by_year_job(spark, folder, filters=None):
+    return dice_month_by_year(_star(spark, folder), filters)
+
+
 def dim_members_job(spark, folder):
     return dimension_members(_star(spark, folder))
 

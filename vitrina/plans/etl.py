@@ -333,6 +333,17 @@ build_fact_comportamiento_web_job = build_table_job("fact_comportamiento_web")
 build_fact_busquedas_job = build_table_job("fact_busquedas")
 
 
+def table_counts_job(spark, folder):
+    """Row counts of the fourteen star tables as the load would write them (lazy builds)."""
+    star = Star.from_sources(spark, folder)
+    parts = [star.table(n).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("tabla"), "filas")
+             for n in STAR_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def etl_validate_pre_job(spark, folder):
     return validate_pre(Sources(spark, folder))
 
