@@ -20,6 +20,7 @@ import datetime as dt
 import getpass
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -173,7 +174,8 @@ def write_table(df: DataFrame, path: str, name: str) -> tuple[int, int]:
     return int(got.get("rows", 0)), int(got.get("errors", 0) or 0)
 
 
-def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_folder: str | None = None) -> DataFrame:
+def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_folder: str | None = None,
+                parallel: int = 4) -> DataFrame:
     """Run the whole reload; return (tabla, filas) of the written targets."""
     warehouse = warehouse.rstrip("/")
     audit = AuditLog(spark, audit_folder or f"{warehouse}/_etl_logs")
@@ -193,27 +195,41 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
     source_rows = {r["tabla"]: r["filas"] for r in checks}
 
     star = Star.from_sources(spark, source_folder)
-    total_in = 0
-    for name in STAR_TABLES:
-        started = _now()
-        try:
-            rows, flagged = write_table(star.table(name), f"{warehouse}/{name}", name)
-            if name in SURROGATE_KEYS:
-                written_dim = spark.read.parquet(f"{warehouse}/{name}")
-                clashes = key_collisions(written_dim, SURROGATE_KEYS[name]).first()[0]
-                if clashes:
-                    raise RuntimeError(f"{name}: {clashes} surrogate keys shared by different members")
-            dropped = _dropped(sources, name)
-            if dropped is not None:
-                flagged = int(dropped.first()["n"])
+
+    def load(name: str) -> tuple[int, int]:
+        started_at[name] = _now()
+        rows, flagged = write_table(star.table(name), f"{warehouse}/{name}", name)
+        if name in SURROGATE_KEYS:
+            clashes = key_collisions(spark.read.parquet(f"{warehouse}/{name}"), SURROGATE_KEYS[name]).first()[0]
+            if clashes:
+                raise RuntimeError(f"{name}: {clashes} surrogate keys shared by different members")
+        dropped = _dropped(sources, name)
+        if dropped is not None:
+            flagged = int(dropped.first()["n"])
+        return rows, flagged
+
+    # The fourteen targets are independent (facts compute their own keys), so a few
+    # are built at once; audit rows are written here, one per finished step.
+    total_in, failure = 0, None
+    started_at = {name: _now() for name in STAR_TABLES}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {pool.submit(load, name): name for name in STAR_TABLES}
+        for future in as_completed(futures):
+            name = futures[future]
+            step = "CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS"
+            try:
+                rows, flagged = future.result()
+            except Exception as exc:
+                failure = failure or (name, exc)
+                audit.write(step, name, started_at[name], estado="ERROR", mensaje=str(exc)[:2000])
+                continue
             total_in += rows
-            audit.write("CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS", name, started,
-                        extracted=source_rows.get(_step_source(name), 0), inserted=rows, errors=flagged)
-        except Exception as exc:
-            audit.write("CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS", name, started,
-                        estado="ERROR", mensaje=str(exc)[:2000])
-            audit.write(FULL_RUN, None, run_start, estado="ERROR", mensaje=f"{name}: {exc}"[:2000])
-            raise
+            audit.write(step, name, started_at[name], extracted=source_rows.get(_step_source(name), 0),
+                        inserted=rows, errors=flagged)
+    if failure is not None:
+        name, exc = failure
+        audit.write(FULL_RUN, None, run_start, estado="ERROR", mensaje=f"{name}: {exc}"[:2000])
+        raise RuntimeError(f"loading {name} failed") from exc
 
     started = _now()
     written = Star.from_warehouse(spark, warehouse)
