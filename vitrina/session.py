@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC calendar arithmetic, adaptive execution (runtime
-# broadcast decisions, partition coalescing, skew-join splitting), exact decimals.
+# broadcast decisions, partition coalescing, skew-join splitting even when the split
+# costs one more shuffle, since one client or store may hold a third of all rows).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
