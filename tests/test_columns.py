@@ -23,3 +23,17 @@ def test_member_names_are_upper_without_trailing_blanks(spark):
     # made-up names for the test
     df = spark.createDataFrame([("San José ",), (" lima",), ("Miércoles",)], "n string")
     assert [r[0] for r in df.select(member("n")).collect()] == ["SAN JOSÉ", " LIMA", "MIÉRCOLES"]
+
+
+def test_date_key_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from vitrina.functions import date_key
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 3, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Costa_Rica", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(date_key("ts")).first()[0] == 20250101
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

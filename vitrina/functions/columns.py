@@ -73,9 +73,15 @@ def int_mean(c: Column | str) -> Column:
     return F.when(F.count(x) > 0, (total / n).cast("bigint"))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def date_key(ts: Column | str) -> Column:
-    """yyyymmdd integer of a timestamp's calendar date in the session time zone (UTC)."""
-    d = F.to_date(_col(ts))
+    """yyyymmdd integer of a timestamp's UTC calendar date."""
+    d = utc_date(ts)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC calendar arithmetic, adaptive execution (runtime
@@ -48,12 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables or streaming checkpoints put them here,
-    so they survive the loss of an executor. The folder is the cluster's setting; the
-    jobs never invent a machine-local one.
+    so they survive the loss of an executor. On a cluster the folder is the cluster's
+    setting and must be set. Only a local-mode session (one machine, as in tests) that
+    has none gets a fresh scratch folder of its own.
     """
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-local-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
     return folder.rstrip("/")
