@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against brute force, round trips or laws."""
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

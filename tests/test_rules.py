@@ -1,7 +1,6 @@
 """Business rules on the tiny made-up extract, with expected values worked out by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.micro import build
 from vitrina.plans import cube, kpis, web
