@@ -609,13 +609,16 @@ def slice_drill_anio_job(spark, folder, anio=None):
 
 
 def dice_job(spark, folder, filters=None):
-    """The dice result, also exported whole as CSV (header row) under the shared folder."""
+    """The dice result, computed once into a table under the shared folder, exported whole
+    from there as CSV (header row) and returned."""
     import uuid
 
     from vitrina.session import shared_dir
-    result = dice(_star(spark, folder), filters)
-    export_csv(result, f"{shared_dir(spark)}/vitrina-dice-{uuid.uuid4().hex}")
-    return result
+    run = f"{shared_dir(spark)}/vitrina-dice-{uuid.uuid4().hex}"
+    dice(_star(spark, folder), filters).write.parquet(f"{run}/result")
+    result = spark.read.parquet(f"{run}/result")
+    export_csv(result, f"{run}/csv")
+    return result.orderBy(F.col("anio").desc(), F.col("mes").desc(), F.col("total_ventas").desc())
 
 
 def dice_monthly_job(spark, folder, filters=None):
