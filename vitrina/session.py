@@ -67,3 +67,40 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
     return folder.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    Jobs that run Python inside tasks (per-series forecasting, stream state) call this
+    first. The package is zipped once per application into the shared work folder and
+    registered with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import uuid
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    target = f"{shared_dir(spark)}/vitrina-package-{uuid.uuid4().hex}"
+    local_target = target.replace("file:", "", 1)
+    if "://" in local_target:
+        staging = tempfile.mkdtemp(prefix="vitrina-package-")
+        archive = os.path.join(staging, "vitrina.zip")
+    else:
+        os.makedirs(local_target, exist_ok=True)
+        archive = os.path.join(local_target, "vitrina.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

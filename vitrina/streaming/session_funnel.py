@@ -24,6 +24,7 @@ from vitrina.plans.common import DEFAULT_CUTOFF, up_to_month
 from vitrina.plans.star import build_fact_comportamiento_web
 from vitrina.plans.web import SESSION_STAGES
 from vitrina.operators.stages import stage_rows
+from vitrina.session import ship_package
 from vitrina.streaming.feeds import read_feed, run_to_end
 
 FLAGS = [code for _, code in SESSION_STAGES[1:]]
@@ -55,6 +56,7 @@ def _session_change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def start_session_funnel(spark: SparkSession, source_folder: str, work: str, anio: int = DEFAULT_CUTOFF[0],
                          mes: int = DEFAULT_CUTOFF[1], once: bool = True):
+    ship_package(spark)
     raw = read_feed(spark, source_folder, "eventos_web")
     events = build_fact_comportamiento_web(raw, deduplicate=False, keep=("codigo_sesion", "tipo_evento"))
     flags = _flag_columns(up_to_month(events, anio, mes))
