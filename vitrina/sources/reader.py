@@ -47,3 +47,28 @@ class Sources:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Select and cast a table's declared columns (names compared case-insensitively)."""
+    schema = SOURCE_SCHEMAS[table]
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"{table}: missing columns {missing}")
+    return df.select(*[df[by_lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_source_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                     partition_column: str | None = None, lower_bound: int | None = None,
+                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a source table from a transactional database over JDBC, in parallel ranges of
+    ``partition_column`` when given (usually the table's numeric id), conformed to the
+    declared schema."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return conform(reader.load(), table)
