@@ -1,5 +1,9 @@
 """Streams consumed to their end equal the batch jobs; a restart adds nothing."""
 
+import pytest
+
+from tests.conftest import data_dir
+
 from vitrina.plans import cube, web
 from vitrina.plans.star import Star
 from vitrina.streaming.feeds import run_to_end
@@ -13,7 +17,9 @@ def _rows(df):
                                                                           for x in row))
 
 
-def test_web_fact_stream_equals_batch_and_restart_is_idempotent(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_web_fact_stream_equals_batch_and_restart_is_idempotent(spark, scale, tmp_path):
+    small_folder = data_dir(scale)
     work = str(tmp_path / "webfact")
     streamed = web_fact_from_stream(spark, small_folder, work)
     batch = Star.from_sources(spark, small_folder).fact_comportamiento_web
@@ -22,13 +28,17 @@ def test_web_fact_stream_equals_batch_and_restart_is_idempotent(spark, small_fol
     assert spark.read.parquet(f"{work}/fact").count() == batch.count()
 
 
-def test_daily_sales_stream_equals_batch(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_sales_stream_equals_batch(spark, scale, tmp_path):
+    small_folder = data_dir(scale)
     streamed = sales_day_from_stream(spark, small_folder, str(tmp_path / "days"))
     batch = cube.sales_over_time(Star.from_sources(spark, small_folder), "dia")
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
 
 
-def test_session_funnel_stream_equals_batch(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_session_funnel_stream_equals_batch(spark, scale, tmp_path):
+    small_folder = data_dir(scale)
     streamed = session_funnel_from_stream(spark, small_folder, str(tmp_path / "funnel"))
     batch = web.session_funnel(Star.from_sources(spark, small_folder))
     assert _rows(streamed) == _rows(batch)
