@@ -3,7 +3,6 @@
 import pytest
 
 from tests.conftest import data_dir
-
 from vitrina.plans import cube, web
 from vitrina.plans.star import Star
 from vitrina.streaming.feeds import run_to_end

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEASURES = ("cantidad", "monto_total", "margen", "impuesto", "descuento_monto")
-
-
 def order_groups(lines: DataFrame, keys: list[str], measures: tuple[str, ...] = ("cantidad", "monto_total", "margen")) -> DataFrame:
     """Sum ``measures`` per (venta_id, *keys); sums keep their exact decimal type."""
     group = ["venta_id"] + [k for k in keys if k != "venta_id"]

@@ -75,10 +75,6 @@ def store_names(star: Star) -> DataFrame:
                     member("tipo_almacen").alias("tipo_almacen"))
 
 
-def with_store(df: DataFrame, star: Star, *cols: str) -> DataFrame:
-    return df.join(bounded(store_names(star).select("almacen_id", *cols)), "almacen_id")
-
-
 def month_key(anio: int, mes: int) -> int:
     return anio * 100 + mes
 
