@@ -396,7 +396,9 @@ class Star:
 
 # Reference SQL (DuckDB dialect) of the star tables over the source tables registered
 # as views under their own names; reports' reference SQL is written on top of these
-# common table expressions. Session time zone must be UTC.
+# common table expressions. Session time zone must be UTC. The reference numbers
+# lookup members by rank instead of hashing them: reports never show those keys, and
+# tables that carry them are compared through their natural keys (``natural_view``).
 STAR_SQL_CTES = """
 dim_tiempo AS (
   SELECT ID_FECHA, FECHA_CAL, DIA_CAL, DIA_SEM_NUM, upper(DIA_SEM_ABRV) AS DIA_SEM_ABRV,
