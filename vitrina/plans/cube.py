@@ -8,7 +8,7 @@ one row per group. Drill-down and roll-up count lines and include cancelled orde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import member, money, pct_half_up, ratio_pct
@@ -140,8 +140,22 @@ def slice_drill_down(star: Star, dimension: str, value=None, top: int = 15) -> D
 DICE_FILTERS = ("provincia", "canton", "categoria", "anio", "mes")
 
 
+def _name_codes(df: DataFrame, id_col: str, names: list[str], code: str) -> DataFrame:
+    """(id_col, code) where ``code`` is the smallest id sharing the row's name tuple.
+
+    Rows of one name tuple get one code, so grouping by the code groups by the names
+    exactly, while the shuffled rows carry one integer instead of the name strings.
+    """
+    w = Window.partitionBy(*names)
+    return df.select(id_col, F.min(id_col).over(w).alias(code))
+
+
 def _dice_groups(star: Star, filters: dict | None) -> DataFrame:
-    """Dice rows with exact decimal measures (shared by dice, dice_monthly, dice_kpis)."""
+    """Dice rows with exact decimal measures (shared by dice, dice_monthly, dice_kpis).
+
+    Grouping runs on integer codes of the name tuples; names are attached to the
+    (much smaller) grouped result.
+    """
     filters = dict(filters or {})
     unknown = set(filters) - set(DICE_FILTERS)
     if unknown:
@@ -169,17 +183,26 @@ def _dice_groups(star: Star, filters: dict | None) -> DataFrame:
     if "categoria" in filters:
         lines = lines.join(products.select("producto_id"), "producto_id", "left_semi")
     groups = order_groups(lines, keys, ("cantidad", "monto_total", "margen", "impuesto"))
+
     clients = star.dim_cliente.select(
         "cliente_id", F.concat(member("nombre_cliente"), F.lit(" "), member("apellido_cliente")).alias("cliente"))
-    rows = (
-        groups.join(bounded(cal), "tiempo_key")
-        .join(products, "producto_id")
-        .join(bounded(geo), ["provincia_id", "canton_id", "distrito_id"])
-        .join(clients, "cliente_id")
-        .join(bounded(store_names(star).select("almacen_id", "almacen")), "almacen_id")
+    stores = store_names(star).select("almacen_id", "almacen")
+    geo_coded = geo.withColumn("geo_id", F.col("distrito_id"))
+    time_codes = _name_codes(cal, "tiempo_key", ["anio", "mes", "mes_nombre"], "c_tiempo")
+    geo_codes = _name_codes(geo_coded, "geo_id", ["provincia", "canton", "distrito"], "c_geo").join(
+        geo_coded.select("geo_id", "provincia_id", "canton_id", "distrito_id"), "geo_id").drop("geo_id")
+    product_codes = _name_codes(products, "producto_id", ["categoria"], "c_categoria")
+    client_codes = _name_codes(clients, "cliente_id", ["cliente"], "c_cliente")
+    store_codes = _name_codes(stores, "almacen_id", ["almacen"], "c_almacen")
+    coded = (
+        groups.join(bounded(time_codes), "tiempo_key")
+        .join(bounded(geo_codes), ["provincia_id", "canton_id", "distrito_id"])
+        .join(product_codes, "producto_id")
+        .join(client_codes, "cliente_id")
+        .join(bounded(store_codes), "almacen_id")
     )
-    dims = ["anio", "mes", "mes_nombre", "categoria", "provincia", "canton", "distrito", "cliente", "almacen"]
-    return rows.groupBy(*dims).agg(
+    codes = ["c_tiempo", "c_categoria", "c_geo", "c_cliente", "c_almacen"]
+    grouped = coded.groupBy(*codes).agg(
         F.countDistinct("venta_id").alias("cantidad_ordenes"),
         F.sum("cantidad").cast("bigint").alias("total_unidades"),
         F.sum("monto_total").alias("_v"),
@@ -187,18 +210,35 @@ def _dice_groups(star: Star, filters: dict | None) -> DataFrame:
         F.sum("margen").alias("_m"),
         F.sum("impuesto").alias("_i"),
     )
+    names = (
+        grouped.join(bounded(cal.select(F.col("tiempo_key").alias("c_tiempo"), "anio", "mes", "mes_nombre")),
+                     "c_tiempo")
+        .join(bounded(geo.select(F.col("distrito_id").alias("c_geo"), "provincia", "canton", "distrito")), "c_geo")
+        .join(products.select(F.col("producto_id").alias("c_categoria"), "categoria"), "c_categoria")
+        .join(clients.select(F.col("cliente_id").alias("c_cliente"), "cliente"), "c_cliente")
+        .join(bounded(stores.select(F.col("almacen_id").alias("c_almacen"), "almacen")), "c_almacen")
+    )
+    return names.drop(*codes)
 
 
-def dice(star: Star, filters: dict | None = None) -> DataFrame:
-    """Any conjunction of province, canton, category, year and month filters, measured
-    at month x category x geography x client x store grain."""
+def _dice_rows(star: Star, filters: dict | None = None) -> DataFrame:
     g = _dice_groups(star, filters)
     return g.select(
         "anio", "mes", "mes_nombre", "categoria", "provincia", "canton", "distrito", "cliente", "almacen",
         "cantidad_ordenes", "total_unidades", money("_v").alias("total_ventas"), "promedio_por_orden",
         money("_m").alias("total_margen"), pct_half_up("_m", "_v").alias("margen_porcentaje"),
         money("_i").alias("total_impuesto"),
-    ).orderBy(F.col("anio").desc(), F.col("mes").desc(), F.col("total_ventas").desc())
+    )
+
+
+def _dice_order() -> list:
+    return [F.col("anio").desc(), F.col("mes").desc(), F.col("total_ventas").desc()]
+
+
+def dice(star: Star, filters: dict | None = None) -> DataFrame:
+    """Any conjunction of province, canton, category, year and month filters, measured
+    at month x category x geography x client x store grain (latest month, biggest sales first)."""
+    return _dice_rows(star, filters).orderBy(*_dice_order())
 
 
 def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -615,10 +655,10 @@ def dice_job(spark, folder, filters=None):
 
     from vitrina.session import shared_dir
     run = f"{shared_dir(spark)}/vitrina-dice-{uuid.uuid4().hex}"
-    dice(_star(spark, folder), filters).write.parquet(f"{run}/result")
+    _dice_rows(_star(spark, folder), filters).write.parquet(f"{run}/result")
     result = spark.read.parquet(f"{run}/result")
     export_csv(result, f"{run}/csv")
-    return result.orderBy(F.col("anio").desc(), F.col("mes").desc(), F.col("total_ventas").desc())
+    return result.orderBy(*_dice_order())
 
 
 def dice_monthly_job(spark, folder, filters=None):
