@@ -15,6 +15,9 @@ SPACES = " \t\n\x0b\x0c\r"
 # Texts per Arrow batch sent to a Python worker; keeps a batch of long texts within its memory.
 TEXTS_PER_BATCH = 1000
 
+# Folders written by this process, by the table that reads them.
+_MADE: dict[int, tuple[str, DataFrame]] = {}
+
 
 def prepare(spark: SparkSession) -> None:
     """Make Python tasks of the corpus jobs runnable on ``spark``'s executors."""
@@ -31,15 +34,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/vitrina-{label}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     Later steps start from the files: they repeat no earlier work and survive lost executors.
+    ``instead_of`` names an earlier result of this function that nothing but ``df`` still needs; its
+    files are deleted once ``df`` is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if instead_of is not None and (old := _MADE.pop(id(instead_of), None)):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old[0])
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    df = spark.read.schema(df.schema).parquet(path)
+    _MADE[id(df)] = path, df
+    return df
 
 
 def word_array(text: Column) -> Column:
@@ -73,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         centre = up.groupBy("high").agg(F.min("low").alias("least"))
         down = (up.join(centre, "high").where("low <> least")
                 .select(F.col("least").alias("low"), F.col("low").alias("high")))
-        links = written(down.unionAll(centre.select(F.col("least").alias("low"), "high")).distinct(), "links")
+        links = written(down.unionAll(centre.select(F.col("least").alias("low"), "high")).distinct(), "links", instead_of=links)
         before, mark = mark, _mark(links)
         if mark == before:
             break

@@ -149,7 +149,7 @@ def repeated_spans(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFram
         partial(_runs, kind=kind), f"{identity}, start bigint, n int, place int, gram bigint, run bigint"), "runs")
 
     shared = found.groupBy("gram").agg(F.count("*").alias("grams")).where("grams > 1").select("gram")
-    found = written(found.join(shared, "gram"), "runs")
+    found = written(found.join(shared, "gram"), "runs", instead_of=found)
 
     first = F.min(F.struct("doc_id", "start", "twin"))
     different = written(found.groupBy("gram", "run", "n", "place").agg(F.count("*").alias("copies"), first.alias("first")), "different")
