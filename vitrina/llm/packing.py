@@ -23,8 +23,8 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int, kind: pa.D
     tokenizer, end = WordTokenizer(path), np.array([END], "<u4").tobytes()
     for batch in batches:
         rows: list[tuple] = []
-        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            ids = tokenizer.encode([text.as_py()])[0] + end
+        for doc_id, ids in zip(batch.column(0), tokenizer.encode(batch.column(1).to_pylist()), strict=True):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at:at + 4 * capacity]
                 rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part), part))

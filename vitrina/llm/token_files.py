@@ -30,8 +30,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, separator:
                 store.create_dir(root)
                 name = f"{uuid.uuid4().hex}.bin"  # a task that runs again writes a new file
                 out = store.open_output_stream(f"{root}/{name}")
-            for text in batch.column(1):
-                out.write(np.frombuffer(tokenizer.encode([text.as_py()])[0], "<u4").astype(ITEM).tobytes() + end)
+            for ids in tokenizer.encode(batch.column(1).to_pylist()):
+                out.write(np.frombuffer(ids, "<u4").astype(ITEM).tobytes() + end)
             n = len(batch)
             if n:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f"{folder}/{name}"] * n),

@@ -8,8 +8,7 @@ import re
 import numpy as np
 
 DEFAULT_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000   # words kept before the cache starts anew
-_LONG_WORD = 64          # longer ones are not cached
+CACHED_WORDS = 600_000   # most words kept
 # Characters that Python takes for white space and tokenizers may not.
 _ODD = re.compile("[\x1c-\x1f\x85᠎]")
 
@@ -19,6 +18,15 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+class _Cache(dict):
+    """Ids of words; those of the latest texts are in ``fresh`` if not here."""
+
+    fresh: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.fresh[word]
+
+
 class WordTokenizer:
     """Ids by a tokenizer whose tokens never hold or depend on white space.
 
@@ -27,11 +35,12 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
+        self.cache = _Cache()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -39,21 +48,14 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for a null text."""
-        out = []
-        for text in texts:
-            text = text or ""
-            if _ODD.search(text):
-                out.append(self._encode([text])[0])
-                continue
-            words = text.split()
-            new = set(words).difference(self.cache)
-            if len(self.cache) + len(new) > CACHED_WORDS:
-                self.cache.clear()
-                new = set(words)
-            fresh = dict(zip(new, self._encode(list(new)), strict=True)) if new else {}
-            self.cache.update(fresh)
-            out.append(b"".join(map(self.cache.__getitem__, words)))
-            for word in fresh:
-                if len(word) > _LONG_WORD:
-                    del self.cache[word]
-        return out
+        texts = [text or "" for text in texts]
+        odd = {k for k, text in enumerate(texts) if _ODD.search(text)}
+        words = [[] if k in odd else text.split() for k, text in enumerate(texts)]
+        new = list(set().union(*words).difference(self.cache))
+        known = self.cache
+        if new:
+            fresh = dict(zip(new, self._encode(new), strict=True))
+            known.fresh = fresh
+            if len(known) + len(fresh) <= CACHED_WORDS:  # later, frequent words are in
+                known.update(fresh)
+        return [self._encode([texts[k]])[0] if k in odd else b"".join(map(known.__getitem__, x)) for k, x in enumerate(words)]
