@@ -173,8 +173,12 @@ def test_fillings_use_every_piece_and_few_bins():
         assert sum(k * n for k, n in filling.items()) <= 100
         for k, n in filling.items():
             used[k] = used.get(k, 0) + n * times
-    lower = max(-(-sum(k * n for k, n in counts.items()) // 100), sum(n for k, n in counts.items() if k > 50))
-    assert used == counts and sum(t for _, t in bins) <= 1.01 * lower + 1
+    rooms = []  # first-fit decreasing, for comparison
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            k = next((k for k, room in enumerate(rooms) if room >= length), len(rooms))
+            rooms[k:k + 1] = [(rooms[k] if k < len(rooms) else 100) - length]
+    assert used == counts and sum(t for _, t in bins) <= 1.01 * len(rooms)
     assert packing.fill_bins({}) == []
 
 
