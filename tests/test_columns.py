@@ -1,5 +1,7 @@
 """Column rules: exact half-up percentages, truncated integer means, member names."""
 
+from pyspark.sql import functions as F
+
 from vitrina.functions import int_mean, member, pct_half_up, ratio_half_up
 
 
@@ -37,3 +39,9 @@ def test_date_key_is_utc_whatever_the_session_zone(spark):
             assert df.select(date_key("ts")).first()[0] == 20250101
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_integer_mean_truncates_in_large_groups(spark):
+    """4 million values, all 13 but one: the mean is just below 13."""
+    values = spark.range(4_000_000).select(F.when(F.col("id") == 0, 12).otherwise(13).alias("x"), F.lit(None).cast("int").alias("none"))
+    assert tuple(values.agg(int_mean("x"), int_mean("none")).first()) == (12, None)

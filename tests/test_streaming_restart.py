@@ -78,3 +78,15 @@ def test_daily_sales_survive_restart_and_late_lines(spark, tmp_path):
     streamed = spark.read.parquet(f"{work}/days").drop("tiempo_key", "mes_key")
     batch = cube.sales_over_time(Star.from_sources(spark, folder), "dia")
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+
+
+def test_daily_sales_start_with_an_empty_file(spark, tmp_path):
+    folder, files = _extract(tmp_path, "detalles_venta")
+    files[0] = (files[0][0], files[0][1].slice(0, 0))
+    work = str(tmp_path / "work")
+    pq.write_table(files[0][1], files[0][0])
+    run_to_end(start_sales_day(spark, folder, work))
+    pq.write_table(files[1][1], files[1][0])
+    run_to_end(start_sales_day(spark, folder, work))
+    streamed = spark.read.parquet(f"{work}/days").drop("tiempo_key", "mes_key")
+    assert _rows(streamed) == _rows(cube.sales_over_time(Star.from_sources(spark, folder), "dia").select(*streamed.columns))

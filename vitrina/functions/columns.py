@@ -68,9 +68,7 @@ def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
 def int_mean(c: Column | str) -> Column:
     """Aggregate: sum div count over non-null values, truncated toward 0; null when none."""
     x = _col(c).cast("bigint")
-    total = F.sum(x).cast("decimal(38,0)")
-    n = F.count(x).cast("decimal(20,0)")
-    return F.when(F.count(x) > 0, (total / n).cast("bigint"))
+    return F.call_function("div", F.sum(x), F.nullif(F.count(x), F.lit(0)))
 
 
 def utc_date(ts: Column | str) -> Column:

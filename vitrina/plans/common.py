@@ -81,7 +81,7 @@ def month_key(anio: int, mes: int) -> int:
 
 def up_to_month(df: DataFrame, anio: int, mes: int) -> DataFrame:
     """Rows dated in or before the given month (by ``tiempo_key``)."""
-    return df.where(F.floor(F.col("tiempo_key") / 100) <= month_key(anio, mes))
+    return df.where(F.col("tiempo_key") < (month_key(anio, mes) + 1) * 100)
 
 
 def as_date(value: str | dt.date | None) -> dt.date | None:

@@ -221,14 +221,14 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
                 rows, flagged = future.result()
             except Exception as exc:
                 failure = failure or (name, exc)
-                audit.write(step, name, started_at[name], estado="ERROR", mensaje=str(exc)[:2000])
+                audit.write(step, name, started_at[name], estado="ERROR", mensaje=str(exc))
                 continue
             total_in += rows
             audit.write(step, name, started_at[name], extracted=source_rows.get(_step_source(name), 0),
                         inserted=rows, errors=flagged)
     if failure is not None:
         name, exc = failure
-        audit.write(FULL_RUN, None, run_start, estado="ERROR", mensaje=f"{name}: {exc}"[:2000])
+        audit.write(FULL_RUN, None, run_start, estado="ERROR", mensaje=f"{name}: {exc}")
         raise RuntimeError(f"loading {name} failed") from exc
 
     started = _now()
@@ -240,6 +240,8 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
                 mensaje="; ".join(f"{r['chequeo']}: {r['origen']} vs {r['destino']}" for r in post))
     audit.write(FULL_RUN, None, run_start, extracted=sum(source_rows.values()), inserted=total_in,
                 estado="ERROR" if bad else "EXITOSO")
+    if bad:
+        raise RuntimeError(f"the loaded sales fact differs from the sources in {', '.join(bad)}")
     return written_counts(spark, warehouse)
 
 

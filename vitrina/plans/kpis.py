@@ -138,10 +138,10 @@ def last_sales_date(star: Star) -> F.Column:
         F.max("fecha")).scalar()
 
 
-def retention(star: Star, fecha_corte=None, meses: int = 3) -> DataFrame:
+def retention(star: Star, fecha_corte=None, meses: int = 3, filtros: dict | None = None) -> DataFrame:
     """Share of clients active in the last 30*meses days who bought more than once."""
     cutoff = F.lit(as_date(fecha_corte)) if fecha_corte is not None else last_sales_date(star)
-    lines = with_calendar(valid_lines(star), star, "fecha")
+    lines = with_calendar(_filtered(star, filtros), star, "fecha")
     lines = lines.where((F.col("fecha") >= F.date_sub(cutoff, 30 * meses)) & (F.col("fecha") <= cutoff))
     per_client = lines.groupBy("cliente_id").agg(F.countDistinct("venta_id").alias("n"))
     out = per_client.agg(F.count(F.lit(1)).alias("total_clientes"),
@@ -166,8 +166,8 @@ def customer_lifetime_value(star: Star, top_n: int = 100) -> DataFrame:
     return out.orderBy(F.col("valor_total").desc(), F.col("cliente_id").asc()).limit(top_n)
 
 
-def purchase_frequency(star: Star, inicio=None, fin=None) -> DataFrame:
-    per_client = in_range(valid_lines(star), inicio, fin).groupBy("cliente_id").agg(
+def purchase_frequency(star: Star, inicio=None, fin=None, filtros: dict | None = None) -> DataFrame:
+    per_client = in_range(_filtered(star, filtros), inicio, fin).groupBy("cliente_id").agg(
         F.countDistinct("venta_id").alias("n"))
     out = per_client.agg(F.avg(F.col("n").cast("double")).alias("f"), F.max("n").alias("mx"), F.min("n").alias("mn"))
     return out.select(F.coalesce("f", F.lit(0.0)).alias("frecuencia_promedio"),
@@ -415,24 +415,30 @@ def warehouse_sales_metrics(star: Star) -> DataFrame:
 
 def scorecard(star: Star, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1], filtros: dict | None = None) -> DataFrame:
     """Balanced scorecard: finance, clients, process and product indicators in long form
-    (perspectiva, indicador, valor), composed of the KPI results for one range."""
-    def long(df: DataFrame, perspective: str, cols: list[str]) -> DataFrame:
-        rows = [F.struct(F.lit(perspective).alias("perspectiva"), F.lit(c).alias("indicador"),
+    (perspectiva, indicador, valor), composed of the KPI results for one range. Indicators of
+    devices, categories and products carry the member's name after a colon."""
+    def long(df: DataFrame, perspective: str, cols: list[str], member_: str | None = None) -> DataFrame:
+        label = F.concat(F.lit(": "), F.coalesce(member_, F.lit(""))) if member_ else F.lit("")
+        rows = [F.struct(F.lit(perspective).alias("perspectiva"), F.concat(F.lit(c), label).alias("indicador"),
                          F.col(c).cast("double").alias("valor")) for c in cols]
         return df.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
-    from vitrina.plans.web import conversion_rate
+    from vitrina.plans.web import conversion_rate, device_metrics
     parts = [
         long(total_sales(star, inicio, fin, filtros), "financiera",
              ["ventas_totales", "ventas_anterior", "variacion_porcentaje", "num_transacciones", "ticket_promedio"]),
         long(margin(star, inicio, fin, filtros), "financiera", ["margen_total", "margen_porcentaje"]),
         long(active_clients(star, inicio, fin, filtros), "clientes",
              ["clientes_activos", "clientes_anterior", "variacion_porcentaje", "clientes_nuevos"]),
-        long(retention(star), "clientes", ["total_clientes", "clientes_retenidos", "tasa_retencion"]),
+        long(retention(star, fin, filtros=filtros), "clientes", ["total_clientes", "clientes_retenidos", "tasa_retencion"]),
+        long(purchase_frequency(star, inicio, fin, filtros), "clientes", ["frecuencia_promedio", "max_compras", "min_compras"]),
         long(conversion_rate(star, inicio, fin), "procesos",
              ["total_eventos", "conversiones", "tasa_conversion", "usuarios_unicos"]),
-        long(best_selling_products(star, 1, inicio, fin, filtros), "productos",
-             ["unidades_vendidas", "valor_total", "margen_total"]),
+        long(device_metrics(star, inicio, fin), "procesos",
+             ["total_eventos", "conversiones", "tasa_conversion"], "tipo_dispositivo"),
+        long(category_margin_ranking(star, inicio, fin, filtros), "productos", ["margen_total", "margen_porcentaje"], "categoria"),
+        long(best_selling_products(star, 10, inicio, fin, filtros), "productos",
+             ["unidades_vendidas", "valor_total", "margen_total"], "nombre_producto"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -454,16 +460,16 @@ def kpi_margen_job(spark, folder, inicio=None, fin=None, filtros=None):
     return margin(_star(spark, folder), inicio, fin, filtros)
 
 
-def kpi_crecimiento_mes_job(spark, folder):
-    return sales_growth(_star(spark, folder), "mes")
+def kpi_crecimiento_mes_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return sales_growth(_star(spark, folder), "mes", anio_corte, mes_corte)
 
 
-def kpi_crecimiento_trimestre_job(spark, folder):
-    return sales_growth(_star(spark, folder), "trimestre")
+def kpi_crecimiento_trimestre_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return sales_growth(_star(spark, folder), "trimestre", anio_corte, mes_corte)
 
 
-def kpi_crecimiento_anio_job(spark, folder):
-    return sales_growth(_star(spark, folder), "anio")
+def kpi_crecimiento_anio_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return sales_growth(_star(spark, folder), "anio", anio_corte, mes_corte)
 
 
 def kpi_clientes_activos_job(spark, folder, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1], filtros=None):
@@ -490,37 +496,37 @@ def kpi_categorias_margen_job(spark, folder, inicio=None, fin=None, filtros=None
     return category_margin_ranking(_star(spark, folder), inicio, fin, filtros)
 
 
-def kpi_categoria_tiempo_job(spark, folder):
-    return category_by_month(_star(spark, folder))
+def kpi_categoria_tiempo_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return category_by_month(_star(spark, folder), anio_corte, mes_corte)
 
 
-def kpi_categoria_share_job(spark, folder):
-    return category_share(_star(spark, folder))
+def kpi_categoria_share_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return category_share(_star(spark, folder), anio_corte, mes_corte)
 
 
 def kpi_dias_entre_compras_job(spark, folder):
     return days_between_purchases(_star(spark, folder))
 
 
-def kpi_clientes_mes_job(spark, folder):
-    return clients_by_month(_star(spark, folder))
+def kpi_clientes_mes_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return clients_by_month(_star(spark, folder), anio_corte, mes_corte)
 
 
-def approx_clientes_mes_job(spark, folder):
-    return clients_by_month(_star(spark, folder), approximate=True).select(
+def approx_clientes_mes_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return clients_by_month(_star(spark, folder), anio_corte, mes_corte, approximate=True).select(
         "ANIO_CAL", "MES_CAL", "clientes_aprox", "periodo")
 
 
-def kpi_top_producto_job(spark, folder):
-    return top_product_names(_star(spark, folder))
+def kpi_top_producto_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return top_product_names(_star(spark, folder), anio_corte, mes_corte)
 
 
-def kpi_conteos_miembro_job(spark, folder):
-    return member_counts(_star(spark, folder))
+def kpi_conteos_miembro_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return member_counts(_star(spark, folder), anio_corte, mes_corte)
 
 
-def kpi_top_canton_distrito_job(spark, folder):
-    return top_canton_district(_star(spark, folder))
+def kpi_top_canton_distrito_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return top_canton_district(_star(spark, folder), anio_corte, mes_corte)
 
 
 def kpi_anual_job(spark, folder, anio=DEFAULT_CUTOFF[0], mes=DEFAULT_CUTOFF[1]):
@@ -531,16 +537,16 @@ def scorecard_job(spark, folder, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1],
     return scorecard(_star(spark, folder), inicio, fin, filtros)
 
 
-def kpi_ventas_mensual_job(spark, folder):
-    return monthly_sales(_star(spark, folder))
+def kpi_ventas_mensual_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return monthly_sales(_star(spark, folder), anio_corte, mes_corte)
 
 
-def kpi_margen_vs_meta_job(spark, folder, meta=39.0):
-    return margin_vs_goal(_star(spark, folder), meta)
+def kpi_margen_vs_meta_job(spark, folder, meta=39.0, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return margin_vs_goal(_star(spark, folder), meta, anio_corte, mes_corte)
 
 
-def kpi_top10_margen_pct_job(spark, folder):
-    return top_margin_pct_names(_star(spark, folder))
+def kpi_top10_margen_pct_job(spark, folder, anio_corte=DEFAULT_CUTOFF[0], mes_corte=DEFAULT_CUTOFF[1]):
+    return top_margin_pct_names(_star(spark, folder), 10, anio_corte, mes_corte)
 
 
 def kpi_compras_por_cliente_job(spark, folder):

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import int_mean, pct_half_up, ratio_half_up
+from vitrina.operators.keys import stable_key
 from vitrina.operators.stages import stage_rows, with_stage_percents
 from vitrina.plans.common import DEFAULT_CUTOFF, combine_rows, in_range, up_to_month, valid_lines, with_calendar
-from vitrina.plans.star import Star
+from vitrina.plans.star import Star, build_fact_comportamiento_web
 
 
 def _events(star: Star) -> DataFrame:
@@ -190,7 +191,9 @@ def event_funnel_by_date(star: Star, inicio=None, fin=None) -> DataFrame:
 
 
 def session_events(star: Star) -> DataFrame:
-    """Events with their session code (from the session dimension)."""
+    """Events with their session code: from the event itself, or from the written session dimension."""
+    if star.sources is not None:
+        return build_fact_comportamiento_web(star.src.eventos_web, keep=("codigo_sesion",))
     return _events(star).join(star.dim_sesion.select("evento_id", "codigo_sesion"), "evento_id")
 
 
@@ -204,15 +207,13 @@ SESSION_STAGES = (
 )
 
 
-def session_flags(events: DataFrame, types: DataFrame) -> DataFrame:
+def session_flags(events: DataFrame) -> DataFrame:
     """One row per session with a 0/1 flag per funnel stage (pre-reduced, skew-safe)."""
-    t = types.select("tipo_evento_id", F.upper("tipo_evento").alias("_tipo"))
-    e = events.join(t, "tipo_evento_id")
     flags = [F.max(F.when(F.col("cliente_reconocido") == 1, 1).otherwise(0)).alias("identificado")]
     for _, code in SESSION_STAGES[2:5]:
-        flags.append(F.max(F.when(F.col("_tipo") == code, 1).otherwise(0)).alias(code))
+        flags.append(F.max(F.when(F.col("tipo_evento_id") == stable_key(F.lit(code)), 1).otherwise(0)).alias(code))
     flags.append(F.max(F.when(F.col("genero_venta") == 1, 1).otherwise(0)).alias("venta"))
-    return e.groupBy("codigo_sesion").agg(*flags)
+    return events.groupBy("codigo_sesion").agg(*flags)
 
 
 def funnel_from_flags(flags: DataFrame) -> DataFrame:
@@ -225,7 +226,7 @@ def funnel_from_flags(flags: DataFrame) -> DataFrame:
 def session_funnel(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:
     """Distinct sessions reaching each stage, events up to a cut-off month."""
     events = up_to_month(session_events(star), anio, mes)
-    return funnel_from_flags(session_flags(events, star.dim_tipo_evento))
+    return funnel_from_flags(session_flags(events))
 
 
 def web_session_metrics(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:

@@ -11,14 +11,17 @@ from vitrina.sources.reader import source_path
 from vitrina.sources.schemas import SOURCE_SCHEMAS
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table read as an unbounded stream of files (declared schema).
 
     A table stored as a folder of files is streamed from that folder; a table stored as
-    one file is picked out of its extract folder with a file-name filter.
+    one file is picked out of its extract folder with a file-name filter. A batch takes all
+    files that are there, or at most ``files_per_batch``.
     """
     path = source_path(folder, table)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     local = path.replace("file:", "")
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))

@@ -48,14 +48,15 @@ def start_sales_day(spark: SparkSession, source_folder: str, work: str, once: bo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("venta_id", "tiempo_key").agg(
-            F.sum("monto_total").alias("v"), F.sum("margen").alias("m"), F.sum("cantidad").cast("bigint").alias("q"))
+            F.sum("monto_total").alias("v"), F.sum("margen").alias("m"), F.sum("cantidad").cast("bigint").alias("q")).persist()
         month = F.floor(F.col("tiempo_key") / 100).cast("int")
+        touched = [r[0] for r in part.select(month).distinct().collect()]
+        if not touched:  # no valid line, as in an empty file
+            part.unpersist()
+            return
         (part.withColumn("mes_key", month).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("mes_key", "batch").parquet(parts_root))
-        touched = [r[0] for r in spark.read.parquet(parts_root).where(F.col("batch") == batch_id)
-                   .select("mes_key").distinct().collect()]
-        if not touched:
-            return
+        part.unpersist()
         months = spark.read.parquet(parts_root).where(F.col("mes_key").isin(touched)).drop("batch", "mes_key")
         recomputed = day_rows(months, star).withColumn("mes_key", month)
         (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
