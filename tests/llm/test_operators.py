@@ -100,10 +100,10 @@ def test_languages(spark):
     assert all(0 <= x["score"] <= 1 for x in found.values())
 
 
-def test_language_counts_do_not_depend_on_chunks(monkeypatch):
-    text = prose(4, 500) + " Ünïcode 中文"
-    whole = language.ngram_counts(text)
-    assert dict(zip(*language.ngram_counts("ab a"), strict=True)) and whole[1].sum() > 1000
+def test_ngrams_of_a_text():
+    """a twice and b; _a twice, ab, b_, a_; _ab, ab_, _a_."""
+    grams, counts = language.ngram_counts("Ab, a")
+    assert len(grams) == 9 and counts.sum() == 11 and sorted(counts)[-2:] == [2, 2]
 
 
 def test_quality_measures(spark, odd_texts):
