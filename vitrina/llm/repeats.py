@@ -157,14 +157,17 @@ def repeated_spans(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFram
     listed = (different.join(several, "gram")
               .groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.twin").alias("twin"))
               .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "n", "place", "gram", "run")).alias("listed")))
-    windows = written(docs.join(listed, ["doc_id", "twin"]).select("text", "listed").mapInArrow(
+    windows = docs.join(listed, ["doc_id", "twin"]).select("text", "listed").mapInArrow(
         partial(_windows, kind=kind), "gram bigint, run bigint, number bigint, window bigint, at bigint")
-        .join(different.select("gram", "run", F.col("first.doc_id").alias("doc_id")), ["gram", "run"]), "windows")
-    groups = windows.groupBy("gram", "window").agg(
-        F.count("*").alias("runs"), F.min(F.struct("doc_id", "at")).alias("earliest")).where("runs > 1")
-    again = windows.join(groups, ["gram", "window"])
     if keep_first:
-        again = again.where(~F.struct("doc_id", "at").eqNullSafe(F.col("earliest")))
+        windows = written(windows.join(different.select("gram", "run", F.col("first.doc_id").alias("doc_id")), ["gram", "run"]), "windows")
+        groups = windows.groupBy("gram", "window").agg(
+            F.count("*").alias("runs"), F.min(F.struct("doc_id", "at")).alias("earliest")).where("runs > 1")
+        again = windows.join(groups, ["gram", "window"]).where(~F.struct("doc_id", "at").eqNullSafe(F.col("earliest")))
+    else:
+        windows = written(windows.drop("at"), "windows")
+        groups = windows.groupBy("gram", "window").agg(F.count("*").alias("runs")).where("runs > 1").select("gram", "window")
+        again = windows.join(groups, ["gram", "window"])
     numbers = again.groupBy("gram", "run").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     known = different.join(numbers, ["gram", "run"], "left").where("copies > 1 OR numbers IS NOT NULL").select(
