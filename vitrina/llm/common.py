@@ -15,6 +15,9 @@ SPACES = " \t\n\x0b\x0c\r"
 # Texts per Arrow batch sent to a Python worker; keeps a batch of long texts within its memory.
 TEXTS_PER_BATCH = 1000
 
+# Setting that deletes a query's shuffle files as soon as it has ended.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders written by this process, by the table that reads them.
 _MADE: dict[int, tuple[str, DataFrame]] = {}
 
@@ -37,13 +40,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def written(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
-    Later steps start from the files: they repeat no earlier work and survive lost executors.
+    Later steps start from the files: they repeat no earlier work and survive lost executors. The
+    shuffle files behind ``df`` are deleted once it is written.
     ``instead_of`` names an earlier result of this function that nothing but ``df`` still needs; its
     files are deleted once ``df`` is written.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_TIDY)
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_TIDY, before)
     if instead_of is not None and (old := _MADE.pop(id(instead_of), None)):
         folder = spark._jvm.org.apache.hadoop.fs.Path(old[0])
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
