@@ -254,6 +254,21 @@ def test_repeated_windows(spark, odd_texts, monkeypatch, kind, keep_first):
     assert found[1]["text"] is None and found[9]["text"] == "Two words"
 
 
+@pytest.mark.parametrize("kind, keep_first", [(repeats.BYTES, False), (repeats.BYTES, True), (repeats.WORDS, True)])
+def test_repeated_windows_of_edited_copies(spark, kind, keep_first):
+    """Copies of one text, each with edits of its own, so that windows are shared in part."""
+    texts = {}
+    for k in range(24):
+        change = random.Random(k)
+        text = prose(90, 350)
+        for _ in range(k % 4):
+            at = change.randrange(len(text))
+            text = text[:at] + change.choice(["", "x", " new "]) + text[at + change.randrange(3):]
+        texts[k] = text[change.randrange(300):] if k % 3 else text
+    found = as_dict(repeats.remove_repeats(documents(spark, texts.items()), kind, keep_first))
+    assert {k: (x["n_removed"], x["kept_sha256"]) for k, x in found.items()} == slow_repeats(texts, kind.depth, kind.words, keep_first)
+
+
 def test_long_texts_are_looked_at_in_parts(monkeypatch):
     values = repeats.symbols(prose(6, 3000), repeats.WORDS)
     monkeypatch.setattr(repeats, "_CHUNK", 700)

@@ -8,8 +8,9 @@ first passes together, as a run:
 1. The digit is a short gram that the window holds, the one with the smallest hash. Windows with
    equal symbols pick the same gram, and a run is the suffixes in a row that share theirs.
 2. The digit is the whole run. Copies of a run share all their windows.
-3. For runs that share the gram but differ elsewhere, the digit is the window itself, once for each
-   different run, however many copies it has.
+3. Runs that share the gram but differ elsewhere, one of each kind, are cut into smaller and smaller
+   blocks of windows, down to single ones. Equal blocks share all their windows, and one of them goes
+   on. A block leaves if no other has the stretch that all its windows cover: they are unique then.
 """
 
 from __future__ import annotations
@@ -35,14 +36,18 @@ _U = np.uint64
 
 @dataclass(frozen=True)
 class Windows:
-    """What a window is: ``depth`` bytes or words, dealt first by a gram of ``gram`` of them."""
+    """What a window is: ``depth`` bytes or words, dealt first by a gram of ``gram`` of them.
+
+    ``blocks`` are the numbers of windows that runs are cut into, down to 1 and below ``depth``.
+    """
     depth: int
     gram: int
     words: bool
+    blocks: tuple[int, ...]
 
 
-BYTES = Windows(depth=400, gram=32, words=False)
-WORDS = Windows(depth=20, gram=5, words=True)
+BYTES = Windows(depth=400, gram=32, words=False, blocks=(64, 8, 1))
+WORDS = Windows(depth=20, gram=5, words=True, blocks=(1,))
 
 _BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 
@@ -116,26 +121,81 @@ def _runs(batches: Iterator[pa.RecordBatch], kind: Windows) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], kind: Windows) -> Iterator[pa.RecordBatch]:
-    """The windows of the runs listed beside each text: gram, run, number in the run, hash."""
+def _hashed(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``values`` from each ``start`` up to its ``end``."""
+    out, order = np.empty(len(start), np.uint64), np.argsort(start, kind="stable")
+    longest = int((end - start).max(initial=0))
+    for k in range(0, len(values), _CHUNK):
+        mine = order[np.searchsorted(start[order], k):np.searchsorted(start[order], k + _CHUNK)]
+        if len(mine):
+            out[mine] = Hashes(values[k:k + _CHUNK + longest]).of(start[mine] - k, end[mine] - k)
+    return out
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], kind: Windows, size: int) -> Iterator[pa.RecordBatch]:
+    """The runs listed beside each text, cut into blocks of up to ``size`` windows.
+
+    Cuts are where the gram's place in the window is a multiple of ``size``, so that they agree in
+    all runs of a gram. ``whole`` is a hash of all that a block's windows cover, and ``core`` one of
+    the stretch that every window of such a block covers, also where the run has only some of them.
+    """
     for batch in batches:
-        found = []
-        for text, listed in zip(*batch.columns, strict=True):
+        rows, found = [], []
+        for k, (text, listed) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
             values, listed = symbols(text.as_py(), kind), listed.values
-            start, n, place, gram, run = (listed.field(x).to_numpy() for x in ("start", "n", "place", "gram", "run"))
-            which = np.repeat(np.arange(len(start)), n)
-            number = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-            hashed = np.empty(len(which), np.uint64)
-            at, order = start[which] + number, np.argsort(start[which], kind="stable")
-            for k in range(0, len(values), _CHUNK):
-                mine = order[np.searchsorted(at[order], k):np.searchsorted(at[order], k + _CHUNK)]
-                if len(mine):
-                    hashed[mine] = Hashes(values[k:k + _CHUNK + kind.depth]).of(at[mine] - k, at[mine] - k + kind.depth)
-            hashed ^= _mix((place[which] - number).astype(np.uint64))  # where the gram is in the window
-            found.append((gram[which], run[which], number, hashed.view(np.int64), at))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)],
-                                             ["gram", "run", "number", "window", "at"])
+            start, n, place, gram, run = (listed.field(x).to_numpy().astype(np.int64) for x in ("start", "n", "place", "gram", "run"))
+            last = place - n + 1  # place of the gram in the run's last window
+            cuts = place // size - last // size + 1
+            which = np.repeat(np.arange(len(start)), cuts)
+            block = (place // size)[which] - np.arange(len(which)) + np.repeat(np.cumsum(cuts) - cuts, cuts)
+            high, low = np.minimum(place[which], block * size + size - 1), np.maximum(last[which], block * size)
+            at_gram = (start + place)[which]
+            whole = _hashed(values, at_gram - high, at_gram - low + kind.depth) ^ _mix((high * kind.depth + low).astype(np.uint64))
+            core = whole if size == 1 else _hashed(
+                values, at_gram - block * size, at_gram - block * size - size + 1 + kind.depth) ^ _mix(block.astype(np.uint64))
+            rows.append(np.full(len(which), k))
+            found.append((at_gram - high, high - low + 1, high, gram[which], run[which], whole.view(np.int64), core.view(np.int64)))
+        if rows:
+            rows = pa.array(np.concatenate(rows))
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(np.concatenate(x)) for x in zip(*found, strict=True))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "twin", "start", "n", "place", "gram", "run", "whole", "core"])
+
+
+def _shared(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` another row has too.
+
+    The keys are written first. The join then reads both sides as they are, and adaptive execution
+    can split the rows of a frequent key over many tasks.
+    """
+    several = df.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").select(*keys)
+    return df.join(written(several, "shared"), list(keys), "left_semi")
+
+
+def _repeated_blocks(docs: DataFrame, different: DataFrame, kind: Windows, keep_first: bool) -> DataFrame:
+    """gram, run and blocks (place, n): windows of ``different`` runs that another of them has too."""
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    left = _shared(different, "gram").select("gram", "run", "n", "place", "first.*")
+    repeated = None
+    for size in kind.blocks:
+        listed = left.groupBy(F.col("doc_id").alias("id"), F.col("twin").alias("its_twin")).agg(
+            F.collect_list(F.struct("start", "n", "place", "gram", "run")).alias("listed"))
+        blocks = docs.join(listed, docs["doc_id"].eqNullSafe(listed["id"]) & (docs["twin"] == listed["its_twin"])).select(
+            "doc_id", "twin", "text", "listed").mapInArrow(
+                partial(_blocks, kind=kind, size=size),
+                f"doc_id {doc_id}, twin int, start bigint, n bigint, place bigint, gram bigint, run bigint, whole bigint, core bigint")
+        blocks = written(blocks if size > 1 else blocks.drop("core"), "blocks")
+        one = ["doc_id", "start", "twin"] + ["n", "place", "run"] * (size > 1)
+        groups = blocks.groupBy("gram", "whole").agg(
+            F.count("*").alias("equal"), F.min(F.struct(*one)).alias("one"), *[F.first("core").alias("core")] * (size > 1))
+        groups = written(groups if size > 1 else groups.where("equal > 1"), "equal")
+        again = blocks.join(groups.where("equal > 1").select("gram", "whole", "one"), ["gram", "whole"])
+        if keep_first:
+            again = again.where("NOT (doc_id <=> one.doc_id AND start = one.start)")
+        again = again.select("gram", "run", "place", "n")
+        repeated = again if repeated is None else repeated.unionAll(again)
+        if size > 1:
+            left = _shared(groups, "gram", "core").select("gram", "one.*")
+    return repeated.groupBy("gram", "run").agg(F.collect_set(F.struct("place", "n")).alias("blocks"))
 
 
 def repeated_spans(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFrame:
@@ -147,34 +207,19 @@ def repeated_spans(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFram
     identity = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, twin int"
     found = written(docs.select("doc_id", "twin", "text").mapInArrow(
         partial(_runs, kind=kind), f"{identity}, start bigint, n int, place int, gram bigint, run bigint"), "runs")
-
-    shared = found.groupBy("gram").agg(F.count("*").alias("grams")).where("grams > 1").select("gram")
-    found = written(found.join(shared, "gram"), "runs", instead_of=found)
+    found = written(_shared(found, "gram"), "runs", instead_of=found)
 
     first = F.min(F.struct("doc_id", "start", "twin"))
     different = written(found.groupBy("gram", "run", "n", "place").agg(F.count("*").alias("copies"), first.alias("first")), "different")
-    several = different.groupBy("gram").agg(F.count("*").alias("runs")).where("runs > 1").select("gram")
-    listed = (different.join(several, "gram")
-              .groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.twin").alias("twin"))
-              .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "n", "place", "gram", "run")).alias("listed")))
-    windows = docs.join(listed, ["doc_id", "twin"]).select("text", "listed").mapInArrow(
-        partial(_windows, kind=kind), "gram bigint, run bigint, number bigint, window bigint, at bigint")
-    if keep_first:
-        windows = written(windows.join(different.select("gram", "run", F.col("first.doc_id").alias("doc_id")), ["gram", "run"]), "windows")
-        groups = windows.groupBy("gram", "window").agg(
-            F.count("*").alias("runs"), F.min(F.struct("doc_id", "at")).alias("earliest")).where("runs > 1")
-        again = windows.join(groups, ["gram", "window"]).where(~F.struct("doc_id", "at").eqNullSafe(F.col("earliest")))
-    else:
-        windows = written(windows.drop("at"), "windows")
-        groups = windows.groupBy("gram", "window").agg(F.count("*").alias("runs")).where("runs > 1").select("gram", "window")
-        again = windows.join(groups, ["gram", "window"])
-    numbers = again.groupBy("gram", "run").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-
-    known = different.join(numbers, ["gram", "run"], "left").where("copies > 1 OR numbers IS NOT NULL").select(
-        "gram", "run", "copies", "first", "numbers")
+    blocks = _repeated_blocks(docs, different, kind, keep_first)
+    known = written(different.join(blocks, ["gram", "run"], "left").where("copies > 1 OR blocks IS NOT NULL").select(
+        "gram", "run", "copies", "first", "blocks"), "known", instead_of=different)
+
     own = F.struct("doc_id", "start", "twin").eqNullSafe(F.col("first")) if keep_first else F.col("copies") == 1
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("n") - 1 + kind.depth).alias("end")))
-    some = F.transform("numbers", lambda k: F.struct((F.col("start") + k).alias("start"), (F.col("start") + k + kind.depth).alias("end")))
+    begin = F.col("start") + F.col("place")
+    some = F.transform("blocks", lambda x: F.struct(
+        (begin - x["place"]).alias("start"), (begin - x["place"] + x["n"] - 1 + kind.depth).alias("end")))
     spans = found.join(known, ["gram", "run"]).select("doc_id", "twin", F.when(own, some).otherwise(whole).alias("spans"))
     return spans.where("spans IS NOT NULL").groupBy("doc_id", "twin").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
