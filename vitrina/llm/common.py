@@ -47,7 +47,7 @@ def written(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> D
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    before = spark.conf.get(_TIDY)
+    before = spark.conf.get(_TIDY, "false")
     spark.conf.set(_TIDY, "true")
     try:
         df.write.parquet(path)

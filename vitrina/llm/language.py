@@ -89,8 +89,11 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, size: int
     prepare(docs.sparkSession)
     from pyspark.sql import Window
 
-    picked = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-              .withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Twice the sample, by the lowest hashes: what is ranked stays small, however common a language is.
+    shares = labelled.groupBy("lang").agg((2 * sample / F.count("*")).alias("share"))
+    picked = (labelled.join(F.broadcast(shares), "lang").where(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
+              .withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id")))
               .where(F.col("at") <= sample).select("doc_id").distinct())
     texts = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang").join(picked, "doc_id", "left_semi")
     counts = texts.select("lang", "text").mapInArrow(_count, "lang string, gram bigint, n bigint")
