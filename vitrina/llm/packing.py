@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.common import prepare, read_table, written
-from vitrina.llm.tokens import WordTokenizer, default_tokenizer
+from vitrina.llm.tokens import default_tokenizer, shared_tokenizer
 
 CAPACITY = 2048
 END = 0                 # id that ends each document
@@ -20,7 +20,7 @@ ROWS_PER_GROUP = 1000   # pieces of one length that are numbered together
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    tokenizer, end = WordTokenizer(path), np.array([END], "<u4").tobytes()
+    tokenizer, end = shared_tokenizer(path), np.array([END], "<u4").tobytes()
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, ids in zip(batch.column(0), tokenizer.encode(batch.column(1).to_pylist()), strict=True):

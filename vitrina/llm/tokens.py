@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 
@@ -59,3 +60,9 @@ class WordTokenizer:
             if len(known) + len(fresh) <= CACHED_WORDS:  # later, frequent words are in
                 known.update(fresh)
         return [self._encode([texts[k]])[0] if k in odd else b"".join(map(known.__getitem__, x)) for k, x in enumerate(words)]
+
+
+@cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its words for the next tasks of this process."""
+    return WordTokenizer(path)
