@@ -65,3 +65,15 @@ def test_order_lines_are_shuffled_once_before_the_order_join(star):
     text = plan(star.fact_ventas)
     assert text.count("detalles_venta.parquet") == 1
     assert "hashpartitioning(venta_id" in text
+
+
+@pytest.mark.parametrize("report", [web.events_by_type, web.events_by_device, web.events_by_browser, web.device_metrics])
+def test_device_browser_and_type_reports_read_only_the_events_and_once(star, report):
+    text = plan(report(star))
+    assert text.count("eventos_web.parquet") == 1 and "busquedas_web.parquet" not in text
+    assert "SortAggregate" not in text and "Join" not in text
+
+
+def test_search_reports_do_not_read_the_events(star):
+    for report in (web.searches_by_device, web.searches_by_browser, web.search_counts):
+        assert "eventos_web.parquet" not in plan(report(star))

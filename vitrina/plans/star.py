@@ -36,6 +36,9 @@ DIMENSIONS = (
 FACTS = ("fact_ventas", "fact_comportamiento_web", "fact_busquedas")
 STAR_TABLES = DIMENSIONS + FACTS
 
+# Kind of every browser seen.
+BROWSER_KIND = "Web"
+
 # Year before which a stored purchase date is a placeholder, not a date.
 FIRST_VALID_YEAR = 1753
 
@@ -156,18 +159,22 @@ def build_dim_navegador(eventos_web: DataFrame, busquedas_web: DataFrame) -> Dat
         return df.where(F.col("navegador").isNotNull()).select(upper_keep("navegador").alias("navegador"))
 
     browsers = names(eventos_web).union(names(busquedas_web)).distinct()
-    browsers = browsers.withColumn("tipo_navegador", F.lit("Web"))
+    browsers = browsers.withColumn("tipo_navegador", F.lit(BROWSER_KIND))
     return with_key(browsers, "navegador_id", ["navegador"])
 
 
+def event_category(event_type: F.Column) -> F.Column:
+    """Whether an event type is a transaction or navigation."""
+    return F.when(event_type.contains("VENTA") | event_type.contains("COMPRA"), F.lit("Transacción")).otherwise(F.lit("Navegación"))
+
+
 def build_dim_tipo_evento(eventos_web: DataFrame) -> DataFrame:
     types = eventos_web.where(F.col("tipo_evento").isNotNull()).select(
         upper_keep("tipo_evento").alias("tipo_evento")).distinct()
     t = F.col("tipo_evento")
     types = types.select(
         "tipo_evento",
-        F.when(t.contains("VENTA") | t.contains("COMPRA"), F.lit("Transacción"))
-        .otherwise(F.lit("Navegación")).alias("categoria_evento"),
+        event_category(t).alias("categoria_evento"),
         F.lit(None).cast("string").alias("descripcion"),
         F.when(t.contains("COMPLETADA"), 1).otherwise(0).alias("es_conversion"),
     )
@@ -264,9 +271,12 @@ def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
 
 
 def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = True,
-                                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Web-event fact rows; keys are computed from the event's own values (no lookup join)
-    and copies are removed afterwards on numeric columns only."""
+                                  keep: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> DataFrame:
+    """Web-event fact rows; keys are computed from the event's own values (no lookup join).
+
+    ``keep`` names source columns to carry along, ``texts`` those to carry in upper case. Copies agree
+    in them, so they join the id as grouping keys, which keeps the removal of copies a hash aggregate.
+    """
     fact = web_events_keyable(eventos_web).select(
         date_key("fecha_hora_evento").alias("tiempo_key"),
         "cliente_id", "producto_id",
@@ -279,12 +289,13 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = Tr
         F.lit(1).alias("eventos_sesion"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
-        *keep,
+        *keep, *(upper_keep(x).alias(x) for x in texts),
     )
-    return one_per_id(fact, "evento_id") if deduplicate else fact
+    return one_per_id(fact, "evento_id", *keep, *texts) if deduplicate else fact
 
 
-def build_fact_busquedas(busquedas_web: DataFrame) -> DataFrame:
+def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
+    """Search fact rows; ``texts`` are carried along as for web events."""
     searches = busquedas_web.where(F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull())
     fact = searches.select(
         date_key("fecha_hora_busqueda").alias("tiempo_key"),
@@ -296,8 +307,9 @@ def build_fact_busquedas(busquedas_web: DataFrame) -> DataFrame:
         F.lit(1).alias("total_busquedas"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
+        *(upper_keep(x).alias(x) for x in texts),
     )
-    return one_per_id(fact, "busqueda_id")
+    return one_per_id(fact, "busqueda_id", *texts)
 
 
 class Star:
@@ -393,6 +405,29 @@ class Star:
     def fact_busquedas(self) -> DataFrame:
         return self._written("fact_busquedas") or build_fact_busquedas(self.src.busquedas_web)
 
+    def events_with(self, *texts: str) -> DataFrame:
+        """Web events with names of their device, browser or event type.
+
+        Source events hold the names themselves; written facts look them up by key.
+        """
+        if self.sources is not None:
+            return build_fact_comportamiento_web(self.src.eventos_web, texts=texts)
+        return self._named(self.fact_comportamiento_web, texts)
+
+    def searches_with(self, *texts: str) -> DataFrame:
+        """Searches with names of their device or browser, as for web events."""
+        if self.sources is not None:
+            return build_fact_busquedas(self.src.busquedas_web, texts=texts)
+        return self._named(self.fact_busquedas, texts)
+
+    def _named(self, fact: DataFrame, texts: tuple[str, ...]) -> DataFrame:
+        for name in ("dispositivo", "navegador", "tipo_evento"):
+            members = self.table(f"dim_{name}")
+            wanted = [x for x in texts if x in members.columns]
+            if wanted:
+                fact = fact.join(members.select(f"{name}_id", *wanted), f"{name}_id")
+        return fact
+
 
 # Reference SQL (DuckDB dialect) of the star tables over the source tables registered
 # as views under their own names; reports' reference SQL is written on top of these

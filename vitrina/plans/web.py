@@ -15,7 +15,7 @@ from vitrina.functions import int_mean, pct_half_up, ratio_half_up
 from vitrina.operators.keys import stable_key
 from vitrina.operators.stages import stage_rows, with_stage_percents
 from vitrina.plans.common import DEFAULT_CUTOFF, combine_rows, in_range, up_to_month, valid_lines, with_calendar
-from vitrina.plans.star import Star, build_fact_comportamiento_web
+from vitrina.plans.star import BROWSER_KIND, Star, build_fact_comportamiento_web, event_category
 
 
 def _events(star: Star) -> DataFrame:
@@ -39,36 +39,32 @@ def _conversions(name: str = "conversiones") -> F.Column:
 
 def events_by_type(star: Star) -> DataFrame:
     """Per event type: events, users, integer mean time on page, conversions, rate."""
-    types = star.dim_tipo_evento.select("tipo_evento_id", "tipo_evento", "categoria_evento")
-    e = _events(star).join(types, "tipo_evento_id")
-    out = e.groupBy("tipo_evento", "categoria_evento").agg(
+    out = star.events_with("tipo_evento").groupBy("tipo_evento").agg(
         *_activity(), int_mean("tiempo_pagina_segundos").alias("tiempo_promedio_segundos"), _conversions())
-    return out.select("tipo_evento", "categoria_evento", "total_eventos", "usuarios_unicos",
+    return out.select("tipo_evento", event_category(F.col("tipo_evento")).alias("categoria_evento"), "total_eventos", "usuarios_unicos",
                       "tiempo_promedio_segundos", "conversiones",
                       pct_half_up("conversiones", "total_eventos").alias("tasa_conversion")).orderBy(
         F.col("total_eventos").desc(), "tipo_evento")
 
 
-def events_by_device(star: Star) -> DataFrame:
-    dev = star.dim_dispositivo
-    per_id = _events(star).groupBy("dispositivo_id", "cliente_id").agg(
+def _events_per(star: Star, *texts: str) -> DataFrame:
+    """Events, users and conversions per device or browser; clients are counted one row each."""
+    per_client = star.events_with(*texts).groupBy(*texts, "cliente_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("genero_venta").alias("c"))
-    e = per_id.join(dev, "dispositivo_id")
-    out = e.groupBy("tipo_dispositivo", "dispositivo", "sistema_operativo").agg(
-        F.sum("n").cast("bigint").alias("total_eventos"), F.countDistinct("cliente_id").alias("usuarios_unicos"),
+    return per_client.groupBy(*texts).agg(
+        F.sum("n").cast("bigint").alias("total_eventos"), F.count("cliente_id").alias("usuarios_unicos"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("conversiones"))
+
+
+def events_by_device(star: Star) -> DataFrame:
+    out = _events_per(star, "tipo_dispositivo", "dispositivo", "sistema_operativo")
     return out.withColumn("tasa_conversion", pct_half_up("conversiones", "total_eventos")).orderBy(
         F.col("total_eventos").desc(), "tipo_dispositivo", "dispositivo", "sistema_operativo")
 
 
 def events_by_browser(star: Star) -> DataFrame:
-    nav = star.dim_navegador.select("navegador_id", "navegador", "tipo_navegador")
-    per_id = _events(star).groupBy("navegador_id", "cliente_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("genero_venta").alias("c"))
-    e = per_id.join(nav, "navegador_id")
-    out = e.groupBy("navegador", "tipo_navegador").agg(
-        F.sum("n").cast("bigint").alias("total_eventos"), F.countDistinct("cliente_id").alias("usuarios_unicos"),
-        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("conversiones"))
+    out = _events_per(star, "navegador").select(
+        "navegador", F.lit(BROWSER_KIND).alias("tipo_navegador"), "total_eventos", "usuarios_unicos", "conversiones")
     return out.withColumn("tasa_conversion", pct_half_up("conversiones", "total_eventos")).orderBy(
         F.col("total_eventos").desc(), "navegador")
 
@@ -115,17 +111,13 @@ def _search_measures(total: str = "total_busquedas", conv: str = "conversiones")
 
 
 def searches_by_device(star: Star) -> DataFrame:
-    dev = star.dim_dispositivo.select("dispositivo_id", "tipo_dispositivo", "dispositivo")
-    s = _searches(star).join(dev, "dispositivo_id")
-    out = s.groupBy("tipo_dispositivo", "dispositivo").agg(*_search_measures())
+    out = star.searches_with("tipo_dispositivo", "dispositivo").groupBy("tipo_dispositivo", "dispositivo").agg(*_search_measures())
     return out.withColumn("tasa_conversion", pct_half_up("conversiones", "total_busquedas")).orderBy(
         F.col("total_busquedas").desc(), "tipo_dispositivo", "dispositivo")
 
 
 def searches_by_browser(star: Star) -> DataFrame:
-    nav = star.dim_navegador.select("navegador_id", "navegador")
-    s = _searches(star).join(nav, "navegador_id")
-    out = s.groupBy("navegador").agg(*_search_measures())
+    out = star.searches_with("navegador").groupBy("navegador").agg(*_search_measures())
     return out.withColumn("tasa_conversion", pct_half_up("conversiones", "total_busquedas")).orderBy(
         F.col("total_busquedas").desc(), "navegador")
 
@@ -190,11 +182,11 @@ def event_funnel_by_date(star: Star, inicio=None, fin=None) -> DataFrame:
         "etapa", "cantidad", "porcentaje_total")
 
 
-def session_events(star: Star) -> DataFrame:
+def session_events(star: Star, *texts: str) -> DataFrame:
     """Events with their session code: from the event itself, or from the written session dimension."""
     if star.sources is not None:
-        return build_fact_comportamiento_web(star.src.eventos_web, keep=("codigo_sesion",))
-    return _events(star).join(star.dim_sesion.select("evento_id", "codigo_sesion"), "evento_id")
+        return build_fact_comportamiento_web(star.src.eventos_web, keep=("codigo_sesion",), texts=texts)
+    return star.events_with(*texts).join(star.dim_sesion.select("evento_id", "codigo_sesion"), "evento_id")
 
 
 SESSION_STAGES = (
@@ -230,11 +222,11 @@ def session_funnel(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT
 
 
 def web_session_metrics(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    events = up_to_month(session_events(star), anio, mes)
+    events = up_to_month(session_events(star, "navegador"), anio, mes)
     per_session = events.groupBy("codigo_sesion").agg(F.max("genero_venta").alias("venta"))
     sessions = per_session.agg(F.count(F.lit(1)).alias("usuarios_unicos"),
                                F.coalesce(F.sum("venta"), F.lit(0)).alias("_conv"))
-    browsers = events.join(star.dim_navegador.select("navegador_id", "navegador"), "navegador_id").agg(
+    browsers = events.agg(
         F.countDistinct("navegador").alias("navegadores_diferentes"), F.count(F.lit(1)).alias("total_eventos"))
     row = combine_rows(sessions, browsers)
     return row.select(
@@ -257,9 +249,7 @@ def conversion_rate(star: Star, inicio=None, fin=None) -> DataFrame:
 
 
 def device_metrics(star: Star, inicio=None, fin=None) -> DataFrame:
-    dev = star.dim_dispositivo.select("dispositivo_id", "tipo_dispositivo")
-    e = in_range(_events(star), inicio, fin).join(dev, "dispositivo_id")
-    out = e.groupBy("tipo_dispositivo").agg(
+    out = in_range(star.events_with("tipo_dispositivo"), inicio, fin).groupBy("tipo_dispositivo").agg(
         *_activity(), _conversions(), int_mean("tiempo_pagina_segundos").alias("tiempo_promedio_segundos"))
     return out.select("tipo_dispositivo", "total_eventos", "usuarios_unicos", "conversiones",
                       pct_half_up("conversiones", "total_eventos").alias("tasa_conversion"),
@@ -289,10 +279,8 @@ def searched_vs_sold(star: Star, top_n: int = 20, inicio=None, fin=None) -> Data
 
 def search_counts(star: Star, top_n: int = 10) -> DataFrame:
     """Search counts per device model, browser, operating system and device type."""
-    per_key = _searches(star).groupBy("dispositivo_id", "navegador_id").agg(F.count(F.lit(1)).alias("n"))
-    dev = star.dim_dispositivo
-    nav = star.dim_navegador.select("navegador_id", "navegador")
-    keyed = per_key.join(dev, "dispositivo_id").join(nav, "navegador_id")
+    texts = ("tipo_dispositivo", "dispositivo", "sistema_operativo", "navegador")
+    keyed = star.searches_with(*texts).groupBy(*texts).agg(F.count(F.lit(1)).alias("n"))
 
     def counts(name: str, col: str) -> DataFrame:
         return keyed.groupBy(F.col(col).alias("valor")).agg(F.sum("n").cast("bigint").alias("total_busquedas")) \
