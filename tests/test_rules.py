@@ -3,7 +3,7 @@
 import pytest
 
 from tests.micro import build
-from vitrina.plans import cube, kpis, web
+from vitrina.plans import cube, forecast, kpis, web
 from vitrina.plans.star import Star
 
 
@@ -86,3 +86,18 @@ def test_days_between_purchases_by_telescoping(star):
     row = kpis.days_between_purchases(star).first()
     # client 1: valid orders on 2024-12-02, 2025-01-05 and 2025-02-10 -> gaps 34 and 36
     assert (row["dias_promedio"], row["total_intervalos"], row["clientes_recurrentes"]) == (35.0, 2, 1)
+
+
+def test_pivot_over_other_axes(star):
+    cells = {r["categoria"]: (r["2024"], r["2025"]) for r in cube.pivot(star, "categoria", "anio", "cantidad").collect()}
+    assert cells == {"HOGAR": (3, 2), "JUEGOS": (0, 3)}
+
+
+def test_series_of_one_member(star):
+    def total(**filters):
+        rows = forecast.sales_series(star, "mes", **filters).where("serie = 'TOTAL'").collect()
+        return {str(r["fecha"]): (r["valor_total"], r["valor_cantidad"]) for r in rows}
+
+    assert total(categoria="Juegos") == {"2025-01-01": (30.0, 3)}
+    assert total(almacen="Tienda en línea") == {"2024-12-01": (30.0, 3), "2025-02-01": (20.0, 2)}
+    assert total(provincia="lago sur") == {}

@@ -701,8 +701,8 @@ def rollup_anio_job(spark, folder):
     return roll_up(_star(spark, folder), "tiempo", "anio")
 
 
-def pivot_ventas_job(spark, folder):
-    return pivot(_star(spark, folder), "provincia", "anio", "monto_total")
+def pivot_ventas_job(spark, folder, filas="provincia", columnas="anio", valores="monto_total"):
+    return pivot(_star(spark, folder), filas, columnas, valores)
 
 
 def ventas_tiempo_anio_job(spark, folder):
