@@ -126,6 +126,24 @@ def test_trusted_hosts_are_given_the_benefit_of_the_doubt(spark):
     assert all(found[k]["kept"] for k in good) and found[500]["kept"] and not found[600]["kept"]
 
 
+def test_a_few_repeated_lines_count_only_on_hosts_that_are_clearly_worse(spark):
+    lines = lambda k: f"{prose(k, 30)}\nRead more\nRead more"
+    symbols = {k: prose(k, 50) + " |" * 20 for k in range(100, 1000, 100)}
+    texts = {k: prose(k, 50) for k in range(1000)} | symbols | {k: lines(k) for k in (50, 150, *range(960, 1000))}
+    short = {k: "too short" for k in range(2000, 2200)}
+    hosts = {k: f"host{k // 100}" if k < 950 else "farm" for k in texts} | {k: f"host{k % 9}" for k in short}
+    found = as_dict(quality.quality_verdicts(documents(spark, [*texts.items(), *short.items()], hosts)))
+    assert found[50]["kept"] and found[150]["kept"] and not any(found[k]["kept"] for k in range(960, 1000))
+    rates = {hosts[k]: found[k]["failure_rate"] for k in texts}
+    assert rates["farm"] > 0.5 and max(x for host, x in rates.items() if host != "farm") < 0.1
+
+
+def test_hosts_that_do_not_differ_rescue_no_marked_up_text(spark):
+    texts = {k: prose(k, 50) + " |" * 20 * (k % 10 == 0) for k in range(400)}
+    found = as_dict(quality.quality_verdicts(documents(spark, texts.items(), {k: f"host{k // 100}" for k in texts})))
+    assert {k for k in texts if not found[k]["kept"]} == set(range(0, 400, 10))
+
+
 def test_main_text():
     prose_ = "The first of the parts is here, and it was written for you with care. " * 3
     page = f"""<html><head><title>no</title><style>p {{}}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>

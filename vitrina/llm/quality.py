@@ -12,7 +12,9 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.30    # share of words in repeated windows
 MAX_SYMBOLS = 0.10     # markup and table symbols per word
 MAX_DUP_LINES = 0.30   # share of lines that repeat an earlier line
-TRUSTED_RATE = 0.05    # hosts at or below this failure rate get the benefit of the doubt
+FEW_DUP_LINES = 2      # so many repeated lines alone are a slight failure
+CLEAR_ODDS = 2         # a host stands out if its odds of failure differ from the mean's by this factor
+CLEAR_ERRORS = 2       # and its rate by so many standard errors
 
 
 def _window_hashes() -> Column:
@@ -43,7 +45,7 @@ def _repeated_words(df: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Measures of each text, and whether the document fails the base rules or any host rule."""
+    """Measures of each text, and whether the document fails the base rules, any host rule, or one only slightly."""
     df = docs.select("doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     df = df.withColumn("words", word_array(F.col("text")))
     df = df.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.ltrim(line, F.lit(SPACES)) != ""))
@@ -57,20 +59,26 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words")
     return df.withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {round(100 * MAX_REPEATED)} * n_words")).withColumn(
-        "failed", F.expr(f"base_failed OR n_symbols > {MAX_SYMBOLS} * n_words OR n_dup_lines > {MAX_DUP_LINES} * n_lines"))
+        "host_failed", F.expr(f"n_symbols > {MAX_SYMBOLS} * n_words OR n_dup_lines > {MAX_DUP_LINES} * n_lines")).withColumn(
+        "slight", F.expr(f"host_failed AND n_symbols <= {MAX_SYMBOLS} * n_words AND n_dup_lines <= {FEW_DUP_LINES}"))
 
 
 def host_rates(measures: DataFrame) -> DataFrame:
-    """Failure rate of each host, shrunk towards the rate of all hosts.
+    """Rate of host-rule failures of each host, shrunk towards the mean of all hosts, and whether it stands out.
 
-    The hosts' own rates fit a beta distribution by their mean and variance. It acts as documents
-    seen before: a host with few documents stays near the mean, one with many near its own rate.
+    The hosts' own rates fit a beta distribution by their mean and by what their variance exceeds that
+    of equal hosts. It acts as documents seen before: a host with few documents stays near the mean, one
+    with many near its own rate. ``better`` and ``worse`` hosts are clearly off the mean.
     """
-    hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("k"))
-    mean, variance = hosts.agg(F.avg(F.col("k") / F.col("n")), F.var_samp(F.col("k") / F.col("n"))).first()
+    hosts = measures.groupBy("host").agg(F.count("*").alias("n"), F.count_if("host_failed").alias("k"))
+    mean, variance, chance = hosts.agg(F.avg(F.col("k") / F.col("n")), F.var_samp(F.col("k") / F.col("n")), F.avg(1 / F.col("n"))).first()
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance else 1.0
-    return hosts.select("host", ((F.col("k") + mean * strength) / (F.col("n") + strength)).alias("failure_rate"))
+    spread = (variance / (mean * (1 - mean)) - chance) / (1 - chance) if variance and chance < 1 else 0.0
+    strength = max(1 / max(spread, 1e-12) - 1, 1.0)
+    rates = hosts.select("host", "n", ((F.col("k") + mean * strength) / (F.col("n") + strength)).alias("failure_rate"))
+    rate, odds = F.col("failure_rate"), F.col("failure_rate") * (1 - mean) / (mean * (1 - F.col("failure_rate")))
+    clear = F.abs(rate - mean) > CLEAR_ERRORS * F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1))
+    return rates.select("host", "failure_rate", (clear & (odds <= 1 / CLEAR_ODDS)).alias("better"), (clear & (odds >= CLEAR_ODDS)).alias("worse"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -78,16 +86,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, text and source (the host); other columns are ignored. A document that
     fails the base rules (too short, or made of repetitions) is never kept. One that fails only a
-    host rule (symbols, repeated lines) is kept if its host is trusted, that is, if few of the
-    host's documents fail; one without failures is always kept. A null text counts as empty. Null
-    hosts form one host. Repeated rows each count and each get their verdict.
+    host rule (symbols, repeated lines) is kept if clearly fewer of its host's documents fail these
+    than on the mean of all hosts; one with just a line or two repeated, unless clearly more do. One
+    without failures is always kept. A null text counts as empty. Null hosts form one host. Repeated
+    rows each count and each get their verdict.
     """
     measures = written(measure(docs), "quality")
     rates = host_rates(measures)
     joined = measures.join(rates, measures["host"].eqNullSafe(rates["host"]), "left").drop(rates["host"])
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.expr(f"NOT base_failed AND (NOT failed OR failure_rate <= {TRUSTED_RATE})").alias("kept"), "failure_rate")
+        F.expr("NOT base_failed AND (NOT host_failed OR better OR slight AND NOT worse)").alias("kept"), "failure_rate")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
