@@ -155,6 +155,26 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<", "<p", "<!--")] == [""] * 5
 
 
+def test_layout_names_around_an_article_do_not_hide_it():
+    text = "The first of the parts is here, and it was written for you with care. " * 3
+    more = "<div class='comments'><article class='comment'><p>And this is what a reader has said about it, to all of us.</p></article></div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div id='sidebar-right'>", "</div>"), ("<form id='page'>", "</form>")):
+        assert html_text.main_text(f"{start}<article><p>{text}</p></article>{more}{end}") == text.strip()
+    assert html_text.main_text(f"<div class='layout has-sidebar'><p>{text}</p></div>{more}") == text.strip()
+    assert html_text.main_text(f"<article><p>{text}</p></article>{more}<aside><article>{text}</article></aside>") == text.strip()
+
+
+@pytest.mark.parametrize("text", [
+    "Сегодня утром жители города увидели первый снег, который шёл всю ночь и покрыл улицы, крыши домов и деревья в парке.",
+    "今天早上，城里的居民看到了今年的第一场雪。大雪下了一整夜，覆盖了街道、屋顶和公园里的树木。",
+    "Esta manhã os moradores da cidade viram a primeira neve, que caiu durante toda a noite e cobriu ruas, telhados e árvores."])
+def test_pages_in_languages_without_stop_words(text):
+    link = f"<p><a href=x>{text}</a></p>"
+    for page in (f"<div><p>{text}</p><p>{text}</p>{link}</div>", f"<article><p>{text}</p>{link}<p>{text}</p></article>"):
+        assert html_text.main_text(f"<nav>{text}</nav>{page}<footer>{text}</footer>") == f"{text} {text}"
+    assert html_text.main_text(f"<article><p>{text[:30]}</p>{link}</article>") == text[:30].strip()
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<article>x &lt; y</article>")], "page_id bigint, url string, html string")
     assert {tuple(r) for r in html_text.extract(pages).collect()} == {(1, None, "", 0), (None, "u", "x < y", 5)}

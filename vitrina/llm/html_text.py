@@ -33,13 +33,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|
     sidebar|side|widget|menu|nav\w*|breadcrumbs?|header|masthead|footer|comments?|reply|replies|respond|disqus|share|social|related|
     recommended|login|signup|search|complementary|contentinfo|banner|copyright)(?:$|[\s_-])""", re.X | re.I)
+# Names that tell what a layout has, such as has-sidebar.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[_-]\S*", re.I)
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
-MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+MARKED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 SHORT, LONG = 70, 200       # characters
 FEW, MANY = 0.20, 0.30      # share of stop words
 LINKED = 0.5                # share of characters in links
+# Characters that say as much as three letters: kana, Chinese characters, Hangul.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 @dataclass
@@ -50,20 +54,28 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    marks: int = 0          # forms and elements with a marking class, id or role around it
+    size: int = 0           # length of the text in letters
+    stops: float = 0.0      # share of stop words
+
+
+def _is_mark(names: str) -> bool:
+    return bool(MARKS.search(names) and MARKS.search(LAYOUT.sub("", names)))
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks in order, with their references decoded and white space joined."""
     found: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, aside, article
+    open_: list[tuple[str, bool, bool, int]] = []  # name, aside, article, marks
+    around: list[int] = []  # marks around each article
     block = Block(False, False, False)
     at, links, lower = 0, 0, None
 
     def new(heading: bool = False) -> Block:
         if block.parts:
             found.append(block)
-        aside, article = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-        return Block(aside, article, heading)
+        aside, article, marks = open_[-1][1:] if open_ else (False, False, 0)
+        return Block(aside, article, heading, marks=marks)
 
     while at < len(html):
         tag = TOKEN.search(html, at)
@@ -101,43 +113,67 @@ def blocks_of(html: str) -> list[Block]:
         else:
             if name in ("p", "li", "dt", "dd", "tr", "td", "th") and open_ and open_[-1][0] == name:
                 open_.pop()
-            aside, article = open_[-1][1:] if open_ else (False, False)
-            marked = any(MARKS.search(x.strip("\"'")) for x in MARKED.findall(tag[3]))
-            article = article or name in ("article", "main")
-            aside = aside or name in ASIDE and not (name == "header" and article) or marked and name not in ("html", "body", "article", "main")
-            open_.append((name, aside, article))
+            aside, article, marks = open_[-1][1:] if open_ else (False, False, 0)
+            marked = {kind.lower() for kind, names in MARKED.findall(tag[3]) if _is_mark(names.strip("\"'"))}
+            if name in ("article", "main"):
+                article = True
+                if not aside and not marked:
+                    around.append(marks)
+            elif name not in ("html", "body"):
+                marks += name == "form" or bool(marked)  # a form may be around the whole page
+                aside = aside or name in ASIDE and name != "form" and not (name == "header" and article) or "role" in marked
+            open_.append((name, aside, article, marks))
         links = 0
         block = new(bool(re.fullmatch("h[1-6]", name)) and not tag[1])
     new()
+    layout = min(around, default=0)  # marks around every article of the page
     for x in found:
         x.text = " ".join(unescape("".join(x.parts)).split())
+        x.aside = x.aside or x.marks > layout * x.article
     return [x for x in found if x.text]
 
 
-def _first_pass(block: Block) -> str:
-    """good, bad or short, from the block alone."""
-    size = len(block.text)
+def _measure(block: Block) -> bool:
+    """Sets size and share of stop words; whether the block is long enough to tell, and not aside or mostly links."""
     if block.aside or block.linked > LINKED * sum(map(len, block.parts)):
-        return "bad"
-    if size < SHORT:
-        return "short"
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY or stops >= FEW and size >= LONG:
-        return "good"
-    return "short" if stops >= FEW or block.article else "bad"
+        return False
+    block.size = len(block.text) + (0 if block.text.isascii() else 2 * len(DENSE.findall(block.text)))
+    if block.size >= SHORT:
+        words = block.text.lower().split()
+        block.stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+    return block.size >= SHORT
+
+
+def _first_pass(blocks: list[Block]) -> list[str]:
+    """good, bad or short for each block, from itself and from whether the page is in a known language."""
+    long = [_measure(x) for x in blocks]
+    sizes = [(x.size, x.stops >= FEW) for x, tells in zip(blocks, long, strict=True) if tells]
+    known = 2 * sum(size for size, prose in sizes if prose) >= sum(size for size, _ in sizes)
+
+    def label(block: Block, tells: bool) -> str:
+        if not tells:
+            return "short" if block.size else "bad"
+        if not known or block.stops >= MANY or block.stops >= FEW and block.size >= LONG:
+            return "good"
+        return "short" if block.stops >= FEW or block.article else "bad"
+
+    return list(map(label, blocks, long))
 
 
 def main_text(html: str | None) -> str:
     """The article in a page, its blocks joined by one space; empty if there is none.
 
-    The first pass classifies blocks by place, length, share of stop words and share of links. In the
-    second, a doubtful block takes the label of the nearest decided block in the same part of the
-    page, inside or outside the article element; if two are as near, or none is there, an article
-    keeps it, and so does a heading before good text.
+    The first pass classifies blocks by place, length, share of stop words and share of links. Stop
+    words don't count where most of a page's long text has hardly any, as in a language without a list.
+    In the second, a doubtful block takes the label of the nearest decided block in the same part of
+    the page, inside or outside the article element; if two are as near, or none is there, an article
+    keeps it, and so does a heading before good text. An article without any good block keeps all
+    doubtful ones. Classes and ids that mark surroundings don't count where they are around every
+    article of the page.
     """
     blocks = blocks_of(html or "")
-    first = [_first_pass(x) for x in blocks]
+    first = _first_pass(blocks)
+    doubtful = not any(x.article and label == "good" for x, label in zip(blocks, first, strict=True))
     before, after = [(-1, "")] * len(blocks), [(-1, "")] * len(blocks)
     for order, near in ((range(len(blocks)), before), (range(len(blocks) - 1, -1, -1), after)):
         last = {True: (-1, ""), False: (-1, "")}
@@ -151,7 +187,9 @@ def main_text(html: str | None) -> str:
         label = first[k]
         if label == "short":
             (i, a), (j, b) = before[k], after[k]
-            if x.heading and b == "good" or not a and not b:
+            if x.article and doubtful:
+                label = "good"
+            elif x.heading and b == "good" or not a and not b:
                 label = "good" if b or x.article else "bad"
             elif a and b and k - i == j - k:
                 label = "good" if "good" in (a, b) and (x.article or a == b) else "bad"
