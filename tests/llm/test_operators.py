@@ -254,6 +254,15 @@ def test_archives_round_trip(spark):
     assert captures.find_captures(missing, index).count() == 0
 
 
+def test_every_capture_of_a_page_is_read_back(spark):
+    rows = [(1, "http://a.org/x", f"version {k}") for k in range(2500)] + [(None, None, "one"), (None, None, "two"), (2, "http://a.org/x", "y"), (2, "http://a.org/x", "y")]
+    folder = scratch_path(spark, "archives")
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    index = captures.write_index(captures.write_archives(pages, folder), folder)
+    found = captures.read_records(captures.find_captures(pages, index), ["page_id", "payload"]).collect()
+    assert sorted((r["page_id"] or 0, r["payload"].decode()) for r in found) == sorted((a or 0, text) for a, _, text in rows)
+
+
 def test_benchmark_items(spark):
     items = {k: prose(1000 + k, 14 + k) for k in range(40)}
     rng, texts, edited = random.Random(3), {}, {}

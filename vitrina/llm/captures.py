@@ -8,7 +8,7 @@ import json
 import struct
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -168,31 +168,34 @@ class IndexReader:
         self.blocks = [_order(*x[:2]) for x in self.directory]
         self.file, self.block = file, None
 
-    def find(self, key: str, page_id: int | None) -> tuple[str, int, int] | None:
-        """Archive, offset and length of a capture, or None."""
+    def find(self, key: str, page_id: int | None) -> list[tuple[str, int, int]]:
+        """Archive, offset and length of every capture under a key and page_id; they may fill several blocks."""
         wanted = _order(key, page_id)
         if (k := bisect_right(self.starts, wanted)) == 0:
-            return None
+            return []
         if self.files[k - 1][1] != self.file:
             self._open(self.files[k - 1][1])
-        k = bisect_right(self.blocks, wanted) - 1
-        if k != self.block:
-            at, length = self.directory[k][2:]
-            lines = map(json.loads, zlib.decompress(self.source.read_at(length, at)).split(b"\n"))
-            self.block, self.lines = k, {_order(*x[:2]): tuple(x[2:]) for x in lines}
-        return self.lines.get(wanted)
+        found = []
+        for k in range(max(bisect_left(self.blocks, wanted) - 1, 0), bisect_right(self.blocks, wanted)):
+            if k != self.block:
+                at, length = self.directory[k][2:]
+                self.block, self.lines = k, {}
+                for x in map(json.loads, zlib.decompress(self.source.read_at(length, at)).split(b"\n")):
+                    self.lines.setdefault(_order(*x[:2]), []).append(tuple(x[2:]))
+            found += self.lines.get(wanted, [])
+        return found
 
 
 def _find(batches: Iterator[pa.RecordBatch], files: list[tuple[str, int | None, str]]) -> Iterator[pa.RecordBatch]:
     reader = IndexReader(files)
     for batch in batches:
-        found = [x for row in zip(*(x.to_pylist() for x in batch.columns), strict=True) if (x := reader.find(*row))]
+        found = [x for row in zip(*(x.to_pylist() for x in batch.columns), strict=True) for x in reader.find(*row)]
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))],
                                          ["file", "offset", "length"])
 
 
 def find_captures(wanted: DataFrame, index: DataFrame) -> DataFrame:
-    """file, offset and length of the ``wanted`` captures (url, page_id) that the index has.
+    """file, offset and length of all captures that the index has of the ``wanted`` pages (url, page_id).
 
     The names of the index files, one for each task that wrote it, go to every task; directories and
     blocks are read when needed, and each once, as the captures are looked up in order.
