@@ -17,10 +17,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import prepare, read_table, scratch_path, written
+from vitrina.llm.common import prepare, read_table, reading_tasks, scratch_path, written
 
 LINES = 1000                       # captures in an index block
 DATE = "1970-01-01T00:00:00Z"      # for pages without a capture time
+LINE_BYTES = 500                   # about what a look-up reads of the index
 _FOOTER = struct.Struct("<QQ")
 _ADDRESS = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
 _KINDS = {"page_id": ("bigint", pa.int64()), "url": ("string", pa.string()), "payload": ("binary", pa.binary()),
@@ -203,7 +204,8 @@ def find_captures(wanted: DataFrame, index: DataFrame) -> DataFrame:
     prepare(wanted.sparkSession)
     files = [tuple(x) for x in index.select("key", "page_id", "file").toLocalIterator()]
     keys = wanted.select(address_key(F.col("url")).alias("key"), F.col("page_id").cast("bigint").alias("page_id")).distinct()
-    return (keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    keys = written(keys, "wanted")
+    return (keys.repartitionByRange(reading_tasks(wanted.sparkSession, LINE_BYTES * keys.count()), "key", "page_id").sortWithinPartitions("key", "page_id")
             .mapInArrow(partial(_find, files=files), "file string, offset bigint, length bigint"))
 
 
@@ -241,7 +243,9 @@ def read_records(captures: DataFrame, columns: list[str] | None = None) -> DataF
     """
     prepare(captures.sparkSession)
     columns = columns or list(_KINDS)
-    return (captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    captures = written(captures.select("file", "offset", "length"), "places")
+    tasks = reading_tasks(captures.sparkSession, captures.agg(F.sum("length")).first()[0] or 0)
+    return (captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(partial(_read, columns=columns), ", ".join(f"{c} {_KINDS[c][0]}" for c in columns)))
 
 

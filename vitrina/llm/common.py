@@ -61,6 +61,14 @@ def written(df: DataFrame, label: str, instead_of: DataFrame | None = None) -> D
     return df
 
 
+def reading_tasks(spark: SparkSession, size: int, each: int = 64 << 20) -> int:
+    """How many tasks should read ``size`` bytes that the rows of a table only name.
+
+    Spark merges tasks by the bytes of their rows, which say nothing here; it leaves a given number alone.
+    """
+    return max(-(-size // each), min(spark.sparkContext.defaultParallelism, -(-size // (1 << 20))), 1)
+
+
 def word_array(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     blanks = F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES))

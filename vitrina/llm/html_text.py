@@ -36,7 +36,8 @@ MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|
 # Names that tell what a layout has, such as has-sidebar.
 LAYOUT = re.compile(r"\b(?:has|with|without|no)[_-]\S*", re.I)
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
+# A quote that is never closed ends with its tag. Every start of a tag matches, so that no text is searched twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:["'][^>]*)?(?:>|$)""", re.S)
 MARKED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 SHORT, LONG = 70, 200       # characters

@@ -20,7 +20,7 @@ ROWS_PER_GROUP = 1000   # pieces of one length that are numbered together
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, capacity: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    tokenizer, end = shared_tokenizer(path), np.array([END], "<u4").tobytes()
+    tokenizer, end = shared_tokenizer(path, special=True), np.array([END], "<u4").tobytes()
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, ids in zip(batch.column(0), tokenizer.encode(batch.column(1).to_pylist()), strict=True):
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     """The documents' token ids, each ended by id 0, cut only where longer than ``capacity``.
 
     Returns doc_id, piece, start, length, ids_crc32 and ids (little-endian 32-bit). A null or empty
-    text is the one id 0. Every row of ``docs`` (doc_id, text) gives its own pieces.
+    text is the one id 0. The name of a special token in a text is that token. Every row of ``docs`` (doc_id, text) gives its own pieces.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -12,17 +12,24 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import prepare, read_table, scratch_path, written
+from vitrina.llm.common import prepare, read_table, reading_tasks, scratch_path, written
 from vitrina.llm.tokens import WordTokenizer, default_tokenizer
 
 SEPARATOR = 49407        # <|endoftext|>; no text gives this id
-ITEM = "<u2"             # ids in a file: little-endian, 16 bits
 BLOCK = 4 << 20          # bytes of a file that are searched at once
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, separator: int) -> Iterator[pa.RecordBatch]:
+def id_bytes(tokenizer: str | None = None) -> int:
+    """Bytes of an id in a file: two, or four for a vocabulary that needs them."""
+    from tokenizers import Tokenizer
+
+    ids = Tokenizer.from_file(tokenizer or default_tokenizer()).get_vocab(with_added_tokens=True).values()
+    return 2 if max(ids) < 1 << 16 else 4
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, separator: int, width: int) -> Iterator[pa.RecordBatch]:
     tokenizer, store, out = WordTokenizer(path), None, None
-    end, position = np.array([separator], ITEM).tobytes(), 0
+    end, position = np.array([separator], f"<u{width}").tobytes(), 0
     try:
         for batch in batches:
             if out is None and len(batch):
@@ -31,7 +38,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, separator:
                 name = f"{uuid.uuid4().hex}.bin"  # a task that runs again writes a new file
                 out = store.open_output_stream(f"{root}/{name}")
             for ids in tokenizer.encode(batch.column(1).to_pylist()):
-                out.write(np.frombuffer(ids, "<u4").astype(ITEM).tobytes() + end)
+                out.write(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() + end)
             n = len(batch)
             if n:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f"{folder}/{name}"] * n),
@@ -45,12 +52,13 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, separator:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, separator: int = SEPARATOR) -> DataFrame:
     """Writes the token ids of ``docs`` (doc_id, text) to flat files in ``folder``, a URI.
 
-    Each document is followed by ``separator``. A file has nothing else. Returns where each row went:
+    Each document is followed by ``separator``. A file has nothing else. Ids are little-endian, of
+    ``id_bytes`` each. Returns where each row went:
     doc_id, file, and position among the file's documents. A null text is an empty document.
     """
     prepare(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    write = partial(_write, folder=folder, path=tokenizer or default_tokenizer(), separator=separator)
+    write = partial(_write, folder=folder, path=tokenizer or default_tokenizer(), separator=separator, width=id_bytes(tokenizer))
     return written(docs.select("doc_id", "text").mapInArrow(write, f"doc_id {kind}, file string, position bigint"), "positions")
 
 
@@ -64,13 +72,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Record
                                               pa.array([size] * len(starts), pa.int64())], ["file", "start", "size"])
 
 
-def _search(batches: Iterator[pa.RecordBatch], block: int, separator: int) -> Iterator[pa.RecordBatch]:
-    width = np.dtype(ITEM).itemsize
+def _search(batches: Iterator[pa.RecordBatch], block: int, separator: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, start, size in zip(*(x.to_pylist() for x in batch.columns), strict=True):
             store, path = fs.FileSystem.from_uri(file)
             with store.open_input_file(path) as source:
-                ids = np.frombuffer(source.read_at(min(block, size - start), start), ITEM)
+                ids = np.frombuffer(source.read_at(min(block, size - start), start), f"<u{width}")
             ends = np.flatnonzero(ids == separator) + start // width
             if start + block >= size and ids[-1] != separator:
                 ends = np.append(ends, size // width)
@@ -78,8 +85,8 @@ def _search(batches: Iterator[pa.RecordBatch], block: int, separator: int) -> It
                                              ["file", "start", "ends"])
 
 
-def token_counts(files: DataFrame, separator: int = SEPARATOR, block: int = BLOCK) -> DataFrame:
-    """Tokens of every document in flat token ``files`` (a column of URIs).
+def token_counts(files: DataFrame, separator: int = SEPARATOR, block: int = BLOCK, width: int = 2) -> DataFrame:
+    """Tokens of every document in flat token ``files`` (a column of URIs) with ids of ``width`` bytes.
 
     Blocks of the files are searched for separators on their own. A prefix scan over the blocks of a
     file then tells each how many documents end before it, and where the last one does, which gives
@@ -87,13 +94,14 @@ def token_counts(files: DataFrame, separator: int = SEPARATOR, block: int = BLOC
     n_tokens, without separators. Tokens after the last separator are a document too. Files named
     twice count once; an empty file has no document.
     """
-    if block % np.dtype(ITEM).itemsize:
+    if block % width:
         raise ValueError("a block must hold whole ids")
     prepare(files.sparkSession)
-    starts = (files.select(F.col(files.columns[0]).alias("file")).where("file IS NOT NULL").distinct()
-              .mapInArrow(partial(_blocks, block=block), "file string, start bigint, size bigint"))
-    found = written(starts.repartition("file", "start").mapInArrow(
-        partial(_search, block=block, separator=separator), "file string, start bigint, ends array<bigint>"), "separators")
+    starts = written(files.select(F.col(files.columns[0]).alias("file")).where("file IS NOT NULL").distinct()
+              .mapInArrow(partial(_blocks, block=block), "file string, start bigint, size bigint"), "blocks")
+    size = starts.agg(F.sum(F.least(F.col("size") - F.col("start"), F.lit(block)))).first()[0] or 0
+    found = written(starts.repartition(reading_tasks(files.sparkSession, size), "file", "start").mapInArrow(
+        partial(_search, block=block, separator=separator, width=width), "file string, start bigint, ends array<bigint>"), "separators")
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     sums = found.select("file", "start", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last")).select(
         "file", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"),
@@ -109,5 +117,5 @@ def token_counts(files: DataFrame, separator: int = SEPARATOR, block: int = BLOC
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Tokens of each of the corpus' documents, counted in the flat files that training reads."""
     docs = write_token_files(read_table(spark, folder, "documents"), scratch_path(spark, "tokens"), tokenizer)
-    counts = token_counts(docs.select("file").distinct())
+    counts = token_counts(docs.select("file").distinct(), width=id_bytes(tokenizer))
     return docs.join(counts, ["file", "position"]).select("doc_id", "n_tokens")

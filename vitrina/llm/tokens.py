@@ -37,15 +37,18 @@ class WordTokenizer:
 
     White space then cuts a text into words with ids of their own, and a word into its stem and the
     ASCII marks after it. Most words and stems of a corpus come again and again, so each is encoded
-    once and looked up after that.
+    once and looked up after that. With ``special``, the names of special tokens in a text give these
+    tokens; else they are text like any other.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [*_ODD, *(x.content for x in added if special)]  # texts with these are encoded in one piece
         self.cache = _Cache()
         letters = string.ascii_lowercase
         self.any_case = len(set(self._encode([letters.upper(), letters]))) == 1
@@ -86,7 +89,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for a null text."""
-        odd = {k for k, text in enumerate(texts) if text and any(x in text for x in _ODD)}
+        odd = {k for k, text in enumerate(texts) if text and any(x in text for x in self.whole)}
         plain = pa.array(["" if k in odd else text or "" for k, text in enumerate(texts)], pa.large_string())
         words = pc.utf8_split_whitespace(plain)
         coded = words.flatten().dictionary_encode()
@@ -103,6 +106,6 @@ class WordTokenizer:
 
 
 @cache
-def shared_tokenizer(path: str) -> WordTokenizer:
+def shared_tokenizer(path: str, special: bool = False) -> WordTokenizer:
     """The tokenizer of a file, kept with its words for the next tasks of this process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, special)
