@@ -56,7 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write intermediate tables or streaming checkpoints put them here,
     so they survive the loss of an executor. On a cluster the folder is the cluster's
-    setting and must be set. Only a local-mode session (one machine, as in tests) that
+    setting and must be set. A folder without a scheme is completed by the file system that
+    Spark takes it to be on, so that code which opens files itself finds the same folder.
+    Only a local-mode session (one machine, as in tests) that
     has none gets a fresh scratch folder of its own.
     """
     sc = spark.sparkContext
@@ -66,7 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
         folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder all executors share")
-    return folder.rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
 _SHIPPED: set[str] = set()
