@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vitrina.plans import etl
-from vitrina.plans.star import STAR_TABLES, Star
+from vitrina.plans.star import STAR_TABLES, Star, read_written
 from vitrina.sources import SOURCE_TABLES
 
 
@@ -19,9 +19,9 @@ def test_reload_counts_rerun_and_audit(spark, tmp_path):
     counts = {r["tabla"]: r["filas"] for r in etl.full_reload(spark, folder, warehouse).collect()}
     star = Star.from_sources(spark, folder)
     assert counts == {t: star.table(t).count() for t in STAR_TABLES}
-    first = {t: sorted(map(tuple, spark.read.parquet(f"{warehouse}/{t}").collect()), key=repr) for t in STAR_TABLES}
+    first = {t: sorted(map(tuple, read_written(spark, warehouse, t).collect()), key=repr) for t in STAR_TABLES}
     etl.full_reload(spark, folder, warehouse)
-    second = {t: sorted(map(tuple, spark.read.parquet(f"{warehouse}/{t}").collect()), key=repr) for t in STAR_TABLES}
+    second = {t: sorted(map(tuple, read_written(spark, warehouse, t).collect()), key=repr) for t in STAR_TABLES}
     assert first == second
     audit = etl.AuditLog(spark, f"{warehouse}/_etl_logs").read()
     runs = audit.where(F.col("proceso") == etl.FULL_RUN).collect()

@@ -10,6 +10,7 @@ from vitrina.functions.columns import (
     ratio_half_up,
     ratio_pct,
     upper_keep,
+    utc_date,
 )
 
 __all__ = [
@@ -21,5 +22,5 @@ __all__ = [
     "pct_half_up",
     "ratio_half_up",
     "ratio_pct",
-    "upper_keep",
+    "upper_keep", "utc_date",
 ]

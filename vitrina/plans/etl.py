@@ -34,8 +34,11 @@ from pyspark.sql.types import (
 )
 
 from vitrina.plans.common import combine_rows
-from vitrina.operators.keys import key_collisions
-from vitrina.plans.star import DIMENSIONS, FACTS, STAR_TABLES, SURROGATE_KEYS, Star, sales_lines
+from vitrina.functions import utc_date
+from vitrina.operators.keys import key_collisions, move_clashes
+from vitrina.plans.star import (
+    DIMENSIONS, FACTS, MONTH, NATURAL_KEYS, STAR_TABLES, SURROGATE_KEYS, Star, read_written, sales_lines,
+)
 from vitrina.sources import SOURCE_TABLES, Sources
 
 AUDIT_SCHEMA = StructType([
@@ -56,6 +59,12 @@ AUDIT_SCHEMA = StructType([
 
 FULL_RUN = "ETL_COMPLETO"
 
+# Tables that a warehouse keeps by month.
+MONTHLY = ("dim_sesion", *FACTS)
+
+# Folder, in a warehouse, of the keys of members that had to make room for others.
+KEY_MAP = "_claves"
+
 
 class PrerequisiteError(RuntimeError):
     """The reload stopped before writing because a prerequisite check failed."""
@@ -116,10 +125,10 @@ class AuditLog:
             self.user = "desconocido"
 
     def write(self, proceso: str, tabla: str | None, started: dt.datetime, extracted: int = 0, inserted: int = 0,
-              errors: int = 0, estado: str = "EXITOSO", mensaje: str | None = None) -> None:
+              errors: int = 0, estado: str = "EXITOSO", mensaje: str | None = None, updated: int = 0) -> None:
         ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = (self.run_id, proceso, tabla, started, ended, (ended - started).total_seconds(), int(extracted),
-               int(inserted), 0, int(errors), estado, mensaje, self.user)
+               int(inserted), int(updated), int(errors), estado, mensaje, self.user)
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.folder)
 
     def read(self) -> DataFrame:
@@ -159,27 +168,53 @@ def _dropped(sources: Sources, name: str) -> DataFrame | None:
     return None
 
 
-def write_table(df: DataFrame, path: str, name: str) -> tuple[int, int]:
-    """Write one target whole; return (rows written, rows flagged) from observed metrics."""
+def month_of(name: str) -> F.Column:
+    """The month (yyyymm) in which a row of a monthly table lies."""
+    day = utc_date("fecha_hora_evento")
+    return F.year(day) * 100 + F.month(day) if name == "dim_sesion" else F.expr("int(tiempo_key div 100)")
+
+
+def write_table(df: DataFrame, path: str, name: str, by_month: bool = False, replace: str = "static") -> tuple[int, int]:
+    """Write one target; return (rows written, rows flagged) from observed metrics.
+
+    ``by_month`` splits it into months, whose rows are first gathered into files of even size. With
+    ``replace="dynamic"`` only the months that ``df`` has are replaced.
+    """
     metrics = [F.count(F.lit(1)).alias("rows")]
     err = _error_measure(name)
     if err is not None:
         metrics.append(err.alias("errors"))
     obs = Observation(f"load_{name}")
     observed = df.observe(obs, *metrics)
+    if by_month:
+        observed = observed.withColumn(MONTH, month_of(name)).hint("rebalance", MONTH)
     if name in FACTS:
-        observed = observed.sortWithinPartitions("tiempo_key")
-    observed.write.mode("overwrite").parquet(path)
+        observed = observed.sortWithinPartitions(*[MONTH] * by_month, "tiempo_key")
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", replace)
+    (writer.partitionBy(MONTH) if by_month else writer).parquet(path)
     got = obs.get
     return int(got.get("rows", 0)), int(got.get("errors", 0) or 0)
 
 
-def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_folder: str | None = None,
+def write_key_map(spark: SparkSession, warehouse: str, moved: dict[str, dict[int, int]]) -> None:
+    rows = [(name, member, key) for name, keys in moved.items() for member, key in keys.items()]
+    spark.createDataFrame(rows, "dimension string, miembro bigint, clave int").coalesce(1).write.mode("overwrite").parquet(f"{warehouse}/{KEY_MAP}")
+
+
+def read_key_map(spark: SparkSession, warehouse: str) -> dict[str, dict[int, int]]:
+    """By dimension, the keys of members that had to make room for others (a handful)."""
+    moved: dict[str, dict[int, int]] = {}
+    for name, member, key in spark.read.parquet(f"{warehouse}/{KEY_MAP}").toLocalIterator():
+        moved.setdefault(name, {})[member] = key
+    return moved
+
+
+def full_reload(spark: SparkSession, source: str | Sources, warehouse: str, audit_folder: str | None = None,
                 parallel: int = 4) -> DataFrame:
-    """Run the whole reload; return (tabla, filas) of the written targets."""
+    """Run the whole reload of an extract folder or other sources; return (tabla, filas) of the written targets."""
     warehouse = warehouse.rstrip("/")
     audit = AuditLog(spark, audit_folder or f"{warehouse}/_etl_logs")
-    sources = Sources(spark, source_folder)
+    sources = source if isinstance(source, Sources) else Sources(spark, source)
     run_start = _now()
     started = _now()
     checks = validate_pre(sources).collect()
@@ -194,38 +229,43 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
     audit.write("VALIDACION_PREVIA", None, started, extracted=sum(r["filas"] for r in checks), mensaje=note)
     source_rows = {r["tabla"]: r["filas"] for r in checks}
 
-    star = Star.from_sources(spark, source_folder)
+    moved: dict[str, dict[int, int]] = {}
 
     def load(name: str) -> tuple[int, int]:
         started_at[name] = _now()
-        rows, flagged = write_table(star.table(name), f"{warehouse}/{name}", name)
+        rows, flagged = write_table(Star(spark, sources, moved_keys=moved).table(name), f"{warehouse}/{name}", name, name in MONTHLY)
         if name in SURROGATE_KEYS:
-            clashes = key_collisions(spark.read.parquet(f"{warehouse}/{name}"), SURROGATE_KEYS[name]).first()[0]
-            if clashes:
-                raise RuntimeError(f"{name}: {clashes} surrogate keys shared by different members")
+            members = spark.read.parquet(f"{warehouse}/{name}")
+            if key_collisions(members, SURROGATE_KEYS[name]).first()[0]:
+                moved[name] = move_clashes(members, NATURAL_KEYS[name], {})
+                write_table(Star(spark, sources, moved_keys=moved).table(name), f"{warehouse}/{name}", name)
         dropped = _dropped(sources, name)
         if dropped is not None:
             flagged = int(dropped.first()["n"])
         return rows, flagged
 
-    # The fourteen targets are independent (facts compute their own keys), so a few
-    # are built at once; audit rows are written here, one per finished step.
+    # Facts compute their own keys, so that only members with moved keys must be known before. The
+    # targets are independent otherwise, and a few are built at once; audit rows are written here,
+    # one per finished step.
     total_in, failure = 0, None
     started_at = {name: _now() for name in STAR_TABLES}
+    keyed = tuple(SURROGATE_KEYS)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = {pool.submit(load, name): name for name in STAR_TABLES}
-        for future in as_completed(futures):
-            name = futures[future]
-            step = "CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS"
-            try:
-                rows, flagged = future.result()
-            except Exception as exc:
-                failure = failure or (name, exc)
-                audit.write(step, name, started_at[name], estado="ERROR", mensaje=str(exc))
-                continue
-            total_in += rows
-            audit.write(step, name, started_at[name], extracted=source_rows.get(_step_source(name), 0),
-                        inserted=rows, errors=flagged)
+        for names in (keyed, [x for x in STAR_TABLES if x not in keyed]):
+            futures = {pool.submit(load, name): name for name in names}
+            for future in as_completed(futures):
+                name = futures[future]
+                step = "CARGA_DIMENSION" if name in DIMENSIONS else "CARGA_HECHOS"
+                try:
+                    rows, flagged = future.result()
+                except Exception as exc:
+                    failure = failure or (name, exc)
+                    audit.write(step, name, started_at[name], estado="ERROR", mensaje=str(exc))
+                    continue
+                total_in += rows
+                audit.write(step, name, started_at[name], extracted=source_rows.get(_step_source(name), 0),
+                            inserted=rows, errors=flagged)
+    write_key_map(spark, warehouse, moved)
     if failure is not None:
         name, exc = failure
         audit.write(FULL_RUN, None, run_start, estado="ERROR", mensaje=f"{name}: {exc}")
@@ -248,7 +288,7 @@ def full_reload(spark: SparkSession, source_folder: str, warehouse: str, audit_f
 def written_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """(tabla, filas) of the star tables in a warehouse folder, in load order."""
     warehouse = warehouse.rstrip("/")
-    parts = [spark.read.parquet(f"{warehouse}/{n}").agg(F.count(F.lit(1)).alias("filas")).select(
+    parts = [read_written(spark, warehouse, n).agg(F.count(F.lit(1)).alias("filas")).select(
         F.lit(n).alias("tabla"), "filas") for n in STAR_TABLES]
     out = parts[0]
     for p in parts[1:]:

@@ -42,6 +42,12 @@ BROWSER_KIND = "Web"
 # Year before which a stored purchase date is a placeholder, not a date.
 FIRST_VALID_YEAR = 1753
 
+# Column by which the largest written tables are split into months.
+MONTH = "mes_key"
+
+# Keys of members that had to make room for others, by the hash of the member.
+Moved = dict[int, int] | None
+
 _MEASURES_ZERO_WHEN_NULL = (
     "precio_unitario", "costo_unitario", "descuento_porcentaje", "descuento_monto",
     "subtotal", "impuesto", "monto_total", "margen",
@@ -149,18 +155,18 @@ def _device_triples(df: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_dispositivo(eventos_web: DataFrame, busquedas_web: DataFrame) -> DataFrame:
+def build_dim_dispositivo(eventos_web: DataFrame, busquedas_web: DataFrame, moved: Moved = None) -> DataFrame:
     triples = _device_triples(eventos_web).union(_device_triples(busquedas_web)).distinct()
-    return with_key(triples, "dispositivo_id", ["tipo_dispositivo", "dispositivo", "sistema_operativo"])
+    return with_key(triples, "dispositivo_id", ["tipo_dispositivo", "dispositivo", "sistema_operativo"], moved)
 
 
-def build_dim_navegador(eventos_web: DataFrame, busquedas_web: DataFrame) -> DataFrame:
+def build_dim_navegador(eventos_web: DataFrame, busquedas_web: DataFrame, moved: Moved = None) -> DataFrame:
     def names(df: DataFrame) -> DataFrame:
         return df.where(F.col("navegador").isNotNull()).select(upper_keep("navegador").alias("navegador"))
 
     browsers = names(eventos_web).union(names(busquedas_web)).distinct()
     browsers = browsers.withColumn("tipo_navegador", F.lit(BROWSER_KIND))
-    return with_key(browsers, "navegador_id", ["navegador"])
+    return with_key(browsers, "navegador_id", ["navegador"], moved)
 
 
 def event_category(event_type: F.Column) -> F.Column:
@@ -168,7 +174,7 @@ def event_category(event_type: F.Column) -> F.Column:
     return F.when(event_type.contains("VENTA") | event_type.contains("COMPRA"), F.lit("Transacción")).otherwise(F.lit("Navegación"))
 
 
-def build_dim_tipo_evento(eventos_web: DataFrame) -> DataFrame:
+def build_dim_tipo_evento(eventos_web: DataFrame, moved: Moved = None) -> DataFrame:
     types = eventos_web.where(F.col("tipo_evento").isNotNull()).select(
         upper_keep("tipo_evento").alias("tipo_evento")).distinct()
     t = F.col("tipo_evento")
@@ -178,10 +184,10 @@ def build_dim_tipo_evento(eventos_web: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("descripcion"),
         F.when(t.contains("COMPLETADA"), 1).otherwise(0).alias("es_conversion"),
     )
-    return with_key(types, "tipo_evento_id", ["tipo_evento"])
+    return with_key(types, "tipo_evento_id", ["tipo_evento"], moved)
 
 
-def build_dim_estado_venta(ventas: DataFrame) -> DataFrame:
+def build_dim_estado_venta(ventas: DataFrame, moved: Moved = None) -> DataFrame:
     states = ventas.where(F.col("estado_venta").isNotNull()).select(
         upper_keep("estado_venta").alias("estado_venta")).distinct()
     s = F.col("estado_venta")
@@ -190,10 +196,10 @@ def build_dim_estado_venta(ventas: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("descripcion"),
         F.when(s.contains("CANCELADA") | s.contains("ANULADA"), 0).otherwise(1).alias("es_exitosa"),
     )
-    return with_key(states, "estado_venta_id", ["estado_venta"])
+    return with_key(states, "estado_venta_id", ["estado_venta"], moved)
 
 
-def build_dim_metodo_pago(ventas: DataFrame) -> DataFrame:
+def build_dim_metodo_pago(ventas: DataFrame, moved: Moved = None) -> DataFrame:
     methods = ventas.where(F.col("metodo_pago").isNotNull()).select(
         upper_keep("metodo_pago").alias("metodo_pago")).distinct()
     m = F.col("metodo_pago")
@@ -204,7 +210,7 @@ def build_dim_metodo_pago(ventas: DataFrame) -> DataFrame:
         .when(m.contains("SINPE") | m.contains("TRANSFERENCIA"), F.lit("Transferencia"))
         .otherwise(F.lit("Digital")).alias("tipo_pago"),
     )
-    return with_key(methods, "metodo_pago_id", ["metodo_pago"])
+    return with_key(methods, "metodo_pago_id", ["metodo_pago"], moved)
 
 
 def build_dim_sesion(eventos_web: DataFrame) -> DataFrame:
@@ -237,7 +243,7 @@ def sales_lines(detalles_venta: DataFrame, ventas: DataFrame, clientes: DataFram
     return lines.join(clients, lines.v_cliente_id == clients.c_cliente_id)
 
 
-def build_fact_ventas(lines: DataFrame) -> DataFrame:
+def build_fact_ventas(lines: DataFrame, moved: dict[str, dict[int, int]] = {}) -> DataFrame:
     """Sales fact rows from joined lines; status and payment keys come from the text itself."""
     measures = [F.coalesce(F.col(m), F.lit(0).cast(lines.schema[m].dataType)).alias(m) for m in _MEASURES_ZERO_WHEN_NULL]
     status, method = upper_keep("estado_venta"), upper_keep("metodo_pago")
@@ -246,8 +252,8 @@ def build_fact_ventas(lines: DataFrame) -> DataFrame:
         "producto_id",
         F.col("v_cliente_id").alias("cliente_id"),
         "provincia_id", "canton_id", "distrito_id", "almacen_id",
-        F.when(status.isNotNull(), stable_key(status)).otherwise(F.lit(0)).alias("estado_venta_id"),
-        F.when(method.isNotNull(), stable_key(method)).otherwise(F.lit(0)).alias("metodo_pago_id"),
+        F.when(status.isNotNull(), stable_key(status, moved=moved.get("dim_estado_venta"))).otherwise(F.lit(0)).alias("estado_venta_id"),
+        F.when(method.isNotNull(), stable_key(method, moved=moved.get("dim_metodo_pago"))).otherwise(F.lit(0)).alias("metodo_pago_id"),
         "venta_id", "detalle_venta_id",
         F.coalesce("cantidad", F.lit(0)).cast("int").alias("cantidad"),
         *measures,
@@ -256,12 +262,13 @@ def build_fact_ventas(lines: DataFrame) -> DataFrame:
     )
 
 
-def device_key() -> F.Column:
-    return stable_key(upper_keep("tipo_dispositivo"), upper_keep("dispositivo"), upper_keep("sistema_operativo"))
+def device_key(moved: dict[str, dict[int, int]] = {}) -> F.Column:
+    return stable_key(upper_keep("tipo_dispositivo"), upper_keep("dispositivo"), upper_keep("sistema_operativo"),
+                      moved=moved.get("dim_dispositivo"))
 
 
-def browser_key() -> F.Column:
-    return stable_key(upper_keep("navegador"))
+def browser_key(moved: dict[str, dict[int, int]] = {}) -> F.Column:
+    return stable_key(upper_keep("navegador"), moved=moved.get("dim_navegador"))
 
 
 def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
@@ -271,7 +278,8 @@ def web_events_keyable(eventos_web: DataFrame) -> DataFrame:
 
 
 def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = True,
-                                  keep: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> DataFrame:
+                                  keep: tuple[str, ...] = (), texts: tuple[str, ...] = (),
+                                  moved: dict[str, dict[int, int]] = {}) -> DataFrame:
     """Web-event fact rows; keys are computed from the event's own values (no lookup join).
 
     ``keep`` names source columns to carry along, ``texts`` those to carry in upper case. Copies agree
@@ -280,9 +288,9 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = Tr
     fact = web_events_keyable(eventos_web).select(
         date_key("fecha_hora_evento").alias("tiempo_key"),
         "cliente_id", "producto_id",
-        device_key().alias("dispositivo_id"),
-        browser_key().alias("navegador_id"),
-        stable_key(upper_keep("tipo_evento")).alias("tipo_evento_id"),
+        device_key(moved).alias("dispositivo_id"),
+        browser_key(moved).alias("navegador_id"),
+        stable_key(upper_keep("tipo_evento"), moved=moved.get("dim_tipo_evento")).alias("tipo_evento_id"),
         "evento_id",
         F.col("numero_evento_en_sesion").alias("numero_evento_sesion"),
         "venta_id", "tiempo_pagina_segundos",
@@ -294,15 +302,15 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = Tr
     return one_per_id(fact, "evento_id", *keep, *texts) if deduplicate else fact
 
 
-def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
+def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = (), moved: dict[str, dict[int, int]] = {}) -> DataFrame:
     """Search fact rows; ``texts`` are carried along as for web events."""
     searches = busquedas_web.where(F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull())
     fact = searches.select(
         date_key("fecha_hora_busqueda").alias("tiempo_key"),
         "cliente_id",
         F.col("producto_visualizado_id").alias("producto_id"),
-        device_key().alias("dispositivo_id"),
-        browser_key().alias("navegador_id"),
+        device_key(moved).alias("dispositivo_id"),
+        browser_key(moved).alias("navegador_id"),
         "busqueda_id", "venta_id", "cantidad_resultados",
         F.lit(1).alias("total_busquedas"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
@@ -312,13 +320,20 @@ def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = ())
     return one_per_id(fact, "busqueda_id", *texts)
 
 
+def read_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A written star table without the column that tells its months apart."""
+    return spark.read.parquet(f"{warehouse}/{name}").drop(MONTH)
+
+
 class Star:
     """The star schema as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, sources: Sources | None = None, warehouse: str | None = None):
+    def __init__(self, spark: SparkSession, sources: Sources | None = None, warehouse: str | None = None,
+                 moved_keys: dict[str, dict[int, int]] | None = None):
         self.spark = spark
         self.sources = sources
         self.warehouse = warehouse
+        self.moved_keys = moved_keys or {}  # by dimension: keys of members that couldn't keep theirs
 
     @classmethod
     def from_sources(cls, spark: SparkSession, folder: str) -> "Star":
@@ -331,7 +346,7 @@ class Star:
     def _written(self, name: str) -> DataFrame | None:
         if self.warehouse is None:
             return None
-        return self.spark.read.parquet(f"{self.warehouse}/{name}")
+        return read_written(self.spark, self.warehouse, name)
 
     def table(self, name: str) -> DataFrame:
         if name not in STAR_TABLES:
@@ -368,23 +383,25 @@ class Star:
 
     @cached_property
     def dim_dispositivo(self) -> DataFrame:
-        return self._written("dim_dispositivo") or build_dim_dispositivo(self.src.eventos_web, self.src.busquedas_web)
+        return self._written("dim_dispositivo") or build_dim_dispositivo(
+            self.src.eventos_web, self.src.busquedas_web, self.moved_keys.get("dim_dispositivo"))
 
     @cached_property
     def dim_navegador(self) -> DataFrame:
-        return self._written("dim_navegador") or build_dim_navegador(self.src.eventos_web, self.src.busquedas_web)
+        return self._written("dim_navegador") or build_dim_navegador(
+            self.src.eventos_web, self.src.busquedas_web, self.moved_keys.get("dim_navegador"))
 
     @cached_property
     def dim_tipo_evento(self) -> DataFrame:
-        return self._written("dim_tipo_evento") or build_dim_tipo_evento(self.src.eventos_web)
+        return self._written("dim_tipo_evento") or build_dim_tipo_evento(self.src.eventos_web, self.moved_keys.get("dim_tipo_evento"))
 
     @cached_property
     def dim_estado_venta(self) -> DataFrame:
-        return self._written("dim_estado_venta") or build_dim_estado_venta(self.src.ventas)
+        return self._written("dim_estado_venta") or build_dim_estado_venta(self.src.ventas, self.moved_keys.get("dim_estado_venta"))
 
     @cached_property
     def dim_metodo_pago(self) -> DataFrame:
-        return self._written("dim_metodo_pago") or build_dim_metodo_pago(self.src.ventas)
+        return self._written("dim_metodo_pago") or build_dim_metodo_pago(self.src.ventas, self.moved_keys.get("dim_metodo_pago"))
 
     @cached_property
     def dim_sesion(self) -> DataFrame:
@@ -395,15 +412,16 @@ class Star:
         written = self._written("fact_ventas")
         if written is not None:
             return written
-        return build_fact_ventas(sales_lines(self.src.detalles_venta, self.src.ventas, self.src.clientes))
+        return build_fact_ventas(sales_lines(self.src.detalles_venta, self.src.ventas, self.src.clientes), self.moved_keys)
 
     @cached_property
     def fact_comportamiento_web(self) -> DataFrame:
-        return self._written("fact_comportamiento_web") or build_fact_comportamiento_web(self.src.eventos_web)
+        return self._written("fact_comportamiento_web") or build_fact_comportamiento_web(
+            self.src.eventos_web, moved=self.moved_keys)
 
     @cached_property
     def fact_busquedas(self) -> DataFrame:
-        return self._written("fact_busquedas") or build_fact_busquedas(self.src.busquedas_web)
+        return self._written("fact_busquedas") or build_fact_busquedas(self.src.busquedas_web, moved=self.moved_keys)
 
     def events_with(self, *texts: str) -> DataFrame:
         """Web events with names of their device, browser or event type.
@@ -580,6 +598,10 @@ SURROGATE_KEYS = {
     "dim_dispositivo": "dispositivo_id", "dim_navegador": "navegador_id", "dim_tipo_evento": "tipo_evento_id",
     "dim_estado_venta": "estado_venta_id", "dim_metodo_pago": "metodo_pago_id",
 }
+NATURAL_KEYS = {
+    "dim_dispositivo": ["tipo_dispositivo", "dispositivo", "sistema_operativo"], "dim_navegador": ["navegador"],
+    "dim_tipo_evento": ["tipo_evento"], "dim_estado_venta": ["estado_venta"], "dim_metodo_pago": ["metodo_pago"],
+}
 FACT_REFERENCES = {
     "fact_ventas": {"estado_venta_id": ("dim_estado_venta", ["estado_venta"]),
                     "metodo_pago_id": ("dim_metodo_pago", ["metodo_pago"])},

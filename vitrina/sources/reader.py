@@ -29,6 +29,12 @@ class Sources:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def replace(self, **tables: DataFrame) -> "Sources":
+        """The same sources with other rows in some tables."""
+        other = Sources(self.spark, self.folder)
+        other._cache = self._cache | tables
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.folder, name)

@@ -15,9 +15,11 @@ from vitrina.plans.star import build_fact_comportamiento_web
 from vitrina.streaming.feeds import read_feed, run_to_end
 
 
-def start_web_fact(spark: SparkSession, source_folder: str, output: str, checkpoint: str, once: bool = True):
+def start_web_fact(spark: SparkSession, source_folder: str, output: str, checkpoint: str, once: bool = True,
+                   moved_keys: dict[str, dict[int, int]] | None = None):
+    """``moved_keys`` is the key map of the warehouse whose dimensions the fact is read with."""
     events = read_feed(spark, source_folder, "eventos_web").dropDuplicates(["evento_id"])
-    fact = build_fact_comportamiento_web(events, deduplicate=False)
+    fact = build_fact_comportamiento_web(events, deduplicate=False, moved=moved_keys or {})
     writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start(output)
