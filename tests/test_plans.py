@@ -77,3 +77,10 @@ def test_device_browser_and_type_reports_read_only_the_events_and_once(star, rep
 def test_search_reports_do_not_read_the_events(star):
     for report in (web.searches_by_device, web.searches_by_browser, web.search_counts):
         assert "eventos_web.parquet" not in plan(report(star))
+
+
+@pytest.mark.parametrize("job, column", [
+    (lambda s, f: kpis.kpi_ventas_mensual_job(s, f), "fecha_venta"), (lambda s, f: web.funnel_sesiones_job(s, f), "fecha_hora_evento")])
+def test_month_bounds_reach_the_files(spark, job, column):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert f"LessThan({column}" in plan

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions import money, pct_half_up
-from vitrina.plans.common import DEFAULT_CUTOFF, up_to_month, valid_lines
+from vitrina.plans.common import DEFAULT_CUTOFF, until_month, up_to_month, valid_lines
 from vitrina.plans.star import Star, pct_sql, star_sql
 
 
@@ -21,7 +21,7 @@ def cohort_retention(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte:
 
     A client's purchases are reduced to the months with any before they are counted.
     """
-    bought = up_to_month(valid_lines(star), anio_corte, mes_corte).groupBy("cliente_id", F.expr("tiempo_key div 100 * 100 + 1").alias("mes")).agg(F.lit(1))
+    bought = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte).groupBy("cliente_id", F.expr("tiempo_key div 100 * 100 + 1").alias("mes")).agg(F.lit(1))
     clients = bought.groupBy("cliente_id").agg(F.array_sort(F.collect_list("mes")).alias("meses"))
     active = clients.select(F.col("meses")[0].alias("c"), F.explode("meses").alias("m")).groupBy("c", "m").agg(F.count("*").alias("activos"))
     active = active.select(_day("c").alias("cohorte"), _day("m").alias("mes"), "activos")

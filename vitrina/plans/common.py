@@ -84,6 +84,22 @@ def up_to_month(df: DataFrame, anio: int, mes: int) -> DataFrame:
     return df.where(F.col("tiempo_key") < (month_key(anio, mes) + 1) * 100)
 
 
+def next_month(anio: int, mes: int) -> dt.date:
+    """The first day after a month."""
+    return dt.date(anio + mes // 12, mes % 12 + 1, 1)
+
+
+def until_month(star: Star, anio: int, mes: int) -> Star:
+    """The star with the orders, events and searches in or before the given month."""
+    return star.dated(end=next_month(anio, mes))
+
+
+def between(star: Star, inicio=None, fin=None) -> Star:
+    """The star with the orders, events and searches from ``inicio`` to ``fin``; a missing bound is open."""
+    end = as_date(fin)
+    return star.dated(as_date(inicio), end and end + dt.timedelta(days=1))
+
+
 def as_date(value: str | dt.date | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value

@@ -8,6 +8,9 @@ one row per group. Drill-down and roll-up count lines and include cancelled orde
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,10 +147,11 @@ def _name_codes(df: DataFrame, id_col: str, names: list[str], code: str) -> Data
     """(id_col, code) where ``code`` is the smallest id sharing the row's name tuple.
 
     Rows of one name tuple get one code, so grouping by the code groups by the names
-    exactly, while the shuffled rows carry one integer instead of the name strings.
+    exactly, while the shuffled rows carry one integer instead of the name strings. A name that
+    many ids share is reduced before it is shuffled.
     """
-    w = Window.partitionBy(*names)
-    return df.select(id_col, F.min(id_col).over(w).alias(code))
+    first = df.groupBy(*(F.col(x).alias(f"_{x}") for x in names)).agg(F.min(id_col).alias(code))
+    return df.join(first, reduce(and_, (F.col(x).eqNullSafe(F.col(f"_{x}")) for x in names))).select(id_col, code)
 
 
 def _dice_groups(star: Star, filters: dict | None) -> DataFrame:
@@ -325,9 +329,7 @@ def drill_down(star: Star, dimension: str, level: str | None = None, filters: di
         keyed = lines.groupBy("producto_id").agg(
             F.count(F.lit(1)).alias("transacciones"),
             F.sum("cantidad").cast("bigint").alias("total_cantidad"),
-            F.sum("monto_total").cast("double").alias("total_ventas"),
-            F.sum("margen").cast("double").alias("total_margen"),
-            F.sum("precio_unitario").alias("_p"))
+            F.sum("monto_total").alias("_v"), F.sum("margen").alias("_m"), F.sum("precio_unitario").alias("_p"))
         p = star.dim_producto.select(
             "producto_id", "categoria", F.col("nombre_producto").alias("producto"), "codigo_producto", F.col("precio_unitario").cast("double").alias("precio_unitario"),
             F.col("costo_unitario").cast("double").alias("costo_unitario"))
@@ -335,8 +337,8 @@ def drill_down(star: Star, dimension: str, level: str | None = None, filters: di
         out = keyed.groupBy("categoria", "producto", "codigo_producto", "precio_unitario", "costo_unitario").agg(
             F.sum("transacciones").cast("bigint").alias("transacciones"),
             F.sum("total_cantidad").cast("bigint").alias("total_cantidad"),
-            F.sum("total_ventas").alias("total_ventas"),
-            F.sum("total_margen").alias("total_margen"),
+            money(F.sum("_v")).alias("total_ventas"),
+            money(F.sum("_m")).alias("total_margen"),
             (F.sum("_p").cast("double") / F.sum("transacciones")).alias("precio_promedio"))
         return out.orderBy(F.col("total_ventas").desc(), F.col("codigo_producto").asc())
     raise ValueError(f"unknown drill-down dimension {dimension!r}; expected tiempo, geografia or producto")
@@ -658,7 +660,7 @@ def dice_job(spark, folder, filters=None):
     _dice_rows(_star(spark, folder), filters).write.parquet(f"{run}/result")
     result = spark.read.parquet(f"{run}/result")
     export_csv(result, f"{run}/csv")
-    return result.orderBy(*_dice_order())
+    return result
 
 
 def dice_monthly_job(spark, folder, filters=None):

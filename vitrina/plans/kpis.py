@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import money, pct_half_up, ratio_pct
 from vitrina.plans.common import (
+    between,
+    until_month,
     DEFAULT_CUTOFF,
     apply_member_filters,
     as_date,
@@ -78,7 +80,7 @@ def total_sales(star: Star, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1], filtr
 
 
 def margin(star: Star, inicio=None, fin=None, filtros: dict | None = None) -> DataFrame:
-    lines = in_range(_filtered(star, filtros), inicio, fin)
+    lines = in_range(_filtered(between(star, inicio, fin), filtros), inicio, fin)
     out = lines.agg(F.coalesce(F.sum("margen"), F.lit(0)).alias("_m"),
                     F.coalesce(F.sum("monto_total"), F.lit(0)).alias("_v"))
     return out.select(money("_m").alias("margen_total"),
@@ -93,7 +95,7 @@ def sales_growth(star: Star, periodo: str = "mes", anio_corte: int = DEFAULT_CUT
     """Sales and margin per period with growth over the preceding period (no gap filling)."""
     if periodo not in GROWTH_PERIODS:
         raise ValueError(f"unknown period {periodo!r}; expected one of {GROWTH_PERIODS}")
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     per_day = lines.groupBy("tiempo_key").agg(F.sum("monto_total").alias("v"), F.sum("margen").alias("m"))
     if periodo == "mes":
         keys, label = ["ANIO_CAL", "MES_CAL"], F.format_string("%d-%02d", "ANIO_CAL", "MES_CAL")
@@ -167,7 +169,7 @@ def customer_lifetime_value(star: Star, top_n: int = 100) -> DataFrame:
 
 
 def purchase_frequency(star: Star, inicio=None, fin=None, filtros: dict | None = None) -> DataFrame:
-    per_client = in_range(_filtered(star, filtros), inicio, fin).groupBy("cliente_id").agg(
+    per_client = in_range(_filtered(between(star, inicio, fin), filtros), inicio, fin).groupBy("cliente_id").agg(
         F.countDistinct("venta_id").alias("n"))
     out = per_client.agg(F.avg(F.col("n").cast("double")).alias("f"), F.max("n").alias("mx"), F.min("n").alias("mn"))
     return out.select(F.coalesce("f", F.lit(0.0)).alias("frecuencia_promedio"),
@@ -177,7 +179,7 @@ def purchase_frequency(star: Star, inicio=None, fin=None, filtros: dict | None =
 
 def best_selling_products(star: Star, top_n: int = 10, inicio=None, fin=None,
                           filtros: dict | None = None) -> DataFrame:
-    lines = in_range(_filtered(star, filtros), inicio, fin)
+    lines = in_range(_filtered(between(star, inicio, fin), filtros), inicio, fin)
     per_product = lines.groupBy("producto_id").agg(
         F.sum("cantidad").cast("bigint").alias("unidades_vendidas"), F.sum("monto_total").alias("_v"),
         F.sum("margen").alias("_m"), F.countDistinct("venta_id").alias("num_transacciones"))
@@ -189,7 +191,7 @@ def best_selling_products(star: Star, top_n: int = 10, inicio=None, fin=None,
 
 
 def category_margin_ranking(star: Star, inicio=None, fin=None, filtros: dict | None = None) -> DataFrame:
-    lines = in_range(_filtered(star, filtros), inicio, fin)
+    lines = in_range(_filtered(between(star, inicio, fin), filtros), inicio, fin)
     per_product = lines.groupBy("producto_id").agg(
         F.sum("margen").alias("m"), F.sum("monto_total").alias("v"), F.sum("cantidad").alias("q"))
     g = with_category(per_product, star).groupBy("categoria").agg(
@@ -200,7 +202,7 @@ def category_margin_ranking(star: Star, inicio=None, fin=None, filtros: dict | N
 
 
 def _monthly_category(star: Star, anio_corte: int, mes_corte: int) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     per_key = lines.groupBy("tiempo_key", "producto_id").agg(F.sum("monto_total").alias("v"))
     keyed = with_category(with_calendar(per_key, star, "anio", "mes"), star)
     return keyed.groupBy(F.col("anio").alias("ANIO_CAL"), F.col("mes").alias("MES_CAL"), "categoria").agg(
@@ -248,7 +250,7 @@ def days_between_purchases(star: Star) -> DataFrame:
 def clients_by_month(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1],
                      approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Distinct buying clients per month; ``approximate`` uses HyperLogLog++ sketches."""
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     keyed = with_calendar(lines.select("tiempo_key", "cliente_id"), star, "anio", "mes")
     if approximate:
         measure = F.approx_count_distinct("cliente_id", rsd).cast("bigint").alias("clientes_aprox")
@@ -265,7 +267,7 @@ def _best_by(df: DataFrame, name_col: str, value_col: str) -> DataFrame:
 
 
 def top_product_names(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     per_product = lines.groupBy("producto_id").agg(F.sum("cantidad").alias("u"), F.sum("margen").alias("m"))
     names = per_product.join(star.dim_producto.select("producto_id", "nombre_producto"), "producto_id").groupBy(
         "nombre_producto").agg(F.sum("u").alias("u"), F.sum("m").alias("m"))
@@ -279,7 +281,7 @@ def top_product_names(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte
 
 
 def member_counts(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     geo = with_geography(lines.groupBy("provincia_id", "canton_id", "distrito_id", "venta_id", "cliente_id").count(),
                          star, "provincia")
     prov = geo.groupBy(F.col("provincia").alias("miembro")).agg(
@@ -298,7 +300,7 @@ def member_counts(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: in
 
 
 def top_canton_district(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     orders = lines.select("provincia_id", "canton_id", "distrito_id", "venta_id").distinct()
     named = with_geography(orders, star, "canton", "distrito")
     out = []
@@ -364,7 +366,7 @@ def annual_comparison(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFA
 
 
 def monthly_sales(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     per_day = lines.groupBy("tiempo_key").agg(F.sum("monto_total").alias("v"))
     g = with_calendar(per_day, star, "anio", "mes").groupBy(F.col("anio").alias("ANIO_CAL"),
                                                              F.col("mes").alias("MES_CAL")).agg(F.sum("v").alias("_v"))
@@ -382,7 +384,7 @@ def margin_vs_goal(star: Star, meta: float = 39.0, anio_corte: int = DEFAULT_CUT
 
 def top_margin_pct_names(star: Star, top_n: int = 10, anio_corte: int = DEFAULT_CUTOFF[0],
                          mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    lines = up_to_month(valid_lines(star), anio_corte, mes_corte)
+    lines = up_to_month(valid_lines(until_month(star, anio_corte, mes_corte)), anio_corte, mes_corte)
     per_product = lines.groupBy("producto_id").agg(F.sum("margen").alias("m"), F.sum("monto_total").alias("v"))
     names = per_product.join(star.dim_producto.select("producto_id", "nombre_producto"), "producto_id").groupBy(
         "nombre_producto").agg(F.sum("m").alias("_m"), F.sum("v").alias("_v"))

@@ -18,6 +18,7 @@ Rules applied by the load:
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -343,6 +344,12 @@ class Star:
     def from_warehouse(cls, spark: SparkSession, folder: str) -> "Star":
         return cls(spark, warehouse=folder.rstrip("/"))
 
+    def dated(self, start: dt.date | None = None, end: dt.date | None = None) -> "Star":
+        """The star with bounds on the dates of its sources, from ``start`` up to before ``end``."""
+        if self.sources is None or start is None and end is None:
+            return self
+        return Star(self.spark, self.sources.dated(start, end), moved_keys=self.moved_keys)
+
     def _written(self, name: str) -> DataFrame | None:
         if self.warehouse is None:
             return None

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from vitrina.functions import int_mean, pct_half_up, ratio_half_up
 from vitrina.operators.keys import stable_key
 from vitrina.operators.stages import stage_rows, with_stage_percents
-from vitrina.plans.common import DEFAULT_CUTOFF, combine_rows, in_range, up_to_month, valid_lines, with_calendar
+from vitrina.plans.common import (
+    DEFAULT_CUTOFF, between, combine_rows, in_range, until_month, up_to_month, valid_lines, with_calendar,
+)
 from vitrina.plans.star import BROWSER_KIND, Star, build_fact_comportamiento_web, event_category
 
 
@@ -167,12 +169,12 @@ def event_funnel(star: Star) -> DataFrame:
 
 def event_funnel_by_date(star: Star, inicio=None, fin=None) -> DataFrame:
     """Five stages mixing events and searches over a date range."""
-    e = in_range(_events(star), inicio, fin).agg(
+    e = in_range(_events(between(star, inicio, fin)), inicio, fin).agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.col("cliente_reconocido") == 1, 1)).alias("identificados"),
         F.count("producto_id").alias("con_producto"),
         F.count(F.when(F.col("genero_venta") == 1, 1)).alias("conversiones"))
-    s = in_range(_searches(star), inicio, fin).agg(F.count(F.lit(1)).alias("busquedas"))
+    s = in_range(_searches(between(star, inicio, fin)), inicio, fin).agg(F.count(F.lit(1)).alias("busquedas"))
     wide = combine_rows(e, s)
     rows = stage_rows(wide, [
         ("Total Eventos", "total"), ("Clientes Identificados", "identificados"),
@@ -217,12 +219,12 @@ def funnel_from_flags(flags: DataFrame) -> DataFrame:
 
 def session_funnel(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:
     """Distinct sessions reaching each stage, events up to a cut-off month."""
-    events = up_to_month(session_events(star), anio, mes)
+    events = up_to_month(session_events(until_month(star, anio, mes)), anio, mes)
     return funnel_from_flags(session_flags(events))
 
 
 def web_session_metrics(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:
-    events = up_to_month(session_events(star, "navegador"), anio, mes)
+    events = up_to_month(session_events(until_month(star, anio, mes), "navegador"), anio, mes)
     per_session = events.groupBy("codigo_sesion").agg(F.max("genero_venta").alias("venta"))
     sessions = per_session.agg(F.count(F.lit(1)).alias("usuarios_unicos"),
                                F.coalesce(F.sum("venta"), F.lit(0)).alias("_conv"))
@@ -236,7 +238,7 @@ def web_session_metrics(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DE
 
 def conversion_rate(star: Star, inicio=None, fin=None) -> DataFrame:
     """Session conversion over a date range; an empty range gives zeros."""
-    events = in_range(session_events(star), inicio, fin)
+    events = in_range(session_events(between(star, inicio, fin)), inicio, fin)
     per_session = events.groupBy("codigo_sesion").agg(
         F.count(F.lit(1)).alias("n"), F.max("genero_venta").alias("venta"))
     out = per_session.agg(
@@ -249,7 +251,7 @@ def conversion_rate(star: Star, inicio=None, fin=None) -> DataFrame:
 
 
 def device_metrics(star: Star, inicio=None, fin=None) -> DataFrame:
-    out = in_range(star.events_with("tipo_dispositivo"), inicio, fin).groupBy("tipo_dispositivo").agg(
+    out = in_range(between(star, inicio, fin).events_with("tipo_dispositivo"), inicio, fin).groupBy("tipo_dispositivo").agg(
         *_activity(), _conversions(), int_mean("tiempo_pagina_segundos").alias("tiempo_promedio_segundos"))
     return out.select("tipo_dispositivo", "total_eventos", "usuarios_unicos", "conversiones",
                       pct_half_up("conversiones", "total_eventos").alias("tasa_conversion"),
@@ -258,10 +260,10 @@ def device_metrics(star: Star, inicio=None, fin=None) -> DataFrame:
 
 def searched_vs_sold(star: Star, top_n: int = 20, inicio=None, fin=None) -> DataFrame:
     """Most searched products against their sales; both one-sided cases kept."""
-    searched = in_range(_searches(star), inicio, fin).where(F.col("producto_id").isNotNull()).groupBy(
+    searched = in_range(_searches(between(star, inicio, fin)), inicio, fin).where(F.col("producto_id").isNotNull()).groupBy(
         "producto_id").agg(F.count(F.lit(1)).alias("num_busquedas"))
     searched = searched.join(star.dim_producto.select("producto_id", "nombre_producto", "categoria"), "producto_id")
-    sold = in_range(valid_lines(star), inicio, fin).groupBy("producto_id").agg(
+    sold = in_range(valid_lines(between(star, inicio, fin)), inicio, fin).groupBy("producto_id").agg(
         F.countDistinct("venta_id").alias("num_ventas"), F.sum("cantidad").cast("bigint").alias("unidades_vendidas"))
     both = searched.join(sold, "producto_id", "full_outer")
     out = both.select(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina.sources.schemas import SOURCE_SCHEMAS
 
@@ -21,6 +24,10 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(source_path(folder, table))
 
 
+# When the orders, events and searches of the growing tables took place.
+EVENT_DATES = {"ventas": "fecha_venta", "eventos_web": "fecha_hora_evento", "busquedas_web": "fecha_hora_busqueda"}
+
+
 class Sources:
     """The twelve source tables of one extract folder, each read on first use."""
 
@@ -35,6 +42,20 @@ class Sources:
         other._cache = self._cache | tables
         return other
 
+    def dated(self, start: dt.date | None, end: dt.date | None) -> "Sources":
+        """The sources with the orders, events and searches from ``start`` up to before ``end`` (UTC days).
+
+        Reports filter by the day of a fact, which is computed; these bounds reach the files themselves.
+        """
+        def bounded(name: str, column: str) -> DataFrame:
+            rows = self.table(name)
+            for day, within in ((start, F.col(column).__ge__), (end, F.col(column).__lt__)):
+                if day is not None:
+                    rows = rows.where(within(F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))))
+            return rows
+
+        return self.replace(**{name: bounded(name, column) for name, column in EVENT_DATES.items()})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.folder, name)

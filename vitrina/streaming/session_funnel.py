@@ -1,83 +1,54 @@
 """Session funnel kept current from the web-event stream.
 
-Each session's stage flags live in Structured Streaming state
-(``applyInPandasWithState``, keyed by session code): when events of a session arrive,
-its flags become the maximum of the old flags and the new events' flags, and the
-operator emits only the *change* (1 where a stage was newly reached, and 1 in
-``sesiones`` the first time the session is seen). Each micro-batch sums its changes
-into one six-number row written to ``deltas/batch=<id>`` (overwritten on a retry), and
-the stage table is the sum of those rows. Work per batch is proportional to the batch,
-late events still count toward their session, and repeated events change nothing.
-The state keeps one small row per session for as long as sessions can receive events.
+A session reaches a stage once, however many of its events do. Streaming ``dropDuplicates`` on
+session and stage lets the first such event through, so each micro-batch only counts what passes
+and writes one small table to ``deltas/batch=<id>`` (overwritten on a retry). The funnel is the sum
+of those. Late events still count toward their session, and repeated events change nothing. The
+state keeps one small row for each session and stage as long as sessions can receive events.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from vitrina.operators.stages import stage_rows
 from vitrina.plans.common import DEFAULT_CUTOFF, up_to_month
 from vitrina.plans.star import build_fact_comportamiento_web
 from vitrina.plans.web import SESSION_STAGES
-from vitrina.operators.stages import stage_rows
-from vitrina.session import ship_package
 from vitrina.streaming.feeds import read_feed, run_to_end
 
+SESSIONS = "sesiones"
 FLAGS = [code for _, code in SESSION_STAGES[1:]]
-DELTA_SCHEMA = "sesiones int, " + ", ".join(f"{c} int" for c in FLAGS)
-STATE_SCHEMA = ", ".join(f"{c} int" for c in FLAGS)
-
-
-def _flag_columns(events: DataFrame) -> DataFrame:
-    e = events.withColumn("_tipo", F.upper("tipo_evento"))
-    cols = [F.when(F.col("cliente_reconocido") == 1, 1).otherwise(0).alias("identificado")]
-    for code in FLAGS[1:4]:
-        cols.append(F.when(F.col("_tipo") == code, 1).otherwise(0).alias(code))
-    cols.append(F.when(F.col("genero_venta") == 1, 1).otherwise(0).alias("venta"))
-    return e.select("codigo_sesion", *cols)
 
 
-def _session_change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.exists
-    old = list(state.get) if seen else [0] * len(FLAGS)
-    new = list(old)
-    for pdf in batches:
-        for i, c in enumerate(FLAGS):
-            if len(pdf):
-                new[i] = max(new[i], int(pdf[c].max()))
-    state.update(tuple(new))
-    change = [0 if seen else 1] + [n - o for n, o in zip(new, old)]
-    yield pd.DataFrame([change], columns=["sesiones", *FLAGS])
+def _stages_reached(events: DataFrame) -> DataFrame:
+    """codigo_sesion and each stage (etapa) that an event reaches; every event makes its session count."""
+    kind = F.upper("tipo_evento")
+    reached = [F.lit(SESSIONS), F.when(F.col("cliente_reconocido") == 1, FLAGS[0]), *(F.when(kind == x, x) for x in FLAGS[1:4]),
+               F.when(F.col("genero_venta") == 1, FLAGS[4])]
+    return events.select("codigo_sesion", F.explode(F.array_compact(F.array(*reached))).alias("etapa"))
 
 
 def start_session_funnel(spark: SparkSession, source_folder: str, work: str, anio: int = DEFAULT_CUTOFF[0],
                          mes: int = DEFAULT_CUTOFF[1], once: bool = True):
-    ship_package(spark)
     raw = read_feed(spark, source_folder, "eventos_web")
     events = build_fact_comportamiento_web(raw, deduplicate=False, keep=("codigo_sesion", "tipo_evento"))
-    flags = _flag_columns(up_to_month(events, anio, mes))
-    changes = flags.groupBy("codigo_sesion").applyInPandasWithState(
-        _session_change, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    deltas_root = f"{work}/deltas"
+    new = _stages_reached(up_to_month(events, anio, mes)).dropDuplicates(["codigo_sesion", "etapa"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["sesiones", *FLAGS]])
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{deltas_root}/batch={batch_id}")
+        batch.groupBy("etapa").agg(F.count("*").alias("n")).coalesce(1).write.mode("overwrite").parquet(f"{work}/deltas/batch={batch_id}")
 
-    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
+    writer = new.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def stage_table(spark: SparkSession, work: str) -> DataFrame:
-    """The current six-row funnel: the sum of all per-batch changes."""
-    deltas = spark.read.parquet(f"{work}/deltas").drop("batch")
-    wide = deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["sesiones", *FLAGS]])
-    return stage_rows(wide, [(label, code or "sesiones") for label, code in SESSION_STAGES]).orderBy("orden").select(
+    """The current six-row funnel: the sum of what each batch has counted."""
+    deltas = spark.read.schema("etapa string, n bigint").parquet(f"{work}/deltas")
+    wide = deltas.agg(*[F.coalesce(F.sum(F.when(F.col("etapa") == c, F.col("n"))), F.lit(0)).alias(c) for c in [SESSIONS, *FLAGS]])
+    return stage_rows(wide, [(label, code or SESSIONS) for label, code in SESSION_STAGES]).orderBy("orden").select(
         "etapa", "cantidad")
 
 
