@@ -236,7 +236,7 @@ def _covered(spans: pa.Scalar, n: int) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch], words: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+        for text, spans in zip(batch.column(2), batch.column(3), strict=True):
             text = text.as_py()
             raw = (text or "").encode("utf-8", "replace")
             parts = raw.split() if words else np.frombuffer(raw, np.uint8)
@@ -251,14 +251,14 @@ def _cut(batches: Iterator[pa.RecordBatch], words: bool) -> Iterator[pa.RecordBa
             rows.append((len(parts), n, runs_, hashlib.sha256(kept).hexdigest(), rest))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, k) for x, k in zip(columns, kinds, strict=True))],
-                                         ["doc_id", "n_symbols", "n_removed", "n_spans", "kept_sha256", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(x, k) for x, k in zip(columns, kinds, strict=True))],
+                                         ["doc_id", "twin", "n_symbols", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
 def remove_repeats(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFrame:
     """``docs`` (doc_id, text) without the windows that the corpus holds elsewhere, or earlier, too.
 
-    Returns doc_id, n_symbols (bytes or words before), n_removed, n_spans (removed stretches),
+    Returns doc_id, twin (a hash of the text it had), n_symbols (bytes or words before), n_removed, n_spans (removed stretches),
     kept_sha256 (of the kept bytes, or of the kept words joined by one space) and text: as it was if
     nothing went, else what is left. Null, empty and short texts lose nothing. Rows repeated in full
     are copies of each other; with ``keep_first`` neither is earlier, and both stay. Rows without
@@ -268,9 +268,9 @@ def remove_repeats(docs: DataFrame, kind: Windows, keep_first: bool) -> DataFram
     docs = docs.select("doc_id", "text", F.hash("text").alias("twin"))
     spans = repeated_spans(docs, kind, keep_first)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(spans, ["doc_id", "twin"], "left").select("doc_id", "text", "spans").mapInArrow(
+    return docs.join(spans, ["doc_id", "twin"], "left").select("doc_id", "twin", "text", "spans").mapInArrow(
         partial(_cut, words=kind.words),
-        f"doc_id {doc_id}, n_symbols bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
+        f"doc_id {doc_id}, twin int, n_symbols bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
 
 
 def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
