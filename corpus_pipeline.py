@@ -2,7 +2,10 @@
 
 Each stage takes what the one before has kept: low-quality documents go, one of each group of near
 duplicates stays, passages found in an earlier document go, documents that hold a benchmark item go,
-and the rest is cut into tokens and packed. Rows without doc_id leave in the first stage.
+and the rest is cut into tokens and packed.
+
+Decisions are brought back to the documents by doc_id and text together. So documents without doc_id
+take part like others, and texts that share a doc_id are told apart.
 """
 
 from __future__ import annotations
@@ -18,15 +21,29 @@ from vitrina.llm.repeats import WORDS, remove_repeats
 from vitrina.llm.simhash import near_duplicates
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is a pair of doc_id and a hash of the text."""
+    return docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text", F.col("text").isNull()).alias("twin")))
+
+
+def _with_old_ids(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    own = _with_own_ids(docs)
+    return _with_old_ids(own.join(quality_verdicts(own).where("kept").select("doc_id"), "doc_id", "left_semi")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    found = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest doc_id of each group of near duplicates; of rows given twice, one."""
+    own = _with_own_ids(docs)
+    found = near_duplicates(own, shingle_words=3, max_bits=2)
+    kept = own.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    if not found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    return _with_old_ids(kept).select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,15 +51,18 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Documents of which nothing is left go. Texts that lose nothing stay as they are.
     """
-    left = remove_repeats(docs, WORDS, keep_first=True).where("n_removed < n_symbols OR n_symbols = 0").select("doc_id", "text").distinct()
-    columns = [F.length("text").cast("bigint").alias("n_chars") if x == "n_chars" else F.col(x) for x in docs.columns]
-    return docs.drop("text").join(left, "doc_id").select(columns)
+    left = remove_repeats(docs, WORDS, keep_first=True).where("n_removed < n_symbols OR n_symbols = 0").select(
+        F.col("doc_id").alias("id"), "twin", F.col("text").alias("rest")).distinct()
+    same = docs["doc_id"].eqNullSafe(left["id"]) & (F.hash(docs["text"]) == left["twin"])
+    columns = {"text": F.col("rest").alias("text"), "n_chars": F.length("rest").cast("bigint").alias("n_chars")}
+    return docs.join(left, same).select([columns.get(x, docs[x]) for x in docs.columns])
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item, exact or edited."""
-    found = written(contaminated(docs, read_table(spark, folder, "benchmark")), "items")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    own = _with_own_ids(docs)
+    found = written(contaminated(own, read_table(spark, folder, "benchmark")), "items")
+    return _with_old_ids(own.join(found.select("doc_id").distinct(), "doc_id", "left_anti")).select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
