@@ -53,9 +53,9 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """
     left = remove_repeats(docs, WORDS, keep_first=True).where("n_removed < n_symbols OR n_symbols = 0").select(
         F.col("doc_id").alias("id"), "twin", F.col("text").alias("rest")).distinct()
-    same = docs["doc_id"].eqNullSafe(left["id"]) & (F.hash(docs["text"]) == left["twin"])
+    others = docs.withColumn("own", F.hash("text")).drop("text")  # old texts take no part in the join
     columns = {"text": F.col("rest").alias("text"), "n_chars": F.length("rest").cast("bigint").alias("n_chars")}
-    return docs.join(left, same).select([columns.get(x, docs[x]) for x in docs.columns])
+    return others.join(left, others["doc_id"].eqNullSafe(left["id"]) & (F.col("own") == F.col("twin"))).select([columns.get(x, F.col(x)) for x in docs.columns])
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
