@@ -52,10 +52,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     Documents of which nothing is left go. Texts that lose nothing stay as they are.
     """
     left = remove_repeats(docs, WORDS, keep_first=True).where("n_removed < n_symbols OR n_symbols = 0").select(
-        F.col("doc_id").alias("id"), "twin", F.col("text").alias("rest")).distinct()
-    others = docs.withColumn("own", F.hash("text")).drop("text")  # old texts take no part in the join
-    columns = {"text": F.col("rest").alias("text"), "n_chars": F.length("rest").cast("bigint").alias("n_chars")}
-    return others.join(left, others["doc_id"].eqNullSafe(left["id"]) & (F.col("own") == F.col("twin"))).select([columns.get(x, F.col(x)) for x in docs.columns])
+        F.col("doc_id").alias("_id"), F.col("twin").alias("_twin"), F.col("text").alias("_rest")).distinct()
+    others = docs.withColumn("_own", F.hash("text")).drop("text")  # old texts take no part in the join
+    columns = {"text": F.col("_rest").alias("text"), "n_chars": F.length("_rest").cast("bigint").alias("n_chars")}
+    return others.join(left, others["doc_id"].eqNullSafe(left["_id"]) & (F.col("_own") == F.col("_twin"))).select([columns.get(x, F.col(x)) for x in docs.columns])
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
