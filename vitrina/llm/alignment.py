@@ -236,13 +236,13 @@ def with_translations(aligned: DataFrame) -> DataFrame:
     """``aligned`` with how well its links agree with those of the whole corpus.
 
     n_best counts the links whose pair is in as many documents as any of its first id; count_sum adds
-    up the documents of all links' pairs. Spark sends the counts of the pairs to every task if they are
-    small enough for that, and else joins them by pair.
+    up the documents of all links' pairs. Links meet the counts by pair, sorted on both sides, in a
+    corpus of any size; adaptive execution splits pairs that very many documents have.
     """
     aligned = written(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
     counts = written(pair_counts(aligned), "counts")
     links = aligned.select("_row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("_row", F.col("x.pairs").alias("pair"), "x.links")
-    sums = links.join(counts, "pair").groupBy("_row").agg(
+    sums = links.join(counts.hint("merge"), "pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("documents")).alias("count_sum"))
     return aligned.join(sums, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])
 
