@@ -57,3 +57,13 @@ def test_category_shares_sum_to_hundred(spark, small_folder):
     shares = kpis.category_share(Star.from_sources(spark, small_folder)).groupBy("periodo").agg(
         F.sum("participacion").alias("s")).collect()
     assert all(abs(r["s"] - 100.0) < 1e-9 for r in shares if r["s"] is not None)
+
+
+def test_range_summary_repeats_the_range_kpis(spark, small_folder):
+    star = Star.from_sources(spark, small_folder)
+    for span in (kpis.DEFAULT_RANGE, ("2024-02-05", "2024-03-09"), ("2030-01-01", "2030-01-02")):
+        row, sales, clients = (f(star, *span).first() for f in (kpis.range_summary, kpis.total_sales, kpis.active_clients))
+        assert (row["ventas_totales"], row["ventas_anterior"], row["num_transacciones"], row["ticket_promedio"]) == (
+            sales["ventas_totales"], sales["ventas_anterior"], sales["num_transacciones"], sales["ticket_promedio"])
+        assert (row["clientes_activos"], row["clientes_anterior"], row["clientes_nuevos"]) == tuple(clients[x] for x in (0, 1, 3))
+        assert (row["variacion_ventas"], row["variacion_clientes"]) == (sales["variacion_porcentaje"], clients["variacion_porcentaje"])

@@ -60,19 +60,8 @@ def _matching_keys(star: Star, dimension: str, value) -> tuple[DataFrame, list[s
     return chosen, keys
 
 
-def slice_(star: Star, dimension: str, value=None) -> DataFrame:
-    """Nine sales measures for one member of a dimension (no row if nothing matches).
-
-    Order groups are (order, the dimension's keys, client); the member filter is a
-    join with the filtered dimension, applied before the grouping.
-    """
-    chosen, keys = _matching_keys(star, dimension, value)
-    chosen = chosen if dimension == "categoria" else bounded(chosen)
-    lines = valid_lines(star).join(chosen, keys)
-    groups = lines.groupBy("venta_id", "cliente_id", "dimension_value", *keys).agg(
-        F.sum("cantidad").alias("cantidad"), F.sum("monto_total").alias("monto_total"),
-        F.sum("margen").alias("margen"), F.sum("impuesto").alias("impuesto"))
-    out = groups.groupBy("dimension_value").agg(
+def _slice_measures(groups: DataFrame, by: str) -> DataFrame:
+    out = groups.groupBy(by).agg(
         F.countDistinct("venta_id").alias("cantidad_ordenes"),
         F.countDistinct("cliente_id").alias("clientes_unicos"),
         F.sum("cantidad").cast("bigint").alias("total_unidades"),
@@ -82,13 +71,49 @@ def slice_(star: Star, dimension: str, value=None) -> DataFrame:
         F.sum("impuesto").alias("_impuesto"),
     )
     return out.select(
-        "dimension_value", "cantidad_ordenes", "clientes_unicos", "total_unidades",
+        by, "cantidad_ordenes", "clientes_unicos", "total_unidades",
         money("_ventas").alias("total_ventas"), "promedio_por_orden",
         money("_margen").alias("total_margen"), pct_half_up("_margen", "_ventas").alias("margen_porcentaje"),
         money("_impuesto").alias("total_impuesto"),
     )
 
 
+def slice_(star: Star, dimension: str, value=None) -> DataFrame:
+    """Nine sales measures for one member of a dimension (no row if nothing matches).
+
+    Order groups are (order, the dimension's keys, client); the member filter is a
+    join with the filtered dimension, applied before the grouping.
+    """
+    chosen, keys = _matching_keys(star, dimension, value)
+    chosen = chosen if dimension == "categoria" else bounded(chosen)
+    lines = valid_lines(star).join(chosen, keys)
+    groups = lines.groupBy("venta_id", "cliente_id", "dimension_value", *keys).agg(
+        F.sum("cantidad").alias("cantidad"), F.sum("monto_total").alias("monto_total"),
+        F.sum("margen").alias("margen"), F.sum("impuesto").alias("impuesto"))
+    return _slice_measures(groups, "dimension_value")
+
+
+def default_slices(star: Star) -> DataFrame:
+    """The member that each slice takes when none is named, with its measures, from one pass over the lines.
+
+    A line goes to each dimension whose default member it belongs to. Members without sales count 0.
+    """
+    lines, defaults, own = valid_lines(star), [], {}
+    for dimension in SLICE_DIMENSIONS:
+        members, _, column = _slice_members(star, dimension)
+        defaults.append(star.spark.range(1).select(F.lit(dimension).alias("dimension"), _default_member(members, column, dimension).alias("miembro")))
+        chosen, keys = _matching_keys(star, dimension, None)
+        chosen = chosen.groupBy(*keys).agg(F.count("*").cast("int").alias(dimension))
+        lines = lines.join(chosen if dimension == "categoria" else bounded(chosen), keys, "left")
+        own |= dict.fromkeys(keys, dimension)
+    times = [F.array_repeat(F.lit(x), F.coalesce(x, F.lit(0))) for x in SLICE_DIMENSIONS]
+    lines = lines.withColumn("dimension", F.explode(F.flatten(F.array(*times))))
+    groups = lines.groupBy("dimension", "venta_id", "cliente_id", *(F.when(F.col("dimension") == x, F.col(key)).alias(key) for key, x in own.items())).agg(
+        *(F.sum(x).alias(x) for x in ("cantidad", "monto_total", "margen", "impuesto")))
+    found = reduce(DataFrame.unionAll, defaults).join(_slice_measures(groups, "dimension"), "dimension", "left")
+    return found.fillna(0, ["cantidad_ordenes", "clientes_unicos", "total_unidades", "total_ventas", "total_margen", "total_impuesto"])
+
+
 def _ranked(df: DataFrame, top: int | None, order: list) -> DataFrame:
     df = df.orderBy(*order)
     return df.limit(top) if top is not None else df
@@ -634,6 +659,10 @@ def slice_anio_job(spark, folder, anio=None):
     return slice_(_star(spark, folder), "anio", anio)
 
 
+def slice_defaults_job(spark, folder):
+    return default_slices(_star(spark, folder))
+
+
 def slice_drill_provincia_job(spark, folder, provincia=None):
     return slice_drill_down(_star(spark, folder), "provincia", provincia)
 
@@ -917,6 +946,7 @@ SLICE_PROVINCE_SQL = _slice_sql("provincia")
 SLICE_CATEGORY_SQL = _slice_sql("categoria")
 SLICE_STORE_SQL = _slice_sql("almacen")
 SLICE_YEAR_SQL = _slice_sql("anio")
+DEFAULT_SLICES_SQL = "\nUNION ALL ".join(f"SELECT '{x}', * FROM ({_slice_sql(x)})" for x in SLICE_DIMENSIONS)
 
 
 def _slice_drill_sql(dimension: str) -> str:

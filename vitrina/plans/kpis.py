@@ -134,6 +134,27 @@ def active_clients(star: Star, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1], fi
                       "clientes_nuevos")
 
 
+def range_summary(star: Star, inicio=DEFAULT_RANGE[0], fin=DEFAULT_RANGE[1]) -> DataFrame:
+    """Sales and clients of [inicio, fin] against the preceding equal window, from one pass over the lines of both."""
+    start, end, prev_start, _ = _windows(inicio, fin)
+    inicio, fin = as_date(inicio), as_date(fin)
+    star = between(star, inicio - (fin - inicio) - dt.timedelta(days=1), fin)
+    lines = valid_lines(star).where(F.col("tiempo_key").between(prev_start, end))
+    orders = lines.groupBy("venta_id", "cliente_id", (F.col("tiempo_key") >= start).alias("actual")).agg(
+        F.sum("monto_total").alias("s"), F.max("es_primera_compra").alias("nuevo"))
+    now, zero = F.col("actual"), F.lit(0)
+    clients = lambda condition: F.countDistinct(F.when(condition, F.col("cliente_id")))
+    out = orders.agg(
+        F.coalesce(F.sum(F.when(now, F.col("s"))), zero).alias("a"), F.coalesce(F.sum(F.when(~now, F.col("s"))), zero).alias("p"),
+        F.countDistinct(F.when(now, F.col("venta_id"))).alias("num_transacciones"), clients(now).alias("clientes_activos"),
+        clients(~now).alias("clientes_anterior"), clients(now & (F.col("nuevo") == 1)).alias("clientes_nuevos"))
+    return out.select(
+        F.lit(inicio).alias("inicio"), F.lit(fin).alias("fin"), money("a").alias("ventas_totales"), money("p").alias("ventas_anterior"),
+        _variation(F.col("a"), F.col("p")).alias("variacion_ventas"), "num_transacciones",
+        F.coalesce(F.try_divide(money("a"), F.col("num_transacciones")), F.lit(0.0)).alias("ticket_promedio"),
+        "clientes_activos", "clientes_anterior", _variation(F.col("clientes_activos"), F.col("clientes_anterior")).alias("variacion_clientes"), "clientes_nuevos")
+
+
 def last_sales_date(star: Star) -> F.Column:
     """The last calendar date with valid sales, as a scalar subquery."""
     return with_calendar(valid_lines(star).select("tiempo_key").distinct(), star, "fecha").agg(
@@ -458,6 +479,10 @@ def kpi_ventas_totales_job(spark, folder, inicio=DEFAULT_RANGE[0], fin=DEFAULT_R
     return total_sales(_star(spark, folder), inicio, fin, filtros)
 
 
+def kpi_ventas_totales_default_job(spark, folder):
+    return range_summary(_star(spark, folder))
+
+
 def kpi_margen_job(spark, folder, inicio=None, fin=None, filtros=None):
     return margin(_star(spark, folder), inicio, fin, filtros)
 

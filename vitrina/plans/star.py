@@ -244,8 +244,11 @@ def sales_lines(detalles_venta: DataFrame, ventas: DataFrame, clientes: DataFram
     return lines.join(clients, lines.v_cliente_id == clients.c_cliente_id)
 
 
-def build_fact_ventas(lines: DataFrame, moved: dict[str, dict[int, int]] = {}) -> DataFrame:
-    """Sales fact rows from joined lines; status and payment keys come from the text itself."""
+def build_fact_ventas(lines: DataFrame, moved: dict[str, dict[int, int]] = {}, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales fact rows from joined lines; status and payment keys come from the text itself.
+
+    ``keep`` names columns of the lines to carry along.
+    """
     measures = [F.coalesce(F.col(m), F.lit(0).cast(lines.schema[m].dataType)).alias(m) for m in _MEASURES_ZERO_WHEN_NULL]
     status, method = upper_keep("estado_venta"), upper_keep("metodo_pago")
     return lines.select(
@@ -260,6 +263,7 @@ def build_fact_ventas(lines: DataFrame, moved: dict[str, dict[int, int]] = {}) -
         *measures,
         F.when(F.col("fecha_venta") == F.col("c_primer_compra"), 1).otherwise(0).alias("es_primera_compra"),
         is_cancelled(F.col("estado_venta")).alias("venta_cancelada"),
+        *keep,
     )
 
 
@@ -303,8 +307,9 @@ def build_fact_comportamiento_web(eventos_web: DataFrame, deduplicate: bool = Tr
     return one_per_id(fact, "evento_id", *keep, *texts) if deduplicate else fact
 
 
-def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = (), moved: dict[str, dict[int, int]] = {}) -> DataFrame:
-    """Search fact rows; ``texts`` are carried along as for web events."""
+def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = (), moved: dict[str, dict[int, int]] = {},
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Search fact rows; ``keep`` and ``texts`` are carried along as for web events."""
     searches = busquedas_web.where(F.col("tipo_dispositivo").isNotNull() & F.col("navegador").isNotNull())
     fact = searches.select(
         date_key("fecha_hora_busqueda").alias("tiempo_key"),
@@ -316,9 +321,9 @@ def build_fact_busquedas(busquedas_web: DataFrame, texts: tuple[str, ...] = (),
         F.lit(1).alias("total_busquedas"),
         as_flag("cliente_reconocido").alias("cliente_reconocido"),
         as_flag("genero_venta").alias("genero_venta"),
-        *(upper_keep(x).alias(x) for x in texts),
+        *keep, *(upper_keep(x).alias(x) for x in texts),
     )
-    return one_per_id(fact, "busqueda_id", *texts)
+    return one_per_id(fact, "busqueda_id", *keep, *texts)
 
 
 def read_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
