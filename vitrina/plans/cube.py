@@ -20,7 +20,6 @@ from vitrina.operators.lookup import bounded
 from vitrina.plans.common import (
     calendar,
     calendar_years,
-    combine_rows,
     geography_names,
     product_names,
     store_names,
@@ -575,26 +574,23 @@ def top_products(star: Star, top_n: int = 10) -> DataFrame:
 
 def business_summary(star: Star) -> DataFrame:
     """Fifteen global measures, with and without cancelled sales, in one row."""
-    lines = star.fact_ventas
+    # One pass: sums for each order, and which clients, products and stores have valid lines.
+    keys = ("venta_id", "cliente_id", "producto_id", "almacen_id")
     valid = F.col("venta_cancelada") == 0
-    totals = lines.agg(
-        F.sum(F.when(valid, F.col("cantidad"))).cast("bigint").alias("total_unidades"),
-        F.sum(F.when(valid, F.col("monto_total"))).alias("_v"),
-        F.sum(F.when(valid, F.col("margen"))).alias("_m"),
-        F.countDistinct(F.when(valid, F.col("cliente_id"))).alias("clientes_unicos"),
-        F.countDistinct(F.when(valid, F.col("producto_id"))).alias("productos_vendidos"),
-        F.countDistinct(F.when(valid, F.col("almacen_id"))).alias("almacenes_activos"),
-        F.countDistinct(F.when(~valid, F.col("venta_id"))).alias("cantidad_canceladas"),
-        F.sum(F.when(~valid, F.col("monto_total"))).alias("_c"),
-        F.sum("monto_total").alias("_all"),
-    )
-    orders = valid_lines(star).groupBy("venta_id").agg(F.sum("monto_total").alias("s")).agg(
-        F.count(F.lit(1)).alias("total_transacciones"),
-        F.try_divide(F.sum("s").cast("double"), F.count("s").cast("double")).alias("promedio_venta"),
-        F.min("s").cast("double").alias("venta_minima"),
-        F.max("s").cast("double").alias("venta_maxima"),
-    )
-    row = combine_rows(orders, totals)
+    groups = star.fact_ventas.groupingSets([[k, "venta_cancelada"] for k in keys], *keys, "venta_cancelada").agg(
+        F.sum("cantidad").alias("u"), F.sum("monto_total").alias("s"), F.sum("margen").alias("m"), F.grouping("venta_id").alias("sin_venta"))
+    order = F.col("sin_venta") == 0
+    sold = lambda name: F.sum(F.when(order & valid, F.col(name)))
+    members = lambda key, condition: F.count(F.when(condition, F.col(key)))
+    row = groups.agg(
+        F.count(F.when(order & valid, 1)).alias("total_transacciones"), sold("u").cast("bigint").alias("total_unidades"),
+        sold("s").alias("_v"), sold("m").alias("_m"),
+        F.try_divide(sold("s").cast("double"), F.count(F.when(order & valid, F.col("s"))).cast("double")).alias("promedio_venta"),
+        F.min(F.when(order & valid, F.col("s"))).cast("double").alias("venta_minima"),
+        F.max(F.when(order & valid, F.col("s"))).cast("double").alias("venta_maxima"),
+        members("cliente_id", valid).alias("clientes_unicos"), members("producto_id", valid).alias("productos_vendidos"),
+        members("almacen_id", valid).alias("almacenes_activos"), members("venta_id", ~valid).alias("cantidad_canceladas"),
+        F.sum(F.when(order & ~valid, F.col("s"))).alias("_c"), F.sum(F.when(order, F.col("s"))).alias("_all"))
     zero = F.lit(0)
     v = F.coalesce(F.col("_v"), zero)
     m = F.coalesce(F.col("_m"), zero)

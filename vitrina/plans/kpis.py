@@ -292,13 +292,12 @@ def top_product_names(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte
     per_product = lines.groupBy("producto_id").agg(F.sum("cantidad").alias("u"), F.sum("margen").alias("m"))
     names = per_product.join(star.dim_producto.select("producto_id", "nombre_producto"), "producto_id").groupBy(
         "nombre_producto").agg(F.sum("u").alias("u"), F.sum("m").alias("m"))
-    units = _best_by(names, "nombre_producto", "u").select(
-        F.lit("unidades").alias("criterio"), F.col("nombre").alias("producto_nombre"),
-        F.col("valor").cast("double").alias("valor"))
-    marg = _best_by(names, "nombre_producto", "m").select(
-        F.lit("margen").alias("criterio"), F.col("nombre").alias("producto_nombre"),
-        F.col("valor").cast("double").alias("valor"))
-    return units.unionByName(marg)
+    # The largest value, ties to the smallest name; both criteria from one pass.
+    best = {name: F.min(F.struct((-F.col(x)).alias("k"), F.col("nombre_producto").alias("n"), F.col(x).cast("double").alias("v")))
+            for name, x in (("unidades", "u"), ("margen", "m"))}
+    found = names.agg(*(x.alias(name) for name, x in best.items()))
+    rows = [F.struct(F.lit(x).alias("criterio"), F.col(f"{x}.n").alias("producto_nombre"), F.col(f"{x}.v").alias("valor")) for x in best]
+    return found.where("unidades IS NOT NULL").select(F.inline(F.array(*rows)))
 
 
 def member_counts(star: Star, anio_corte: int = DEFAULT_CUTOFF[0], mes_corte: int = DEFAULT_CUTOFF[1]) -> DataFrame:

@@ -225,12 +225,12 @@ def session_funnel(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT
 
 def web_session_metrics(star: Star, anio: int = DEFAULT_CUTOFF[0], mes: int = DEFAULT_CUTOFF[1]) -> DataFrame:
     events = up_to_month(session_events(until_month(star, anio, mes), "navegador"), anio, mes)
-    per_session = events.groupBy("codigo_sesion").agg(F.max("genero_venta").alias("venta"))
-    sessions = per_session.agg(F.count(F.lit(1)).alias("usuarios_unicos"),
-                               F.coalesce(F.sum("venta"), F.lit(0)).alias("_conv"))
-    browsers = events.agg(
-        F.countDistinct("navegador").alias("navegadores_diferentes"), F.count(F.lit(1)).alias("total_eventos"))
-    row = combine_rows(sessions, browsers)
+    groups = events.groupingSets([["codigo_sesion"], ["navegador"]], "codigo_sesion", "navegador").agg(
+        F.count("*").alias("n"), F.max("genero_venta").alias("venta"), F.grouping("codigo_sesion").alias("sin_sesion"))
+    session = F.col("sin_sesion") == 0
+    row = groups.agg(
+        F.count(F.when(session, 1)).alias("usuarios_unicos"), F.coalesce(F.sum(F.when(session, F.col("venta"))), F.lit(0)).alias("_conv"),
+        F.count("navegador").alias("navegadores_diferentes"), F.coalesce(F.sum(F.when(session, F.col("n"))), F.lit(0)).alias("total_eventos"))
     return row.select(
         F.coalesce(pct_half_up("_conv", "usuarios_unicos"), F.lit(0.0)).alias("tasa_conversion"),
         "usuarios_unicos", "navegadores_diferentes", "total_eventos")
