@@ -30,3 +30,15 @@ def test_reports_from_the_written_warehouse_equal_the_source_builds(spark, tmp_p
                    lambda s: cube.sales_by_region(s, "distrito")):
         ok, msg = rows_equal(report(written).collect(), report(built).collect())
         assert ok, msg
+
+
+def test_star_bounds_what_a_task_reads_and_keeps_smaller_bounds(spark):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size, bound in (("64MB", str(8 << 20)), ("1m", "1m")):
+            spark.conf.set(setting, size)
+            Star.from_sources(spark, data_dir("sf0.001"))
+            assert spark.conf.get(setting) == bound
+    finally:
+        spark.conf.set(setting, before)
