@@ -6,7 +6,7 @@ import io
 import pytest
 
 from tests.conftest import data_dir
-from vitrina.plans import context, cube, kpis, web
+from vitrina.plans import context, cube, kpis, segmentation, web
 from vitrina.plans.star import Star
 
 
@@ -85,3 +85,7 @@ def test_search_reports_do_not_read_the_events(star):
 def test_month_bounds_reach_the_files(spark, job, column):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert f"LessThan({column}" in plan
+
+
+def test_client_features_sum_the_lines_once(star):
+    assert plan(segmentation.rfm_features(star)).count("Expand") == 1
