@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 from tests.oracle import rows_equal
 from vitrina.plans import cube, etl, kpis, web
 from vitrina.plans.star import Star
+from vitrina.session import bound_tasks
 from vitrina.sources import SOURCE_SCHEMAS
 from vitrina.sources.reader import conform
 
@@ -42,3 +43,17 @@ def test_star_bounds_what_a_task_reads_and_keeps_smaller_bounds(spark):
             assert spark.conf.get(setting) == bound
     finally:
         spark.conf.set(setting, before)
+
+
+def test_larger_sources_are_shuffled_in_more_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    try:
+        Star.from_sources(spark, data_dir("sf0.001"))
+        assert spark.conf.get(setting, None) == before
+        bound_tasks(spark, 1 << 30)
+        assert int(spark.conf.get(setting)) == 512
+        bound_tasks(spark, 1 << 20)
+        assert int(spark.conf.get(setting)) == 512
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
