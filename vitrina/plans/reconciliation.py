@@ -40,13 +40,15 @@ def source_side(sources: Sources) -> DataFrame:
     lines = sources.detalles_venta.groupBy("venta_id", "detalle_venta_id").agg(F.count("*").alias("n"), F.first("monto_total").alias("v"))
     orders = sources.ventas.select("venta_id", "cliente_id", _month(utc_date("fecha_venta")).alias("mes"))
     clients = sources.clientes.select("cliente_id", F.lit(1).alias("conocido"))
-    lines = lines.join(orders, "venta_id", "left").join(clients, "cliente_id", "left")
+    # Orders meet their clients first: they are fewer than their lines.
+    orders = orders.join(clients, "cliente_id", "left").select("venta_id", "mes", "conocido")
+    lines = lines.join(orders, "venta_id", "left")
     sides = [_rows_of(lines, "conocido IS NULL", "fact_ventas")]
     for table, key, date, needed, name in (
             ("eventos_web", "evento_id", "fecha_hora_evento", ("tipo_dispositivo", "navegador", "tipo_evento"), "fact_comportamiento_web"),
             ("busquedas_web", "busqueda_id", "fecha_hora_busqueda", ("tipo_dispositivo", "navegador"), "fact_busquedas")):
         unknown = " OR ".join(f"{x} IS NULL" for x in needed)
-        ids = sources.table(table).groupBy(key).agg(F.count("*").alias("n"), _month(utc_date(F.min(date))).alias("mes"), F.max(F.expr(unknown)).alias("falta"))
+        ids = sources.table(table).groupBy(key).agg(F.count("*").alias("n"), F.min(_month(utc_date(date))).alias("mes"), F.max(F.expr(unknown)).alias("falta"))
         sides.append(_rows_of(ids, "falta", name))
     return sides[0].unionByName(sides[1]).unionByName(sides[2])
 
