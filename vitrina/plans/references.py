referencias_huerfanas: remove copies in a hash table and keep shuffle tasks small

Symptom: with little memory the check spilled to disk, both where it reads the files and after the shuffle.
Evidence: event log on 8 million sales lines, 8 cores, 1.4 GB heap: 1,946 MB spilled to disk. The references of a row were grouped as an array of texts, which Spark can only do by sorting all rows.
Fix: ids and dates are grouped as they are, in a hash table, and become text afterwards; the number of shuffle partitions follows the size of the files, as it does for the star.
Effect: at 1 GB of input CPU 974 -> 752 s, shuffle 4.06 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 3960 -> 3491 s, shuffle 25.15 -> 21.48 GB, spill 4.80 -> 0.00 GB, read 12.56 -> 12.56 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 1376 -> 705 MB; with hot keys, at 1 GB of input CPU 863 -> 865 s, shuffle 4.32 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions import utc_date
-from vitrina.session import shared_dir
+from vitrina.session import bound_tasks, shared_dir
 from vitrina.sources import Sources
 
 # Key of each referenced table.
@@ -39,10 +39,11 @@ def references(sources: Sources, table: str) -> DataFrame:
     key, columns = REFERENCES[table]
     rows = sources.table(table)
     content = F.xxhash64(*rows.columns, *(F.col(x).isNull() for x in rows.columns))
-    value = lambda name, target: (utc_date(name) if target == "tiempo" else F.col(name)).cast("string")
-    held = F.array(*(F.struct(F.lit(x).alias("columna"), F.lit(to).alias("destino"), value(x, to).alias("valor")) for x, to in columns.items()))
-    once = rows.select(F.col(key).alias("id"), content.alias("contenido"), held.alias("r")).groupBy("id", "contenido").agg(F.first("r").alias("r"))
-    return once.select(F.lit(table).alias("tabla"), "id", F.inline("r"))
+    value = lambda name, target: utc_date(name) if target == "tiempo" else F.col(name)
+    # Ids and dates are grouped as they are, in a hash table; an array of texts would have to be sorted.
+    once = rows.select(F.col(key).alias("id"), content.alias("contenido"), *(value(x, to).alias(x) for x, to in columns.items())).distinct()
+    held = F.array(*(F.struct(F.lit(x).alias("columna"), F.lit(to).alias("destino"), F.col(x).cast("string").alias("valor")) for x, to in columns.items()))
+    return once.select(F.lit(table).alias("tabla"), "id", F.inline(held))
 
 
 def orphan_references(sources: Sources, quarantine: str) -> DataFrame:
@@ -51,6 +52,7 @@ def orphan_references(sources: Sources, quarantine: str) -> DataFrame:
     A value that very many rows hold is counted before it meets the table it points at.
     """
     spark = sources.spark
+    bound_tasks(spark, sources.growing_bytes)
     held = [references(sources, table) for table in REFERENCES]
     for df in held[1:]:
         held[0] = held[0].unionAll(df)
